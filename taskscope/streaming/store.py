@@ -1,0 +1,54 @@
+"""A stored table of the newest row per key, kept current by idempotent upserts.
+
+Layout: one folder per upsert, ``<path>/batch=<n>/``, holding that upsert's rows
+already reduced to one per key. An upsert only writes its own folder, so its
+cost grows with the batch, not with the table, and replaying batch ``n`` after
+a failure rewrites the same folder with the same rows: upserts are idempotent,
+which is what a streaming ``foreachBatch`` sink needs for exactly-once results.
+
+Reading merges the folders: per key, the row with the greatest ``order`` value
+wins (ties go to the later batch); without ``order`` the later batch wins. The
+merge is one aggregation with a map-side step, so a hot key is reduced inside
+every input partition before the shuffle.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BATCH_COLUMN = "batch"
+
+
+class LatestStore:
+    """The newest row per ``keys`` over every upserted batch.
+
+    ``order`` names the column that decides which row is newer (for variable
+    values, the greatest log id); ``None`` makes the later batch win, for rows
+    that already carry a key's complete current state (running counts).
+    """
+
+    def __init__(self, path: str, keys: Sequence[str], order: str | None = "latest_id"):
+        self.path = path.rstrip("/")
+        self.keys = list(keys)
+        self.order = order
+
+    def batch_path(self, batch_id: int) -> str:
+        return f"{self.path}/{BATCH_COLUMN}={int(batch_id)}"
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Store ``rows`` (at most one per key) as batch ``batch_id``, replacing any
+        earlier attempt of the same batch."""
+        rows.write.mode("overwrite").parquet(self.batch_path(batch_id))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The current table: one row per key."""
+        stored = spark.read.parquet(self.path)
+        values = [c for c in stored.columns if c not in self.keys and c != BATCH_COLUMN]
+        rank = (F.struct(F.col(self.order), F.col(BATCH_COLUMN)) if self.order
+                else F.col(BATCH_COLUMN))
+        merged = stored.groupBy(*self.keys).agg(
+            F.max_by(F.struct(*[F.col(c) for c in values]), rank).alias("_row"))
+        return merged.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in values])
