@@ -75,11 +75,6 @@ SELECT user_id, rank, task_id, id, log_time, type, value FROM (
 """
 
 
-def task_event_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed rows as typed records, with the event time in epoch milliseconds."""
-    return ev.as_records(load_feed(spark, data_dir))
-
-
 TASK_EVENT_RECORDS_SQL = f"""
 SELECT task_id, id, epoch_ms(log_time) AS log_time_ms, type, value, user_id
 FROM ({TASK_EVENT_FEED_SQL}) f
