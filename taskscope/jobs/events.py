@@ -53,7 +53,7 @@ JOIN task_variable v ON v.id = m.id
 def user_event_feed_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """One user's feed rows, newest first, page 0 of size 2."""
     rows = flt.where(load_feed(spark, data_dir), [flt.in_list("userId", ["ops_admin"])])
-    return od.page(rows, ev.FEED_ORDER, 0, 2)
+    return od.page(rows, ev.feed_order(), 0, 2)
 
 
 USER_EVENT_FEED_PAGE_SQL = f"""

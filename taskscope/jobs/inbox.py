@@ -15,9 +15,12 @@ from taskscope.sources.tables import read_table, read_tables
 
 UTC = dt.timezone.utc
 
-# Newest modification first, then task id, then SLA date: the stable inbox order.
-INBOX_PAGE_ORDER = [od.sort_key("last_modification_date", False), od.sort_key("task_id"),
-                    od.sort_key("sla_due_date")]
+
+
+def inbox_page_order() -> list:
+    """Newest modification first, then task id, then SLA date: the stable inbox order."""
+    return [od.sort_key("last_modification_date", False), od.sort_key("task_id"),
+            od.sort_key("sla_due_date")]
 
 INBOX_VIEW = "task_inbox"
 
@@ -89,7 +92,7 @@ SAMPLE_INBOX_SPEC = {
 def task_inbox_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sample inbox request: first page of ten matching rows, newest first."""
     rows = flt.where(load_inbox(spark, data_dir), SAMPLE_INBOX_SPEC)
-    return od.page(rows, INBOX_PAGE_ORDER, 0, 10)
+    return od.page(rows, inbox_page_order(), 0, 10)
 
 
 TASK_INBOX_PAGE_SQL = inbox_sql_where(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taskscope.functions.declared import declare
-from taskscope.jobs.inbox import INBOX_PAGE_ORDER, TASK_INBOX_SQL, inbox_sql_where, load_inbox
+from taskscope.jobs.inbox import TASK_INBOX_SQL, inbox_page_order, inbox_sql_where, load_inbox
 from taskscope.operators import filters as flt
 from taskscope.operators import ordering as od
 
@@ -141,7 +141,7 @@ FROM ({TASK_INBOX_SQL}) inbox
 
 def paginate_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page 2 of size 1000 of the inbox, newest modification first."""
-    rows = od.page(load_inbox(spark, data_dir), INBOX_PAGE_ORDER, 2, 1000, position="position")
+    rows = od.page(load_inbox(spark, data_dir), inbox_page_order(), 2, 1000, position="position")
     return rows.select("position", "task_id", "last_modification_date", "sla_due_date",
                        "status", "request_id")
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taskscope.jobs.events import TASK_EVENT_RECORDS_SQL, load_feed
-from taskscope.jobs.inbox import INBOX_PAGE_ORDER, INBOX_VIEW, TASK_INBOX_SQL, load_inbox
+from taskscope.jobs.inbox import INBOX_VIEW, TASK_INBOX_SQL, inbox_page_order, load_inbox
 from taskscope.jobs.inbox_views import INBOX_DECLARED_TYPES, NESTED_EXAMPLE_SPEC
 from taskscope.operators import events as ev
 from taskscope.operators import ordering as od
@@ -39,7 +39,7 @@ def inbox_export_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     A deep page costs every partition ``offset + limit`` rows; an export sorts
     once (range-partitioned) and writes each partition's lines in order.
     """
-    placed = od.with_position(load_inbox(spark, data_dir), INBOX_PAGE_ORDER)
+    placed = od.with_position(load_inbox(spark, data_dir), inbox_page_order())
     lines = placed.select("position", sinks.raw_list_column(placed, INBOX_COLUMNS).alias("raw"))
     out = work_dir(spark, "inbox_export")
     sinks.write_lines(lines.orderBy("position"), out, "raw")

@@ -21,9 +21,12 @@ FEED_EVENT_TYPES = ("ACTIVATED", "STARTED", "COMPLETED", "ABORTED")
 FEED_VARIABLE = "requestId"
 FEED_COLUMNS = ["task_id", "id", "log_time", "type", "value", "user_id"]
 
-# Newest first, then the greater event id, then the value (NULLS LAST).
-FEED_ORDER = [F.col("log_time").desc_nulls_last(), F.col("id").desc_nulls_last(),
-              F.col("value").asc_nulls_last()]
+
+
+def feed_order() -> list:
+    """Newest first, then the greater event id, then the value (NULLS LAST)."""
+    return [F.col("log_time").desc_nulls_last(), F.col("id").desc_nulls_last(),
+            F.col("value").asc_nulls_last()]
 
 
 def feed_events(task_event: DataFrame, types: Sequence[str] = FEED_EVENT_TYPES) -> DataFrame:
@@ -54,7 +57,7 @@ def latest_events(feed: DataFrame, k: int = 10, user: str = "user_id") -> DataFr
     before the shuffle, so a user with a huge share of the events sends at
     most ``k`` rows per input partition.
     """
-    w = Window.partitionBy(user).orderBy(*FEED_ORDER)
+    w = Window.partitionBy(user).orderBy(*feed_order())
     ranked = feed.where(F.col(user).isNotNull()).withColumn("rank", F.row_number().over(w))
     return ranked.where(F.col("rank") <= k).select(
         user, "rank", "task_id", "id", "log_time", "type", "value")

@@ -13,8 +13,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def _schema(spec: str) -> T.StructType:
-    return T.StructType.fromDDL(spec)
+# Column types used by the audit tables.
+_TYPES = {
+    "BIGINT": T.LongType(),
+    "INT": T.IntegerType(),
+    "STRING": T.StringType(),
+    "BOOLEAN": T.BooleanType(),
+    "TIMESTAMP": T.TimestampType(),
+}
+
+
+def _schema(columns: str) -> T.StructType:
+    """A schema from ``"name TYPE, name TYPE, ..."`` with the simple types above
+    (built without a running Spark session, so the catalog imports anywhere)."""
+    fields = []
+    for column in columns.split(","):
+        name, type_name = column.split()
+        fields.append(T.StructField(name, _TYPES[type_name], True))
+    return T.StructType(fields)
 
 
 @dataclass(frozen=True)
