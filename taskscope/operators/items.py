@@ -103,12 +103,29 @@ def apply_handler(work_items: DataFrame, handler: Callable[[Mapping[str, Any]],
                     except Exception as exc:  # reported per row, by design
                         result["error"] = f"{type(exc).__name__}: {exc}"
                 rows.append(result)
-            yield pd.DataFrame(rows, columns=out_schema.fieldNames())
+            yield _typed_frame(rows, out_schema)
 
     selected = work_items.select(key, *sorted(set(columns.values()) - {key}))
     return selected.mapInPandas(run, out_schema)
 
 
+# Nullable pandas dtypes for Spark types, so a column holding only NULLs keeps its type.
+_PANDAS_DTYPES = {
+    T.LongType: "Int64", T.IntegerType: "Int32", T.ShortType: "Int16", T.ByteType: "Int8",
+    T.DoubleType: "Float64", T.FloatType: "Float32", T.BooleanType: "boolean",
+    T.StringType: "string",
+}
+
+
+def _typed_frame(rows: list[dict[str, Any]], schema: T.StructType) -> pd.DataFrame:
+    frame = pd.DataFrame(rows, columns=schema.fieldNames())
+    for f in schema.fields:
+        dtype = _PANDAS_DTYPES.get(type(f.dataType))
+        if dtype:
+            frame[f.name] = frame[f.name].astype(dtype)
+    return frame
+
+
 def _plain(value: Any) -> Any:
     """Pandas missing values as None."""
     try:
