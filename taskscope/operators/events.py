@@ -86,13 +86,18 @@ def cycle_times(task_event: DataFrame) -> DataFrame:
 def distinct_users_by_container(task_event: DataFrame, task: DataFrame,
                                 relative_sd: float = 0.01) -> DataFrame:
     """Approximate distinct users (HyperLogLog++) and exact distinct events per
-    task container. Events of unknown tasks are left out."""
-    events = task_event.select("id", "task_id", "user_id")
+    task container. Events of unknown tasks are left out.
+
+    Copies are dropped by event id first, so the exact count is a plain count
+    and one aggregation per container computes both measures; the sketch is
+    merged across partitions, so a busy container is never gathered in one place.
+    """
+    events = drop_copies(task_event.select("id", "task_id", "user_id"), ["id"])
     tasks = task.select(F.col("id").alias("task_id"), "container_id")
     return (events.join(tasks, "task_id", "inner")
             .groupBy("container_id")
             .agg(F.approx_count_distinct("user_id", relative_sd).alias("users"),
-                 F.count_distinct("id").alias("events")))
+                 F.count(F.lit(1)).alias("events")))
 
 
 def wait_quantiles(task: DataFrame, task_event: DataFrame,

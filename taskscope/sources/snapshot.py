@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,17 +48,23 @@ def without_copies(df: DataFrame, name: str) -> DataFrame:
 def snapshot(spark: SparkSession, data_dir: str, out_dir: str,
              names: Sequence[str] = AUDIT_TABLES) -> DataFrame:
     """Write a validated snapshot of each table under ``out_dir/<name>`` and report
-    rows read, rows written and rows with a NULL key, per table."""
+    rows read, rows written and rows with a NULL key, per table.
+
+    The counts are observed while the snapshot is written, so every table is
+    read once.
+    """
     report = []
     for name in names:
         check_schema(spark, data_dir, name)
-        df = read_table(spark, data_dir, name)
-        target = f"{out_dir.rstrip('/')}/{name}"
-        without_copies(df, name).write.mode("overwrite").parquet(target)
         key = TABLES[name].key
-        counts = df.agg(F.count(F.lit(1)).alias("n"),
-                        F.count_if(F.col(key).isNull()).alias("null_keys")).first()
-        written = spark.read.parquet(target).count()
-        report.append((name, int(counts["n"]), int(written), int(counts["null_keys"])))
+        read_stats = Observation(f"read_{name}")
+        written_stats = Observation(f"written_{name}")
+        df = read_table(spark, data_dir, name).observe(
+            read_stats, F.count(F.lit(1)).alias("n"),
+            F.count_if(F.col(key).isNull()).alias("null_keys"))
+        out = without_copies(df, name).observe(written_stats, F.count(F.lit(1)).alias("n"))
+        out.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{name}")
+        read, written = read_stats.get, written_stats.get
+        report.append((name, int(read["n"]), int(written["n"]), int(read["null_keys"])))
     return spark.createDataFrame(
         report, "table_name string, rows_read bigint, rows_written bigint, rows_with_null_key bigint")
