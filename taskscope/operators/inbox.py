@@ -6,11 +6,13 @@ reduced to one row per task or per process instance, so each is scanned and
 shuffled once, and the joins that fan out (node-log rows) come last.
 
 Shuffle plan: task, audit_task, the wide task variables and the owner lists are
-all keyed by task id and join on the same hash partitioning; the process
-variables join on the process instance id, where adaptive execution splits the
-partition of a hot instance (one looping instance owns many tasks); the node
-log joins on the work item id. No side is forced to broadcast: adaptive
-execution turns a join into a broadcast only after measuring that side.
+all keyed by task id and join on the same hash partitioning, so the wide text
+columns move once. Only task ids with their process instance and work item
+are shuffled by those keys: the process variables join on the process instance
+id, where adaptive execution splits the partition of a hot instance (one
+looping instance owns many tasks), and the node log joins on the work item id.
+No side is forced to broadcast: a join becomes a broadcast only when the
+planner or adaptive execution measures that side as small.
 """
 
 from __future__ import annotations
@@ -113,17 +115,26 @@ def task_inbox(task: DataFrame, audit_task: DataFrame, node_log: DataFrame,
     task lacking either drops out and a task with two node rows appears twice.
     Variables are the latest values (a newest NULL stays NULL), potential
     owners are sorted by code point and joined with ``', '`` (NULL if none).
+
+    Two halves meet on the task id. The narrow half (task id, process
+    instance, work item) takes the joins on other keys, so only ids and short
+    values are shuffled by process instance and by work item. The wide half
+    (description, free-text variables, owner lists) joins only on the task id
+    and is shuffled once.
     """
-    base = task.select("id", "process_instance_id", "work_item_id", "description",
-                       "status", "actual_owner")
+    narrow = task.select("id", "process_instance_id", "work_item_id")
+    with_process = with_process_variables(narrow, variable_log, process_names)
+    nodes = node_log.where(F.col("work_item_id").isNotNull()).select("work_item_id", "sla_due_date")
+    keyed = with_process.join(nodes, "work_item_id", "inner").select(
+        "id", *process_names.values(), "sla_due_date")
+
+    wide = task.select("id", "description", "status", "actual_owner")
     tv = only_names(task_variable.select("task_id", "name", "value", "id"), list(task_names))
     task_wide = variables_wide(tv, "task_id", task_names).withColumnRenamed("task_id", "id")
     owner_text = owners(potential_owner).select(F.col("task_id").alias("id"), "potential_owners")
-
-    by_task = (with_audit(base, audit_task)
+    by_task = (with_audit(wide, audit_task)
                .join(task_wide, "id", "left")
                .join(owner_text, "id", "left"))
-    with_process = with_process_variables(by_task, variable_log, process_names)
-    nodes = node_log.where(F.col("work_item_id").isNotNull()).select("work_item_id", "sla_due_date")
-    joined = with_process.join(nodes, "work_item_id", "inner")
+
+    joined = by_task.join(keyed, "id", "inner")
     return joined.select(F.col("id").alias("task_id"), *INBOX_COLUMNS[1:])
