@@ -110,9 +110,18 @@ def process_variables_wide(variable_log: DataFrame,
 
 
 def drop_copies(df: DataFrame, copy_key: Sequence[str]) -> DataFrame:
-    """Drop rows delivered more than once. Copies agree on ``copy_key`` and on
-    every other column, so keeping any one of them is exact."""
-    return df.dropDuplicates(list(copy_key))
+    """Drop rows delivered more than once.
+
+    Copies agree on ``copy_key`` and therefore on every other column, so
+    dropping exact repeats of the whole row removes them. Grouping on the row
+    itself runs as a hash aggregation with a map-side step (copies meeting in
+    one partition are dropped before the shuffle), which is cheaper than
+    keeping the first row per key. ``copy_key`` must be among the columns.
+    """
+    missing = [c for c in copy_key if c not in df.columns]
+    if missing:
+        raise ValueError(f"copy key columns {missing} are not selected")
+    return df.distinct()
 
 
 def changes(df: DataFrame, key: str, order: str = "id", value: str = "value") -> DataFrame:

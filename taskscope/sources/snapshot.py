@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from taskscope.operators.variables import drop_copies
 from taskscope.sources.tables import TABLES, read_table, table_path
 
 AUDIT_TABLES = ("process_instance", "task", "audit_task", "node_log", "task_variable",
@@ -42,7 +43,7 @@ def check_schema(spark: SparkSession, data_dir: str, name: str) -> None:
 def without_copies(df: DataFrame, name: str) -> DataFrame:
     """The table with exact repeats of earlier rows dropped."""
     copy_key = TABLES[name].copy_key
-    return df.dropDuplicates(list(copy_key)) if copy_key else df
+    return drop_copies(df, copy_key) if copy_key else df
 
 
 def snapshot(spark: SparkSession, data_dir: str, out_dir: str,

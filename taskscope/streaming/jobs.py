@@ -25,19 +25,22 @@ def _writer(df: DataFrame, checkpoint: str, available_now: bool, output_mode: st
 
 
 def latest_values(stream: DataFrame, keys: Sequence[str], store: LatestStore, checkpoint: str,
-                  value: str = "value", order: str = "id",
-                  available_now: bool = True) -> StreamingQuery:
+                  value: str = "value", order: str = "id", available_now: bool = True,
+                  compact_every: int | None = 100) -> StreamingQuery:
     """Keep ``store`` equal to the latest value per key over every row seen.
 
     Each micro-batch is reduced to one row per key (greatest id) and upserted;
     the store keeps the greatest id per key across batches, so a late row with
     a lower id never overwrites a newer value and a repeated row changes
-    nothing. No streaming state is kept: the store is the state.
+    nothing. No streaming state is kept: the store is the state. Every
+    ``compact_every`` batches the store is compacted.
     """
     rows = stream.select(*keys, value, order)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         store.upsert(latest_value(batch, keys, value, order), batch_id)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            store.compact(batch.sparkSession, batch_id)
 
     return _writer(rows, checkpoint, available_now).foreachBatch(upsert).start()
 

@@ -1,15 +1,22 @@
 """A stored table of the newest row per key, kept current by idempotent upserts.
 
-Layout: one folder per upsert, ``<path>/batch=<n>/``, holding that upsert's rows
-already reduced to one per key. An upsert only writes its own folder, so its
-cost grows with the batch, not with the table, and replaying batch ``n`` after
-a failure rewrites the same folder with the same rows: upserts are idempotent,
-which is what a streaming ``foreachBatch`` sink needs for exactly-once results.
-
-Reading merges the folders: per key, the row with the greatest ``order`` value
-wins (ties go to the later batch); without ``order`` the later batch wins. The
-merge is one aggregation with a map-side step, so a hot key is reduced inside
-every input partition before the shuffle.
+Layout under the store folder:
+
+* ``deltas/batch=<n>/`` - the rows of upsert ``n``, already one per key;
+* ``base/upto=<n>/`` - a compacted table: the merge of every batch up to ``n``;
+* ``bases/upto=<n>/`` - a one-row marker written after base ``n`` is complete.
+
+An upsert only writes its own folder, so its cost grows with the batch, not
+with the table, and replaying batch ``n`` after a failure rewrites the same
+folder with the same rows: upserts are idempotent, which is what a streaming
+``foreachBatch`` sink needs for exactly-once results.
+
+Reading merges the newest complete base with the batches after it (the batch
+column prunes older folders): per key, the row with the greatest ``order``
+value wins (ties go to the later batch); without ``order`` the later batch
+wins. The merge is one aggregation with a map-side step, so a hot key is
+reduced inside every input partition before the shuffle. ``compact`` writes a
+new base so reads stay proportional to the table plus recent batches.
 """
 
 from __future__ import annotations
@@ -18,6 +25,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 BATCH_COLUMN = "batch"
 
@@ -36,19 +44,48 @@ class LatestStore:
         self.order = order
 
     def batch_path(self, batch_id: int) -> str:
-        return f"{self.path}/{BATCH_COLUMN}={int(batch_id)}"
+        return f"{self.path}/deltas/{BATCH_COLUMN}={int(batch_id)}"
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store ``rows`` (at most one per key) as batch ``batch_id``, replacing any
         earlier attempt of the same batch."""
         rows.write.mode("overwrite").parquet(self.batch_path(batch_id))
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The current table: one row per key."""
-        stored = spark.read.parquet(self.path)
+    def latest_base(self, spark: SparkSession) -> int | None:
+        """The batch id up to which the newest complete base is compacted."""
+        try:
+            row = spark.read.parquet(f"{self.path}/bases").agg(F.max("upto")).first()
+        except AnalysisException:
+            return None
+        return None if row is None or row[0] is None else int(row[0])
+
+    def _stored(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        deltas = spark.read.parquet(f"{self.path}/deltas")
+        if upto is not None:
+            deltas = deltas.where(F.col(BATCH_COLUMN) <= upto)
+        base_id = self.latest_base(spark)
+        if base_id is None:
+            return deltas
+        base = (spark.read.parquet(f"{self.path}/base/upto={base_id}")
+                .withColumn(BATCH_COLUMN, F.lit(base_id)))
+        return base.unionByName(deltas.where(F.col(BATCH_COLUMN) > base_id))
+
+    def _merge(self, stored: DataFrame) -> DataFrame:
         values = [c for c in stored.columns if c not in self.keys and c != BATCH_COLUMN]
         rank = (F.struct(F.col(self.order), F.col(BATCH_COLUMN)) if self.order
                 else F.col(BATCH_COLUMN))
         merged = stored.groupBy(*self.keys).agg(
             F.max_by(F.struct(*[F.col(c) for c in values]), rank).alias("_row"))
         return merged.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The current table: one row per key."""
+        return self._merge(self._stored(spark))
+
+    def compact(self, spark: SparkSession, upto: int) -> None:
+        """Write the merge of every batch up to ``upto`` as a new base, then mark it
+        complete. Readers keep using the previous base until the marker exists."""
+        self._merge(self._stored(spark, upto)).write.mode("overwrite").parquet(
+            f"{self.path}/base/upto={int(upto)}")
+        spark.createDataFrame([(int(upto),)], "upto bigint").write.mode("overwrite").parquet(
+            f"{self.path}/bases/marker={int(upto)}")

@@ -41,17 +41,20 @@ def test_latest_values_survive_restart_with_late_and_repeated_rows(spark, scratc
     for i, rows in enumerate(batches[:2]):
         land(spark, rows, "task_variable", source, i)
     stream = table_stream(spark, source, "task_variable", max_files_per_trigger=1)
-    sj.latest_values(stream, ["task_id", "name"], store, f"{scratch}/ckpt").awaitTermination()
+    sj.latest_values(stream, ["task_id", "name"], store, f"{scratch}/ckpt",
+                     compact_every=2).awaitTermination()
     # The query stopped; more files land; a new query resumes from the checkpoint.
     for i, rows in enumerate(batches[2:], start=2):
         land(spark, rows, "task_variable", source, i)
     stream = table_stream(spark, source, "task_variable", max_files_per_trigger=1)
-    sj.latest_values(stream, ["task_id", "name"], store, f"{scratch}/ckpt").awaitTermination()
+    sj.latest_values(stream, ["task_id", "name"], store, f"{scratch}/ckpt",
+                     compact_every=2).awaitTermination()
     every = spark.createDataFrame([r for b in batches for r in b], TABLES["task_variable"].schema)
     want = [tuple(r) for r in latest_value(every.select("task_id", "name", "value", "id"),
                                            ["task_id", "name"]).collect()]
     assert multiset(tuple(r) for r in store.read(spark).collect()) == multiset(want)
-    assert len(os.listdir(f"{scratch}/store")) == 4  # one folder per micro-batch
+    assert len([d for d in os.listdir(f"{scratch}/store/deltas") if d.startswith("batch=")]) == 4
+    assert store.latest_base(spark) == 2  # compacted after batch 2; batch 3 read on top
 
 
 def ev_row(i, task, minute, kind, user):

@@ -105,6 +105,10 @@ def test_store_upserts_are_idempotent_and_newest_id_wins(spark, scratch):
     store.upsert(late, 1)  # a replayed batch
     got = sorted(tuple(r) for r in store.read(spark).collect())
     assert got == [(1, "a", "old", 5), (2, "a", None, 9)]
+    store.compact(spark, 1)
+    store.upsert(spark.createDataFrame([(1, "a", "new", 7)], late.schema), 2)
+    got = sorted(tuple(r) for r in store.read(spark).collect())
+    assert got == [(1, "a", "new", 7), (2, "a", None, 9)]
 
 
 def test_drop_copies_keeps_one_of_each(spark):
