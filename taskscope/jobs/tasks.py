@@ -151,3 +151,54 @@ SELECT m.request_id, m.task_id, m.found,
   CASE WHEN found THEN coalesce(vm.variables, MAP {}) END AS variables
 FROM m LEFT JOIN vm ON vm.task_id = m.task_id LEFT JOIN po ON po.task_id = m.task_id
 """
+
+
+def process_duration_by_definition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean and longest duration of completed process instances per definition."""
+    return tk.process_durations(read_table(spark, data_dir, "process_instance"))
+
+
+PROCESS_DURATION_BY_DEFINITION_SQL = """
+SELECT process_id, process_version, count(*) AS instances,
+       avg((epoch_us(end_date) - epoch_us(start_date)) / 1e6) AS avg_seconds,
+       max((epoch_us(end_date) - epoch_us(start_date)) / 1e6) AS max_seconds
+FROM process_instance WHERE status = 2 AND end_date IS NOT NULL
+GROUP BY process_id, process_version
+"""
+
+
+def sla_compliance_by_node(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of node instances left after their SLA date, per definition and node."""
+    return tk.sla_compliance(read_table(spark, data_dir, "node_log"))
+
+
+SLA_COMPLIANCE_BY_NODE_SQL = """
+SELECT process_id, node_name, count(*) AS left_with_sla,
+       sum(CASE WHEN log_date > sla_due_date THEN 1 ELSE 0 END) AS breached,
+       sum(CASE WHEN log_date > sla_due_date THEN 1 ELSE 0 END) / count(*) AS breach_ratio
+FROM node_log WHERE type = 1 AND sla_due_date IS NOT NULL
+GROUP BY process_id, node_name
+"""
+
+STALE_AS_OF = dt.datetime(2026, 12, 31, tzinfo=UTC)
+STALE_IDLE_DAYS = 30
+
+
+def stale_claimed_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reserved or in-progress tasks idle for 30 days or more on 2026-12-31."""
+    task, events = read_tables(spark, data_dir, "task", "task_event")
+    return tk.stale_claimed(task, events, STALE_AS_OF, STALE_IDLE_DAYS)
+
+
+STALE_CLAIMED_TASKS_SQL = """
+SELECT * FROM (
+  SELECT t.id AS task_id, t.status, t.actual_owner,
+         coalesce(max(e.log_time), t.created_on) AS last_activity,
+         CAST(floor((epoch_us(TIMESTAMPTZ '2026-12-31 00:00:00+00')
+                     - epoch_us(coalesce(max(e.log_time), t.created_on))) / 86400000000.0)
+              AS INTEGER) AS idle_days
+  FROM task t LEFT JOIN task_event e ON e.task_id = t.id
+  WHERE t.status IN ('Reserved', 'InProgress')
+  GROUP BY t.id, t.status, t.actual_owner, t.created_on)
+WHERE idle_days >= 30
+"""

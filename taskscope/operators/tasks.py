@@ -163,3 +163,42 @@ def sla_breaches(node_log: DataFrame) -> DataFrame:
     return late.select(F.col("id").alias("node_log_id"), "process_instance_id", "work_item_id",
                        "sla_due_date", "log_date",
                        seconds_between("sla_due_date", "log_date").alias("late_seconds"))
+
+
+def process_durations(process_instance: DataFrame) -> DataFrame:
+    """Completed process instances (status 2) per definition and version: how many,
+    and their mean and longest start-to-end time in seconds."""
+    done = process_instance.where((F.col("status") == 2) & F.col("end_date").isNotNull())
+    seconds = (F.unix_micros("end_date") - F.unix_micros("start_date")).cast("double") / 1e6
+    return done.groupBy("process_id", "process_version").agg(
+        F.count(F.lit(1)).alias("instances"),
+        F.avg(seconds).alias("avg_seconds"),
+        F.max(seconds).alias("max_seconds"))
+
+
+def sla_compliance(node_log: DataFrame) -> DataFrame:
+    """Per process definition and node: node instances left with an SLA date,
+    how many left after it, and the share that did."""
+    left = node_log.where((F.col("type") == 1) & F.col("sla_due_date").isNotNull())
+    late = (F.col("log_date") > F.col("sla_due_date")).cast("long")
+    per = left.groupBy("process_id", "node_name").agg(
+        F.count(F.lit(1)).alias("left_with_sla"), F.sum(late).alias("breached"))
+    return per.withColumn("breach_ratio", F.col("breached") / F.col("left_with_sla"))
+
+
+def stale_claimed(task: DataFrame, task_event: DataFrame, as_of: dt.datetime,
+                  idle_days: int, statuses: Sequence[str] = ("Reserved", "InProgress")) -> DataFrame:
+    """Claimed tasks with no activity for at least ``idle_days`` before ``as_of``.
+
+    Activity is the task's latest event time, or its creation when it has no
+    event. Events are reduced to one row per task before the join.
+    """
+    last_event = task_event.groupBy("task_id").agg(F.max("log_time").alias("_last_event"))
+    claimed = task.where(F.col("status").isin(list(statuses))).select(
+        F.col("id").alias("task_id"), "status", "actual_owner", "created_on")
+    active = claimed.join(last_event, "task_id", "left").withColumn(
+        "last_activity", F.coalesce("_last_event", "created_on"))
+    idle = days_between(F.col("last_activity"), F.lit(as_of))
+    return (active.withColumn("idle_days", idle)
+            .where(F.col("idle_days") >= idle_days)
+            .select("task_id", "status", "actual_owner", "last_activity", "idle_days"))

@@ -49,6 +49,9 @@ CASES = [
     (tasks.overdue_tasks, tasks.OVERDUE_TASKS_SQL),
     (tasks.task_status_counts_by_container, tasks.TASK_STATUS_COUNTS_BY_CONTAINER_SQL),
     (tasks.node_sla_breaches, tasks.NODE_SLA_BREACHES_SQL),
+    (tasks.process_duration_by_definition, tasks.PROCESS_DURATION_BY_DEFINITION_SQL),
+    (tasks.sla_compliance_by_node, tasks.SLA_COMPLIANCE_BY_NODE_SQL),
+    (tasks.stale_claimed_tasks, tasks.STALE_CLAIMED_TASKS_SQL),
     (items.load_work_item_items, items.LOAD_WORK_ITEM_ITEMS_SQL),
     (items.items_loader_results, items.ITEMS_LOADER_RESULTS_SQL),
     (items.json_item_count, items.JSON_ITEM_COUNT_SQL),
@@ -77,7 +80,6 @@ def test_query_matches_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), duck(sf001, sql))
 
 
-@pytest.mark.parametrize("job,sql", CASES[:10] + CASES[21:30] + CASES[35:37],
-                         ids=[c[0].__name__ for c in CASES[:10] + CASES[21:30] + CASES[35:37]])
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_query_matches_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_same(job(spark, odd_dir), duck(odd_dir, sql))
