@@ -79,12 +79,14 @@ def skip_outcomes(requests: DataFrame, task: DataFrame, potential_owner: DataFra
     else SKIPPED. The earliest eligible request of a task is found with an
     aggregation per task, so no task's requests are gathered in one place.
     """
-    listed = (potential_owner.select(F.col("task_id").alias("_po_task"),
-                                     F.col("entity_id").alias("_po_user"))
-              .distinct().withColumn("_listed", F.lit(True)))
     base = _request_match(requests.select("request_id", "task_id", "container_id", "user_id"), task)
-    base = base.join(listed, (F.col("task_id") == F.col("_po_task"))
-                     & (F.col("user_id") == F.col("_po_user")), "left")
+    owners = potential_owner.select(F.col("task_id").alias("_po_task"),
+                                    F.col("entity_id").alias("_po_user"))
+    listed = (base.select("request_id", "task_id", "user_id")
+              .join(owners, (F.col("task_id") == F.col("_po_task"))
+                    & (F.col("user_id") == F.col("_po_user")), "left_semi")
+              .select("request_id", F.lit(True).alias("_listed")))
+    base = base.join(listed, "request_id", "left")
     allowed = (F.col("user_id") == F.col("actual_owner")) | F.col("_listed")
     first = (F.when(~F.col("found"), "NOT_FOUND")
              .when(~F.coalesce(allowed, F.lit(False)), "DENIED")
