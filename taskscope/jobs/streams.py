@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from taskscope.session import work_dir
 from taskscope.sources.tables import read_table
 from taskscope.streaming import jobs as sj
-from taskscope.streaming.inbox import InboxStore, keep_inbox_current, touched_tasks
+from taskscope.streaming.inbox import InboxStore, change_stream, keep_inbox_current
 from taskscope.streaming.sources import table_stream, use_rocksdb_state
 from taskscope.streaming.store import LatestStore
 
@@ -66,20 +66,18 @@ def stream_user_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_inbox_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream changes of the six inbox tables into a stored inbox; return it."""
     root = work_dir(spark, "stream_inbox_upsert")
-    store = InboxStore(f"{root}/inbox")
-    task = read_table(spark, data_dir, "task")
-    touched = touched_tasks(
-        _stream(spark, data_dir, "task"),
-        [_stream(spark, data_dir, n) for n in ("task_variable", "audit_task", "potential_owner")],
-        _stream(spark, data_dir, "variable_log"),
-        _stream(spark, data_dir, "node_log"),
-        task)
+    changes = change_stream(*[_stream(spark, data_dir, n) for n in INBOX_TABLES])
 
     def current_tables() -> dict[str, DataFrame]:
-        return {n: read_table(spark, data_dir, n) for n in INBOX_TABLES}
-
-    keep_inbox_current(touched, current_tables, store, f"{root}/checkpoint").awaitTermination()
-    return store.read(spark)
+        return {n: read_table(spark, data_dir, n)
+                for n in ("task", "audit_task", "node_log", "potential_owner")}
+
+    keep_inbox_current(changes, current_tables, InboxStore(f"{root}/inbox"),
+                       LatestStore(f"{root}/task_variables", ["task_id", "name"]),
+                       LatestStore(f"{root}/process_variables",
+                                   ["process_instance_id", "variable_id"]),
+                       f"{root}/checkpoint").awaitTermination()
+    return InboxStore(f"{root}/inbox").read(spark)
 
 
 STREAM_USER_EVENT_COUNTS_SQL = """

@@ -2,22 +2,26 @@
 
 Every arriving row names the tasks it can change: its own task, or for a
 process variable all tasks of that process instance, or for a node-log row the
-task of that work item. Each micro-batch recomputes the inbox rows of exactly
-those tasks from the current tables (every input narrowed to them by
-semi-joins before any aggregation) and replaces their rows in the store. A task
-that no longer qualifies for the inbox leaves a marker so its old rows stop
-counting.
+task of that work item. Each micro-batch first upserts its variable rows into
+two latest-value stores (one row per task variable and per process variable,
+so the variable logs are never re-read), then recomputes the inbox rows of
+exactly the touched tasks (every input narrowed to them by semi-joins before
+any aggregation) and replaces their rows in the store. A task that no longer
+qualifies for the inbox leaves a marker so its old rows stop counting.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from taskscope.operators.inbox import task_inbox
+from taskscope.operators.variables import latest_value
+from taskscope.streaming.store import LatestStore
 
 BATCH = "batch"
 PRESENT = "_present"
@@ -26,7 +30,9 @@ PRESENT = "_present"
 class InboxStore:
     """Inbox rows by task; an upsert replaces every row of the tasks it names.
 
-    Layout and idempotence as in ``LatestStore``: one folder per batch id.
+    Layout as in ``LatestStore``: ``deltas/batch=<n>/`` per upsert (idempotent
+    per batch id), ``base/upto=<n>/`` for a compacted inbox and ``bases/`` for
+    the markers of complete bases. Per task, the rows of its newest batch count.
     """
 
     def __init__(self, path: str):
@@ -35,36 +41,90 @@ class InboxStore:
     def upsert(self, touched: DataFrame, rows: DataFrame, batch_id: int) -> None:
         markers = touched.select("task_id").distinct().withColumn(PRESENT, F.lit(False))
         data = rows.withColumn(PRESENT, F.lit(True)).unionByName(markers, allowMissingColumns=True)
-        data.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={int(batch_id)}")
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        stored = spark.read.parquet(self.path)
+        data.write.mode("overwrite").parquet(f"{self.path}/deltas/{BATCH}={int(batch_id)}")
+
+    def latest_base(self, spark: SparkSession) -> int | None:
+        try:
+            row = spark.read.parquet(f"{self.path}/bases").agg(F.max("upto")).first()
+        except AnalysisException:
+            return None
+        return None if row is None or row[0] is None else int(row[0])
+
+    def _current(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        stored = spark.read.parquet(f"{self.path}/deltas")
+        if upto is not None:
+            stored = stored.where(F.col(BATCH) <= upto)
+        base_id = self.latest_base(spark)
+        if base_id is not None:
+            base = (spark.read.parquet(f"{self.path}/base/upto={base_id}")
+                    .withColumn(PRESENT, F.lit(True)).withColumn(BATCH, F.lit(base_id)))
+            stored = base.unionByName(stored.where(F.col(BATCH) > base_id))
         newest = stored.groupBy("task_id").agg(F.max(BATCH).alias(BATCH))
         current = stored.join(newest, ["task_id", BATCH], "left_semi")
         return current.where(F.col(PRESENT)).drop(PRESENT, BATCH)
 
-
-def touched_tasks(task_rows: DataFrame, task_keyed: list[DataFrame], process_rows: DataFrame,
-                  node_rows: DataFrame, task: DataFrame) -> DataFrame:
-    """One ``task_id`` column naming every task a set of arriving rows can change.
-
-    ``task_rows`` are task rows (key ``id``); ``task_keyed`` are rows keyed by
-    ``task_id``; ``process_rows`` carry ``process_instance_id`` and
-    ``node_rows`` carry ``work_item_id``; both are mapped to tasks through the
-    (static) task table.
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self._current(spark)
+
+    def compact(self, spark: SparkSession, upto: int) -> None:
+        """Write the inbox as of batch ``upto`` as a new base, then mark it complete."""
+        self._current(spark, upto).write.mode("overwrite").parquet(
+            f"{self.path}/base/upto={int(upto)}")
+        spark.createDataFrame([(int(upto),)], "upto bigint").write.mode("overwrite").parquet(
+            f"{self.path}/bases/marker={int(upto)}")
+
+
+CHANGE_COLUMNS = ["kind", "task_id", "process_instance_id", "work_item_id", "name", "value", "id"]
+
+
+def _change(df: DataFrame, kind: str, **cols) -> DataFrame:
+    """Rows of one table as changes: which table, and the keys and values it carries."""
+    types = {"task_id": "bigint", "process_instance_id": "bigint", "work_item_id": "bigint",
+             "name": "string", "value": "string", "id": "bigint"}
+    out = [F.lit(kind).alias("kind")]
+    for c in CHANGE_COLUMNS[1:]:
+        out.append((F.col(cols[c]) if c in cols else F.lit(None)).cast(types[c]).alias(c))
+    return df.select(*out)
+
+
+def change_stream(task: DataFrame, audit_task: DataFrame, node_log: DataFrame,
+                  task_variable: DataFrame, variable_log: DataFrame,
+                  potential_owner: DataFrame) -> DataFrame:
+    """One stream of changes from the six inbox tables (streaming DataFrames)."""
+    return (_change(task, "task", task_id="id")
+            .unionByName(_change(audit_task, "audit", task_id="task_id"))
+            .unionByName(_change(potential_owner, "owner", task_id="task_id"))
+            .unionByName(_change(node_log, "node", work_item_id="work_item_id"))
+            .unionByName(_change(task_variable, "task_variable", task_id="task_id", name="name",
+                                 value="value", id="id"))
+            .unionByName(_change(variable_log, "variable_log",
+                                 process_instance_id="process_instance_id",
+                                 name="variable_id", value="value", id="id")))
+
+
+def touched_tasks(changes: DataFrame, task: DataFrame) -> DataFrame:
+    """Every task a batch of changes can alter: its own task, the tasks of a changed
+    process instance, and the task of a changed work item."""
+    direct = changes.where(F.col("task_id").isNotNull()).select("task_id")
+    by_process = (changes.where(F.col("kind") == "variable_log").select("process_instance_id")
+                  .distinct()
+                  .join(task.select("process_instance_id", F.col("id").alias("task_id")),
+                        "process_instance_id")
+                  .select("task_id"))
+    by_work_item = (changes.where(F.col("work_item_id").isNotNull()).select("work_item_id")
+                    .distinct()
+                    .join(task.select("work_item_id", F.col("id").alias("task_id")), "work_item_id")
+                    .select("task_id"))
+    return direct.unionByName(by_process).unionByName(by_work_item).distinct()
+
+
+def inbox_of(touched: DataFrame, tables: dict[str, DataFrame], task_latest: DataFrame,
+             process_latest: DataFrame) -> DataFrame:
+    """Inbox rows of the touched tasks, with every input narrowed to them first.
+
+    ``task_latest`` and ``process_latest`` hold one row per variable (its
+    latest value and id), so the variable logs are not read again.
     """
-    ids = task_rows.select(F.col("id").alias("task_id"))
-    for df in task_keyed:
-        ids = ids.unionByName(df.select("task_id"))
-    by_process = process_rows.select("process_instance_id").join(
-        task.select("process_instance_id", F.col("id").alias("task_id")), "process_instance_id")
-    by_work_item = node_rows.where(F.col("work_item_id").isNotNull()).select("work_item_id").join(
-        task.select("work_item_id", F.col("id").alias("task_id")), "work_item_id")
-    return ids.unionByName(by_process.select("task_id")).unionByName(by_work_item.select("task_id"))
-
-
-def inbox_of(touched: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
-    """Inbox rows of the touched tasks, with every input narrowed to them first."""
     ids = touched.select(F.col("task_id").alias("id")).distinct()
     task = tables["task"].join(ids, "id", "left_semi")
     by_task = ids.withColumnRenamed("id", "task_id")
@@ -74,25 +134,47 @@ def inbox_of(touched: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
         task,
         tables["audit_task"].join(by_task, "task_id", "left_semi"),
         tables["node_log"].join(work_items, "work_item_id", "left_semi"),
-        tables["task_variable"].join(by_task, "task_id", "left_semi"),
-        tables["variable_log"].join(processes, "process_instance_id", "left_semi"),
+        task_latest.join(by_task, "task_id", "left_semi")
+        .select("task_id", "name", "value", F.col("latest_id").alias("id")),
+        process_latest.join(processes, "process_instance_id", "left_semi")
+        .select("process_instance_id", "variable_id", "value", F.col("latest_id").alias("id")),
         tables["potential_owner"].join(by_task, "task_id", "left_semi"),
     )
 
 
-def keep_inbox_current(touched_stream: DataFrame, current_tables: Callable[[], dict[str, DataFrame]],
-                       store: InboxStore, checkpoint: str,
-                       available_now: bool = True) -> StreamingQuery:
-    """Run the upserts: per micro-batch, recompute and replace the touched tasks' rows.
+def keep_inbox_current(changes: DataFrame, current_tables: Callable[[], dict[str, DataFrame]],
+                       store: InboxStore, task_store: LatestStore, process_store: LatestStore,
+                       checkpoint: str, available_now: bool = True,
+                       compact_every: int | None = 100) -> StreamingQuery:
+    """Run the upserts. Per micro-batch: bring the latest-variable stores up to date
+    with the batch's variable rows, then recompute and replace the rows of every
+    touched task.
 
-    ``current_tables`` returns the current state of the six inbox tables when
-    called, so each batch reads what has landed so far.
+    ``current_tables`` returns the current task, audit, node-log and owner
+    tables when called, so each batch reads what has landed so far. Every
+    ``compact_every`` batches the three stores are compacted.
     """
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select("task_id").distinct()
-        store.upsert(touched, inbox_of(touched, current_tables()), batch_id)
-
-    writer = touched_stream.writeStream.option("checkpointLocation", checkpoint)
+        spark = batch.sparkSession
+        batch = batch.persist()
+        try:
+            tv = batch.where(F.col("kind") == "task_variable").select(
+                "task_id", "name", "value", "id")
+            pv = batch.where(F.col("kind") == "variable_log").select(
+                "process_instance_id", F.col("name").alias("variable_id"), "value", "id")
+            task_store.upsert(latest_value(tv, ["task_id", "name"]), batch_id)
+            process_store.upsert(latest_value(pv, ["process_instance_id", "variable_id"]), batch_id)
+            tables = current_tables()
+            touched = touched_tasks(batch, tables["task"])
+            rows = inbox_of(touched, tables, task_store.read(spark), process_store.read(spark))
+            store.upsert(touched, rows, batch_id)
+            if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+                for st in (store, task_store, process_store):
+                    st.compact(spark, batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = changes.writeStream.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.foreachBatch(upsert).start()
