@@ -14,8 +14,8 @@ def load_work_item_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one row per item of every valid payload, quarantine the rest; return the items."""
     items, quarantine = it.decode_items(read_table(spark, data_dir, "item_payload"))
     out = work_dir(spark, "work_item_items")
-    items.write.mode("overwrite").parquet(f"{out}/items")
-    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
+    items.write.parquet(f"{out}/items")
+    quarantine.write.parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/items")
 
 

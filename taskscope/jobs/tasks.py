@@ -28,9 +28,9 @@ def skip_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     requests, task, po = read_tables(spark, data_dir, "skip_request", "task", "potential_owner")
     outcomes = tk.skip_outcomes(requests, task, po)
     out = work_dir(spark, "skip_tasks")
-    outcomes.write.mode("overwrite").parquet(f"{out}/outcomes")
+    outcomes.write.parquet(f"{out}/outcomes")
     stored = spark.read.parquet(f"{out}/outcomes")
-    tk.after_skips(task, stored).write.mode("overwrite").parquet(f"{out}/task_snapshot")
+    tk.after_skips(task, stored).write.parquet(f"{out}/task_snapshot")
     return stored
 
 

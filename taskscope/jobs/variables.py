@@ -76,7 +76,7 @@ def dedupe_variable_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the variable log with copies of twice-delivered rows dropped; return it."""
     vl = read_table(spark, data_dir, "variable_log")
     out = work_dir(spark, "dedupe_variable_log")
-    var.drop_copies(vl, TABLES["variable_log"].copy_key).write.mode("overwrite").parquet(out)
+    var.drop_copies(vl, TABLES["variable_log"].copy_key).write.parquet(out)
     return spark.read.schema(TABLES["variable_log"].schema).parquet(out)
 
 

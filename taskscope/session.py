@@ -63,6 +63,26 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a folder holds a committed Spark write (its ``_SUCCESS`` marker)."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
+def write_once(df, path: str) -> None:
+    """Write ``df`` to ``path`` unless a committed write is already there.
+
+    A batch replayed after a failure produces the same rows, so a committed
+    folder is kept as it is; only an attempt that never committed (no
+    ``_SUCCESS``) is written again in its place.
+    """
+    spark = df.sparkSession
+    if is_complete(spark, path):
+        return
+    df.write.mode("overwrite").parquet(path)
+
+
 def work_dir(spark: SparkSession, *parts: str, fresh: bool = True) -> str:
     """A folder under the shared checkpoint root for tables a job writes.
 

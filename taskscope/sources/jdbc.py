@@ -126,5 +126,5 @@ def land_snapshot(spark: SparkSession, url: str, name: str, out_dir: str,
     schema = TABLES[name].schema
     typed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     target = f"{out_dir.rstrip('/')}/{name}.parquet"
-    typed.write.mode("overwrite").parquet(target)
+    typed.write.parquet(target)
     return target

@@ -64,10 +64,10 @@ def typed_records(df: DataFrame, mapping: Mapping[str, str], name: str = "record
 
 
 def write_lines(df: DataFrame, path: str, column: str | None = None) -> None:
-    """Write one text line per row (a single string column) to ``path``.
+    """Write one text line per row (a single string column) to a new folder ``path``.
 
     Part files follow the DataFrame's partition order, so a frame sorted with
     ``orderBy`` is written in order across files.
     """
     col = column or df.columns[0]
-    df.select(col).write.mode("overwrite").text(path)
+    df.select(col).write.text(path)

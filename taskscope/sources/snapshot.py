@@ -64,7 +64,7 @@ def snapshot(spark: SparkSession, data_dir: str, out_dir: str,
             read_stats, F.count(F.lit(1)).alias("n"),
             F.count_if(F.col(key).isNull()).alias("null_keys"))
         out = without_copies(df, name).observe(written_stats, F.count(F.lit(1)).alias("n"))
-        out.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{name}")
+        out.write.parquet(f"{out_dir.rstrip('/')}/{name}")
         read, written = read_stats.get, written_stats.get
         report.append((name, int(read["n"]), int(written["n"]), int(read["null_keys"])))
     return spark.createDataFrame(

@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from taskscope.operators.inbox import task_inbox
 from taskscope.operators.variables import latest_value
+from taskscope.session import write_once
 from taskscope.streaming.store import LatestStore
 
 BATCH = "batch"
@@ -41,7 +42,7 @@ class InboxStore:
     def upsert(self, touched: DataFrame, rows: DataFrame, batch_id: int) -> None:
         markers = touched.select("task_id").distinct().withColumn(PRESENT, F.lit(False))
         data = rows.withColumn(PRESENT, F.lit(True)).unionByName(markers, allowMissingColumns=True)
-        data.write.mode("overwrite").parquet(f"{self.path}/deltas/{BATCH}={int(batch_id)}")
+        write_once(data, f"{self.path}/deltas/{BATCH}={int(batch_id)}")
 
     def latest_base(self, spark: SparkSession) -> int | None:
         try:
@@ -68,10 +69,9 @@ class InboxStore:
 
     def compact(self, spark: SparkSession, upto: int) -> None:
         """Write the inbox as of batch ``upto`` as a new base, then mark it complete."""
-        self._current(spark, upto).write.mode("overwrite").parquet(
-            f"{self.path}/base/upto={int(upto)}")
-        spark.createDataFrame([(int(upto),)], "upto bigint").write.mode("overwrite").parquet(
-            f"{self.path}/bases/marker={int(upto)}")
+        write_once(self._current(spark, upto), f"{self.path}/base/upto={int(upto)}")
+        write_once(spark.createDataFrame([(int(upto),)], "upto bigint"),
+                   f"{self.path}/bases/marker={int(upto)}")
 
 
 CHANGE_COLUMNS = ["kind", "task_id", "process_instance_id", "work_item_id", "name", "value", "id"]

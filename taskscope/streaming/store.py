@@ -25,6 +25,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+
+from taskscope.session import write_once
 from pyspark.errors import AnalysisException
 
 BATCH_COLUMN = "batch"
@@ -47,9 +49,9 @@ class LatestStore:
         return f"{self.path}/deltas/{BATCH_COLUMN}={int(batch_id)}"
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Store ``rows`` (at most one per key) as batch ``batch_id``, replacing any
-        earlier attempt of the same batch."""
-        rows.write.mode("overwrite").parquet(self.batch_path(batch_id))
+        """Store ``rows`` (at most one per key) as batch ``batch_id``; a batch that
+        was already stored completely is left as it is."""
+        write_once(rows, self.batch_path(batch_id))
 
     def latest_base(self, spark: SparkSession) -> int | None:
         """The batch id up to which the newest complete base is compacted."""
@@ -85,7 +87,6 @@ class LatestStore:
     def compact(self, spark: SparkSession, upto: int) -> None:
         """Write the merge of every batch up to ``upto`` as a new base, then mark it
         complete. Readers keep using the previous base until the marker exists."""
-        self._merge(self._stored(spark, upto)).write.mode("overwrite").parquet(
-            f"{self.path}/base/upto={int(upto)}")
-        spark.createDataFrame([(int(upto),)], "upto bigint").write.mode("overwrite").parquet(
-            f"{self.path}/bases/marker={int(upto)}")
+        write_once(self._merge(self._stored(spark, upto)), f"{self.path}/base/upto={int(upto)}")
+        write_once(spark.createDataFrame([(int(upto),)], "upto bigint"),
+                   f"{self.path}/bases/marker={int(upto)}")
