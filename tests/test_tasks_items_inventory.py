@@ -1,6 +1,7 @@
 """Task judgements, work-item payloads and fleet inventories on hand-built rows."""
 
 import json
+import os
 
 import pytest
 from pyspark.sql import types as T
@@ -193,3 +194,21 @@ def test_container_drift_matches_brute_force_and_avoids_pair_products(spark):
 def test_version_skew_trims_and_ignores_case(replies):
     got = [tuple(r) for r in inv.version_skew(replies).collect()]
     assert got == [("g", "a", ["1.5", "2.0"], 2)]
+
+
+def test_payload_files_decode_like_payload_columns(spark, scratch):
+    from taskscope.sources.payload_files import read_payload_files
+
+    folder = f"{scratch}/payloads"
+    os.makedirs(folder)
+    texts = {"a.json": '[{"seq": 0, "code": "A"}, {"seq": 1}]\n', "b.json": '{"seq": 0}',
+             "c.json": '[{"seq": 0'}
+    for name, text in texts.items():
+        with open(f"{folder}/{name}", "w", encoding="utf-8") as out:
+            out.write(text)
+    files = read_payload_files(spark, folder)
+    items, quarantine = it.decode_items(files, key="path")
+    assert sorted((r.path.rsplit("/", 1)[1], r.pos, r.seq) for r in items.collect()) == \
+        [("a.json", 0, 0), ("a.json", 1, 1)]
+    assert sorted((r.path.rsplit("/", 1)[1], r.reason) for r in quarantine.collect()) == \
+        [("b.json", "NOT_A_LIST"), ("c.json", "BAD_JSON")]
