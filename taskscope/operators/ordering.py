@@ -90,7 +90,8 @@ def page(df: DataFrame, keys: Sequence[Column], page_number: int = 0, page_size:
         if position is None:
             return rows
         # At most page_size rows reach this single-partition window.
-        return rows.withColumn(position, F.row_number().over(Window.orderBy(*keys)) + F.lit(start))
+        place = F.row_number().over(Window.orderBy(*keys)).cast("long") + F.lit(start)
+        return rows.withColumn(position, place)
     placed = with_position(df, keys, position or "_position")
     rows = placed.where(F.col(position or "_position").between(start + 1, start + page_size))
     return rows if position else rows.drop("_position")

@@ -14,14 +14,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from taskscope.operators.inbox import task_inbox
 from taskscope.operators.variables import latest_value
-from taskscope.session import write_once
+from taskscope.session import path_exists, write_once
 from taskscope.streaming.store import LatestStore
 
 BATCH = "batch"
@@ -45,10 +44,9 @@ class InboxStore:
         write_once(data, f"{self.path}/deltas/{BATCH}={int(batch_id)}")
 
     def latest_base(self, spark: SparkSession) -> int | None:
-        try:
-            row = spark.read.parquet(f"{self.path}/bases").agg(F.max("upto")).first()
-        except AnalysisException:
+        if not path_exists(spark, f"{self.path}/bases"):
             return None
+        row = spark.read.parquet(f"{self.path}/bases").agg(F.max("upto")).first()
         return None if row is None or row[0] is None else int(row[0])
 
     def _current(self, spark: SparkSession, upto: int | None = None) -> DataFrame:

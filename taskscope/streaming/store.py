@@ -26,8 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taskscope.session import write_once
-from pyspark.errors import AnalysisException
+from taskscope.session import path_exists, write_once
 
 BATCH_COLUMN = "batch"
 
@@ -55,10 +54,9 @@ class LatestStore:
 
     def latest_base(self, spark: SparkSession) -> int | None:
         """The batch id up to which the newest complete base is compacted."""
-        try:
-            row = spark.read.parquet(f"{self.path}/bases").agg(F.max("upto")).first()
-        except AnalysisException:
+        if not path_exists(spark, f"{self.path}/bases"):
             return None
+        row = spark.read.parquet(f"{self.path}/bases").agg(F.max("upto")).first()
         return None if row is None or row[0] is None else int(row[0])
 
     def _stored(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
