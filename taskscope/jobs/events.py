@@ -75,12 +75,6 @@ SELECT user_id, rank, task_id, id, log_time, type, value FROM (
 """
 
 
-TASK_EVENT_RECORDS_SQL = f"""
-SELECT task_id, id, epoch_ms(log_time) AS log_time_ms, type, value, user_id
-FROM ({TASK_EVENT_FEED_SQL}) f
-"""
-
-
 def epoch_millis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event times to epoch milliseconds and back, one row per distinct event."""
     events = drop_copies(read_table(spark, data_dir, "task_event").select("id", "log_time"), ["id"])

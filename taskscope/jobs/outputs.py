@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taskscope.jobs.events import TASK_EVENT_RECORDS_SQL, load_feed
+from taskscope.jobs.events import TASK_EVENT_FEED_SQL, load_feed
 from taskscope.jobs.inbox import INBOX_VIEW, TASK_INBOX_SQL, inbox_page_order, load_inbox
 from taskscope.jobs.inbox_views import INBOX_DECLARED_TYPES, NESTED_EXAMPLE_SPEC
 from taskscope.operators import events as ev
@@ -70,6 +70,12 @@ def task_event_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.as_records(feed)
 
 
+TASK_EVENT_RECORDS_SQL = f"""
+SELECT task_id, id, epoch_ms(log_time) AS log_time_ms, type, value, user_id
+FROM ({TASK_EVENT_FEED_SQL}) f
+"""
+
+
 # The inbox as a registered query: the view plus its declared column types.
 CUSTOM_VIEW_QUERY = {
     "query-name": "customView",

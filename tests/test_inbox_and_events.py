@@ -157,3 +157,29 @@ def test_distinct_users_within_five_percent(spark, sf001):
         users, events = exact[r.container_id]
         assert r.events == events
         assert abs(r.users - users) <= 0.05 * users
+
+
+def test_printed_inbox_row_is_reproduced(spark):
+    """Tables built so the inbox yields the sample row printed for the inbox query."""
+    def ms(v):
+        return dt.datetime.fromtimestamp(v / 1000, UTC)
+
+    task = spark.createDataFrame([(27, 7, 270, "Another human description", "Ready", None)],
+                                 "id long, process_instance_id long, work_item_id long, "
+                                 "description string, status string, actual_owner string")
+    audit = spark.createDataFrame([(27, ms(1632837600000), ms(1632147003000))],
+                                  "task_id long, due_date timestamp, last_modification_date timestamp")
+    node_log = spark.createDataFrame([(1, 270, None)],
+                                     "id long, work_item_id long, sla_due_date timestamp")
+    tv = spark.createDataFrame([(i, 27, n, "2") for i, n in enumerate(
+        ["requestId", "facilityId", "partyId", "overview"], start=1)],
+        "id long, task_id long, name string, value string")
+    vl = spark.createDataFrame([(1, 7, "stage", "2")],
+                               "id long, process_instance_id long, variable_id string, value string")
+    po = spark.createDataFrame([(27, "rhpamAdmin"), (27, "group1_3"), (27, "group1_2")],
+                               "task_id long, entity_id string")
+    raw = json.loads(sinks.raw_list(ib.task_inbox(task, audit, node_log, tv, vl, po),
+                                    ids_as_double=True).first().raw)
+    assert raw == [27.0, "Another human description", None, "2", "2", "2", "2", "2", None,
+                   None, 1632837600000, 1632147003000, "Ready", None,
+                   "group1_2, group1_3, rhpamAdmin"]
