@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -64,10 +65,23 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any file system Spark can reach."""
-    jvm = spark.sparkContext._jvm
+    """Whether a file or folder exists, on any file system Spark can reach.
+
+    Uses Hadoop's file system API through the session's JVM; a session without
+    one (a remote client) can only check local paths.
+    """
+    try:
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+    except Exception:
+        jvm = None
+    if jvm is None:
+        local = path[len("file:"):] if path.startswith("file:") else path
+        if not local.startswith("/"):
+            raise RuntimeError(f"cannot check {path} without a JVM gateway")
+        return os.path.exists(local)
     target = jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+    return target.getFileSystem(conf).exists(target)
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
