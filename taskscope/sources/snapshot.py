@@ -69,3 +69,37 @@ def snapshot(spark: SparkSession, data_dir: str, out_dir: str,
         report.append((name, int(read["n"]), int(written["n"]), int(read["null_keys"])))
     return spark.createDataFrame(
         report, "table_name string, rows_read bigint, rows_written bigint, rows_with_null_key bigint")
+
+
+# Bucketing column of each table: the key it is joined or grouped on most.
+BUCKET_KEYS = {
+    "task": "id",
+    "audit_task": "task_id",
+    "task_variable": "task_id",
+    "potential_owner": "task_id",
+    "task_event": "task_id",
+    "variable_log": "process_instance_id",
+    "node_log": "work_item_id",
+    "process_instance": "id",
+}
+
+
+def bucketed_snapshot(spark: SparkSession, data_dir: str, database: str, buckets: int,
+                      names: Sequence[str] = AUDIT_TABLES) -> list[str]:
+    """Save validated, copy-free tables in ``database``, bucketed and sorted by their
+    join key with one bucket count.
+
+    Tables bucketed alike on the join key are joined and grouped without a
+    shuffle: the task-keyed tables of the inbox meet bucket by bucket. Returns
+    the table names written.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    written = []
+    for name in names:
+        check_schema(spark, data_dir, name)
+        key = BUCKET_KEYS[name]
+        table = f"{database}.{name}"
+        (without_copies(read_table(spark, data_dir, name), name).write
+         .bucketBy(buckets, key).sortBy(key).format("parquet").saveAsTable(table))
+        written.append(table)
+    return written

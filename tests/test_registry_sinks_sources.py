@@ -85,3 +85,31 @@ def test_jdbc_range_read_options():
     assert opts["driver"] == "org.postgresql.Driver" and opts["user"] == "reader"
     assert jdbc.partitions_for(5, 4, 10, 10) == 1
     assert jdbc.driver_for("jdbc:derby:memory:x") is None
+
+
+def test_bucketed_snapshot_joins_task_keyed_tables_without_shuffles(spark, sf001, scratch):
+    from pyspark.sql import functions as F
+
+    from taskscope.operators.inbox import task_inbox
+    from taskscope.sources.tables import read_table
+    from tests.helpers import multiset
+
+    names = ["task", "audit_task", "node_log", "task_variable", "variable_log", "potential_owner"]
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        database = f"snap_{os.path.basename(scratch).replace('-', '_')}"
+        spark.sql(f"CREATE DATABASE {database} LOCATION '{scratch}/warehouse'")
+        snapshot.bucketed_snapshot(spark, sf001, database, 8, names)
+        tables = [spark.table(f"{database}.{n}") for n in names]
+        inbox = task_inbox(*tables)
+        plan = inbox._jdf.queryExecution().executedPlan().toString()
+        plain_plan = task_inbox(*[read_table(spark, sf001, n) for n in names]) \
+            ._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") < plain_plan.count("Exchange hashpartitioning")
+        # The snapshot drops exact repeats, so compare with the inbox of copy-free tables.
+        want = task_inbox(*[snapshot.without_copies(read_table(spark, sf001, n), n) for n in names])
+        assert multiset(tuple(r) for r in inbox.collect()) == multiset(tuple(r) for r in want.collect())
+        assert inbox.where(F.col("task_id").isNull()).count() == 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
