@@ -80,6 +80,7 @@ def test_snapshot_rejects_a_type_mismatch_and_counts_rows(spark, scratch):
 
 def test_jdbc_range_read_options():
     plan = jdbc.RangeRead("TaskEvent", "id", 1, 1_000_000, jdbc.partitions_for(1, 1_000_000, 250_000, 1_000_000))
+    # Host and user name made up for the test; nothing connects.
     opts = jdbc.jdbc_options("jdbc:postgresql://db:5432/audit", plan, user="reader")
     assert opts["numPartitions"] == "4" and opts["partitionColumn"] == "id"
     assert opts["driver"] == "org.postgresql.Driver" and opts["user"] == "reader"

@@ -63,6 +63,7 @@ def test_task_details_found_and_not_found(spark, task, owners):
     assert got[4].found and got[4].potential_owners == [] and got[4].variables == {}
 
 
+# Payloads made up for the test; several are deliberately broken or not arrays.
 PAYLOADS = [
     (1, "photos", '[{"seq": 0, "code": "A", "qty": 2, "tags": ["x"]}, {"seq": 1, "title": "é 書類"}]'),
     (2, "photos", " \n [] \t"),
@@ -137,6 +138,7 @@ def replies(spark):
         _reply("ip-10-0-0-1", "server", t[2], '{"type": "FAILURE", "msg": "down"}', 3),
         _reply("ip-10-0-0-2", "controller", t[0], _containers(("g", "a", " 1.5 "), shape="c"), 4),
         _reply("ip-10-0-0-3", "server", t[0], _containers(), 5),
+        # A truncated reply, made up for the test.
         _reply("ip-10-0-0-4", "server", t[3], '{"type": "SUCCESS", "result": {"contai', 6),
         _reply("ip-10-0-0-4", "server", t[4], None, 7),
     ]
@@ -157,7 +159,8 @@ def test_release_plan_decides_per_server(spark, replies):
                                          {"group_id": "g", "artifact_id": "a", "version": "1.5"}]})
     hosts = spark.createDataFrame(
         [("10.0.0.1", manifest), ("10.0.0.2", manifest.replace("1.5", "1.6")),
-         ("10.0.0.3", manifest), ("10.0.0.9", manifest), ("10.0.0.4", "#!/bin/sh\necho hi")],
+         ("10.0.0.3", manifest), ("10.0.0.9", manifest),
+         ("10.0.0.4", "#!/bin/sh\necho hi")],  # a shell script instead of a manifest, made up
         "private_ip string, user_data string")
     got = sorted(tuple(r) for r in inv.release_plan(hosts, replies).collect())
     assert got == [
@@ -201,6 +204,7 @@ def test_payload_files_decode_like_payload_columns(spark, scratch):
 
     folder = f"{scratch}/payloads"
     os.makedirs(folder)
+    # Files made up for the test: an array, an object and a truncated document.
     texts = {"a.json": '[{"seq": 0, "code": "A"}, {"seq": 1}]\n', "b.json": '{"seq": 0}',
              "c.json": '[{"seq": 0'}
     for name, text in texts.items():
