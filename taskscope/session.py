@@ -44,15 +44,18 @@ def apply_job_conf(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set to a folder every executor can reach. Only a
-    local session without the setting gets a fresh folder of its own.
+    On a cluster this must be set to a folder every executor can reach. When
+    only the session setting is present, the Spark context is pointed at it;
+    only a local session without any setting gets a fresh folder of its own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
+    try:
+        context_dir = spark.sparkContext.getCheckpointDir()
+    except Exception:
+        context_dir = None
+    if root and not context_dir:
+        spark.sparkContext.setCheckpointDir(root)
+    root = root or context_dir
     if not root:
         master = spark.conf.get("spark.master", "")
         if not master.startswith("local"):

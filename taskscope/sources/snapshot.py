@@ -11,6 +11,7 @@ saves a full shuffle of the largest tables.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -46,27 +47,38 @@ def without_copies(df: DataFrame, name: str) -> DataFrame:
     return drop_copies(df, copy_key) if copy_key else df
 
 
-def snapshot(spark: SparkSession, data_dir: str, out_dir: str,
-             names: Sequence[str] = AUDIT_TABLES) -> DataFrame:
-    """Write a validated snapshot of each table under ``out_dir/<name>`` and report
-    rows read, rows written and rows with a NULL key, per table.
+def snapshot_table(spark: SparkSession, data_dir: str, out_dir: str,
+                   name: str) -> tuple[str, int, int, int]:
+    """Validate one table, write it without copies under ``out_dir/<name>``, and
+    return (name, rows read, rows written, rows with a NULL key).
 
-    The counts are observed while the snapshot is written, so every table is
+    The counts are observed while the snapshot is written, so the table is
     read once.
     """
-    report = []
-    for name in names:
-        check_schema(spark, data_dir, name)
-        key = TABLES[name].key
-        read_stats = Observation(f"read_{name}")
-        written_stats = Observation(f"written_{name}")
-        df = read_table(spark, data_dir, name).observe(
-            read_stats, F.count(F.lit(1)).alias("n"),
-            F.count_if(F.col(key).isNull()).alias("null_keys"))
-        out = without_copies(df, name).observe(written_stats, F.count(F.lit(1)).alias("n"))
-        out.write.parquet(f"{out_dir.rstrip('/')}/{name}")
-        read, written = read_stats.get, written_stats.get
-        report.append((name, int(read["n"]), int(written["n"]), int(read["null_keys"])))
+    check_schema(spark, data_dir, name)
+    key = TABLES[name].key
+    read_stats = Observation(f"read_{name}")
+    written_stats = Observation(f"written_{name}")
+    df = read_table(spark, data_dir, name).observe(
+        read_stats, F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col(key).isNull()).alias("null_keys"))
+    out = without_copies(df, name).observe(written_stats, F.count(F.lit(1)).alias("n"))
+    out.write.parquet(f"{out_dir.rstrip('/')}/{name}")
+    read, written = read_stats.get, written_stats.get
+    return name, int(read["n"]), int(written["n"]), int(read["null_keys"])
+
+
+def snapshot(spark: SparkSession, data_dir: str, out_dir: str,
+             names: Sequence[str] = AUDIT_TABLES, parallel: int = 4) -> DataFrame:
+    """Write a validated snapshot of each table and report, per table, rows read,
+    rows written and rows with a NULL key.
+
+    Tables are independent, so up to ``parallel`` of them are landed at once
+    (concurrent Spark jobs share the cluster; small tables no longer wait for
+    large ones).
+    """
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        report = list(pool.map(lambda n: snapshot_table(spark, data_dir, out_dir, n), names))
     return spark.createDataFrame(
         report, "table_name string, rows_read bigint, rows_written bigint, rows_with_null_key bigint")
 
