@@ -50,15 +50,20 @@ def event_feed(task_event: DataFrame, task_variable: DataFrame, name: str = FEED
     return events.join(variables.select("task_id", "value"), "task_id", "inner").select(*FEED_COLUMNS)
 
 
-def latest_events(feed: DataFrame, k: int = 10, user: str = "user_id") -> DataFrame:
-    """The ``k`` newest feed rows of every user, with their 1-based rank.
+def latest_events(feed: DataFrame, k: int = 10, user: str = "user_id",
+                  users: Sequence[str] | None = None) -> DataFrame:
+    """The ``k`` newest feed rows of every user (or only of ``users``), with their
+    1-based rank.
 
     ``row_number() <= k`` is planned as a window group limit, which also runs
     before the shuffle, so a user with a huge share of the events sends at
     most ``k`` rows per input partition.
     """
     w = Window.partitionBy(user).orderBy(*feed_order())
-    ranked = feed.where(F.col(user).isNotNull()).withColumn("rank", F.row_number().over(w))
+    rows = feed.where(F.col(user).isNotNull())
+    if users is not None:
+        rows = rows.where(F.col(user).isin(list(users)))
+    ranked = rows.withColumn("rank", F.row_number().over(w))
     return ranked.where(F.col("rank") <= k).select(
         user, "rank", "task_id", "id", "log_time", "type", "value")
 

@@ -116,7 +116,10 @@ class QueryRegistry:
             return df
         if mapper not in self._mappers:
             raise UnknownName(f"no mapper named {mapper!r}")
-        return self._mappers[mapper](df)
+        mapped = self._mappers[mapper](df)
+        if not isinstance(mapped, DataFrame):
+            raise TypeError(f"mapper {mapper!r} returned {type(mapped).__name__}, not a DataFrame")
+        return mapped
 
 
 def _task_events_mapper(df: DataFrame) -> DataFrame:

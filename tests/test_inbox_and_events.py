@@ -102,6 +102,7 @@ def test_latest_events_rank_newest_first_per_user(feed_tables):
     top = ev.latest_events(ev.event_feed(*feed_tables), k=2).collect()
     got = sorted((r.user_id, r.rank, r.id, r.value) for r in top)
     assert got == [("rhpamAdmin", 1, 83, "1"), ("rhpamAdmin", 2, 83, "2")]
+    assert ev.latest_events(ev.event_feed(*feed_tables), k=2, users=["u2"]).count() == 0
 
 
 def test_records_keep_exact_ids_and_null_fields(spark):

@@ -48,6 +48,9 @@ def test_registry_registers_lists_runs_and_maps(spark, feed_rows):
     assert registry.run("filteredTaskEvents", mapper="Count").first()[0] == 3
     with pytest.raises(UnknownName):
         registry.run("filteredTaskEvents", mapper="Nope")
+    registry.register_mapper("NotATable", lambda df: df.collect())
+    with pytest.raises(TypeError):
+        registry.run("filteredTaskEvents", mapper="NotATable")
     with pytest.raises(UnknownName):
         registry.run("unknownQuery")
 
