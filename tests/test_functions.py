@@ -50,3 +50,13 @@ def test_release_keys(spark):
                     release.same_version(F.col("v"), F.lit("2.1.0")).alias("same")).first()
     assert (row.gav, row.cid, row.ip, row.sid, row.same) == \
         ("org.example:review-rules:2.1.0", "review-rules_2.1.0", "10.0.12.7", "ip-10-0-12-7", True)
+
+
+def test_job_catalog_lists_every_job_once():
+    from taskscope.__main__ import main
+    from taskscope.jobs.catalog import jobs
+
+    catalog = jobs()
+    assert {"task_inbox", "skip_tasks", "stream_inbox_upsert", "release_plan"} <= set(catalog)
+    assert "load_inbox" not in catalog and len(catalog) >= 69
+    assert main(["list"]) == 0
