@@ -10,10 +10,10 @@ from taskscope.session import work_dir
 from taskscope.sources.tables import read_table
 
 
-def load_work_item_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_work_item_items(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write one row per item of every valid payload, quarantine the rest; return the items."""
     items, quarantine = it.decode_items(read_table(spark, data_dir, "item_payload"))
-    out = work_dir(spark, "work_item_items")
+    out = out_dir or work_dir(spark, "work_item_items")
     items.write.parquet(f"{out}/items")
     quarantine.write.parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/items")

@@ -33,7 +33,7 @@ FROM ({TASK_INBOX_SQL}) inbox
 """
 
 
-def inbox_export_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
+def inbox_export_sorted(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the whole inbox as JSON lines in page order; return positions and lines.
 
     A deep page costs every partition ``offset + limit`` rows; an export sorts
@@ -41,7 +41,7 @@ def inbox_export_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     placed = od.with_position(load_inbox(spark, data_dir), inbox_page_order())
     lines = placed.select("position", sinks.raw_list_column(placed, INBOX_COLUMNS).alias("raw"))
-    out = work_dir(spark, "inbox_export")
+    out = out_dir or work_dir(spark, "inbox_export")
     sinks.write_lines(lines.orderBy("position"), out, "raw")
     return lines
 
@@ -62,10 +62,10 @@ EVENT_RECORD_KEYS = {"taskId": "task_id", "id": "id", "logTime": "log_time", "ty
                      "value": "value", "userId": "user_id"}
 
 
-def task_event_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def task_event_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write feed rows as JSON records; return them as typed columns."""
     feed = load_feed(spark, data_dir)
-    out = work_dir(spark, "task_event_records")
+    out = out_dir or work_dir(spark, "task_event_records")
     sinks.write_lines(sinks.typed_records(feed, EVENT_RECORD_KEYS), out)
     return ev.as_records(feed)
 
@@ -155,9 +155,9 @@ def custom_mapper(spark: SparkSession, data_dir: str) -> DataFrame:
                         mapper="EventsPerUser", tie_break=("id", "value"))
 
 
-def load_audit_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_audit_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate and snapshot the eight audit tables; report the counts."""
-    return snapshot.snapshot(spark, data_dir, work_dir(spark, "audit_snapshot"))
+    return snapshot.snapshot(spark, data_dir, out_dir or work_dir(spark, "audit_snapshot"))
 
 
 LOAD_AUDIT_SNAPSHOT_SQL = """

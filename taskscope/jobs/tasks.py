@@ -23,11 +23,11 @@ def task_details(spark: SparkSession, data_dir: str) -> DataFrame:
     return tk.task_details(requests, task, tv, po)
 
 
-def skip_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+def skip_tasks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Judge every skip request; write the next task snapshot; return the outcomes."""
     requests, task, po = read_tables(spark, data_dir, "skip_request", "task", "potential_owner")
     outcomes = tk.skip_outcomes(requests, task, po)
-    out = work_dir(spark, "skip_tasks")
+    out = out_dir or work_dir(spark, "skip_tasks")
     outcomes.write.parquet(f"{out}/outcomes")
     stored = spark.read.parquet(f"{out}/outcomes")
     tk.after_skips(task, stored).write.parquet(f"{out}/task_snapshot")

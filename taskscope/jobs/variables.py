@@ -72,10 +72,10 @@ ORDER BY process_instance_id DESC, variable_id ASC LIMIT 10
 """
 
 
-def dedupe_variable_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedupe_variable_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the variable log with copies of twice-delivered rows dropped; return it."""
     vl = read_table(spark, data_dir, "variable_log")
-    out = work_dir(spark, "dedupe_variable_log")
+    out = out_dir or work_dir(spark, "dedupe_variable_log")
     var.drop_copies(vl, TABLES["variable_log"].copy_key).write.parquet(out)
     return spark.read.schema(TABLES["variable_log"].schema).parquet(out)
 
