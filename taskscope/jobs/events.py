@@ -11,6 +11,7 @@ from taskscope.operators import events as ev
 from taskscope.operators import filters as flt
 from taskscope.operators import ordering as od
 from taskscope.operators.variables import changes, drop_copies
+from taskscope.plans.registry import QueryRegistry
 from taskscope.sources.tables import read_table, read_tables
 
 FEED_VIEW = "task_event_feed"
@@ -29,10 +30,16 @@ def load_feed(spark: SparkSession, data_dir: str, latest_only: bool = False) ->
     return ev.event_feed(task_event, task_variable, latest_only=latest_only)
 
 
+# Declared types of the feed's columns when it is run as a named query.
+FEED_COLUMN_TYPES = {"TASKID": "NUMBER", "ID": "NUMBER", "LOGTIME": "DATE", "TYPE": "LABEL",
+                     "VALUE": "LABEL", "USERID": "LABEL"}
+
+
 def task_event_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The requestId event feed, also exposed as the view ``task_event_feed``."""
-    load_feed(spark, data_dir).createOrReplaceTempView(FEED_VIEW)
-    return spark.table(FEED_VIEW)
+    """The requestId event feed, registered as the named query ``task_event_feed``."""
+    registry = QueryRegistry(spark)
+    registry.register_frame(FEED_VIEW, load_feed(spark, data_dir), FEED_COLUMN_TYPES)
+    return registry.table(FEED_VIEW)
 
 
 def task_event_feed_latest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,6 +67,15 @@ class QueryRegistry:
         self._queries[d.name] = d
         return d
 
+    def register_frame(self, name: str, df: DataFrame,
+                       columns: Mapping[str, str] | None = None) -> QueryDefinition:
+        """Register a query built with the DataFrame API under ``name``."""
+        df.createOrReplaceTempView(name)
+        d = QueryDefinition(name=name, expression=f"SELECT * FROM {name}",
+                            columns=dict(columns or {}))
+        self._queries[name] = d
+        return d
+
     def names(self) -> list[str]:
         """Names of the registered queries, sorted."""
         return sorted(self._queries)
