@@ -42,7 +42,9 @@ def inbox_export_sorted(spark: SparkSession, data_dir: str, out_dir: str | None
     placed = od.with_position(load_inbox(spark, data_dir), inbox_page_order())
     lines = placed.select("position", sinks.raw_list_column(placed, INBOX_COLUMNS).alias("raw"))
     out = out_dir or work_dir(spark, "inbox_export")
-    sinks.write_lines(lines.orderBy("position"), out, "raw")
+    # Positions grow with the partition index and part files are named by it, so
+    # sorting inside each partition writes the files in page order.
+    sinks.write_lines(lines.sortWithinPartitions("position"), out, "raw")
     return lines
 
 

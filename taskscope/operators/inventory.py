@@ -65,14 +65,18 @@ def current_replies(replies: DataFrame) -> DataFrame:
                          F.col("_r._list").alias("_list"))
 
 
-def current_inventory(replies: DataFrame) -> DataFrame:
-    """What each server runs now: one row per container of its latest usable reply."""
-    rows = current_replies(replies).select("server_id", "reply_id",
-                                           F.posexplode("_list").alias("pos", "_e"))
+def inventory_of(current: DataFrame) -> DataFrame:
+    """One row per listed container of the current replies (``current_replies``)."""
+    rows = current.select("server_id", "reply_id", F.posexplode("_list").alias("pos", "_e"))
     return rows.select("server_id", F.col("pos").cast("int").alias("pos"), "reply_id",
                        *_element_fields(F.col("_e")))
 
 
+def current_inventory(replies: DataFrame) -> DataFrame:
+    """What each server runs now: one row per container of its latest usable reply."""
+    return inventory_of(current_replies(replies))
+
+
 def fleet(replies: DataFrame) -> DataFrame:
     """Servers with a usable reply, an empty list included."""
     return current_replies(replies).select("server_id")
@@ -87,10 +91,11 @@ def deployed_versions(inventory: DataFrame) -> DataFrame:
 
 def deployed_version(replies: DataFrame, group_id: str, artifact_id: str) -> DataFrame:
     """Per fleet server, the deployed version of one artifact, ``''`` if none."""
-    inv = current_inventory(replies).where(
+    current = current_replies(replies)
+    inv = inventory_of(current).where(
         (F.col("group_id") == group_id) & (F.col("artifact_id") == artifact_id))
     found = deployed_versions(inv).select("server_id", "version")
-    return (fleet(replies).join(found, "server_id", "left")
+    return (current.select("server_id").join(found, "server_id", "left")
             .select("server_id", F.coalesce("version", F.lit("")).alias("version")))
 
 
@@ -118,8 +123,9 @@ def release_plan(hosts: DataFrame, replies: DataFrame) -> DataFrame:
     DEPLOY the wanted version and UNDEPLOY the old one if there is one. Each
     server is judged on its own inventory.
     """
-    wanted = manifest_entries(hosts).join(fleet(replies), "server_id", "left_semi")
-    old = deployed_versions(current_inventory(replies)).withColumnRenamed("version", "_old")
+    current = current_replies(replies)
+    wanted = manifest_entries(hosts).join(current.select("server_id"), "server_id", "left_semi")
+    old = deployed_versions(inventory_of(current)).withColumnRenamed("version", "_old")
     pairs = wanted.join(old, ["server_id", "group_id", "artifact_id"], "left")
     new_v = rel.clean_version(F.col("version"))
     old_v = F.coalesce(rel.clean_version(F.col("_old")), F.lit(""))
@@ -158,10 +164,11 @@ def container_drift(replies: DataFrame) -> DataFrame:
     ranks (and before the first and after the last) expands into exactly the
     missing ranks. Work grows with the input plus the answer.
     """
-    servers = fleet(replies)
+    current = current_replies(replies)
+    servers = current.select("server_id")
     ranked = with_position(servers, [F.col("server_id").asc()], "rank")
     n = servers.count()
-    present = (current_inventory(replies).select("server_id", "container_id")
+    present = (inventory_of(current).select("server_id", "container_id")
                .where(F.col("container_id").isNotNull()).distinct()
                .join(ranked, "server_id", "inner").select("container_id", "rank"))
     with_prev = previous_value(present, ["container_id"], "rank", "rank", "_prev", "_has_prev")

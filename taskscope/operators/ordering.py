@@ -56,7 +56,8 @@ def with_position(df: DataFrame, keys: Sequence[Column], name: str = "position")
     The rows are range-partitioned and sorted (``orderBy``), each row gets its
     partition index and its index inside the partition, and a table of one
     count per partition supplies the offsets. That table has exactly as many
-    rows as there are partitions, so broadcasting it is bounded.
+    rows as there are partitions, so broadcasting it is bounded. The result
+    keeps the sorted partitions: positions grow with the partition index.
     """
     mono_bits = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
     tagged = _checkpoint(df.orderBy(*keys).select(
