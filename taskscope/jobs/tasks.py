@@ -160,7 +160,7 @@ def process_duration_by_definition(spark: SparkSession, data_dir: str) -> DataFr
 
 PROCESS_DURATION_BY_DEFINITION_SQL = """
 SELECT process_id, process_version, count(*) AS instances,
-       avg((epoch_us(end_date) - epoch_us(start_date)) / 1e6) AS avg_seconds,
+       round(avg((epoch_us(end_date) - epoch_us(start_date)) / 1e6), 3) AS avg_seconds,
        max((epoch_us(end_date) - epoch_us(start_date)) / 1e6) AS max_seconds
 FROM process_instance WHERE status = 2 AND end_date IS NOT NULL
 GROUP BY process_id, process_version

@@ -169,12 +169,12 @@ def sla_breaches(node_log: DataFrame) -> DataFrame:
 
 def process_durations(process_instance: DataFrame) -> DataFrame:
     """Completed process instances (status 2) per definition and version: how many,
-    and their mean and longest start-to-end time in seconds."""
+    and their mean (rounded to milliseconds) and longest start-to-end time in seconds."""
     done = process_instance.where((F.col("status") == 2) & F.col("end_date").isNotNull())
     seconds = (F.unix_micros("end_date") - F.unix_micros("start_date")).cast("double") / 1e6
     return done.groupBy("process_id", "process_version").agg(
         F.count(F.lit(1)).alias("instances"),
-        F.avg(seconds).alias("avg_seconds"),
+        F.round(F.avg(seconds), 3).alias("avg_seconds"),
         F.max(seconds).alias("max_seconds"))
 
 

@@ -119,3 +119,18 @@ def test_active_tasks_match_whole_owner_entries(spark):
     got = ids(flt.active_tasks(inbox, ["Ready", "Reserved", "InProgress"], "ops_admin"))
     assert got == [1, 4]
     assert ids(flt.active_tasks(inbox, ["Ready"], "grp_kyc")) == []
+
+
+def test_instants_accept_epoch_millis_and_iso_text(spark):
+    import datetime as dt
+
+    utc = dt.timezone.utc
+    df = spark.createDataFrame(
+        [(1, dt.datetime(2026, 3, 1, tzinfo=utc)), (2, dt.datetime(2026, 7, 1, tzinfo=utc)),
+         (3, None)], "task_id long, due_date timestamp")
+    cut = int(dt.datetime(2026, 7, 1, tzinfo=utc).timestamp() * 1000)
+    assert ids(flt.where(df, [flt.leaf("dueDate", "GREATER_OR_EQUALS_TO", cut)])) == [2]
+    assert ids(flt.where(df, [flt.leaf("dueDate", "LOWER_THAN", "2026-07-01T00:00:00Z")])) == [1]
+    assert ids(flt.where(df, [flt.leaf("due_date", "BETWEEN", 0, cut)])) == [1, 2]
+    assert ids(flt.where(df, [flt.leaf("task_id", "LOWER_OR_EQUALS_TO", 2),
+                              flt.leaf("due_date", "NOT_NULL")])) == [1, 2]
