@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from taskscope.jobs.events import TASK_EVENT_FEED_SQL, load_feed
 from taskscope.jobs.inbox import INBOX_VIEW, TASK_INBOX_SQL, inbox_page_order, load_inbox
 from taskscope.jobs.inbox_views import INBOX_DECLARED_TYPES, NESTED_EXAMPLE_SPEC
-from taskscope.operators import events as ev
 from taskscope.operators import ordering as od
 from taskscope.operators.inbox import INBOX_COLUMNS
 from taskscope.plans.registry import QueryDefinition, QueryRegistry
@@ -23,14 +22,14 @@ def raw_list_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.raw_list(load_inbox(spark, data_dir), INBOX_COLUMNS)
 
 
-RAW_LIST_ROWS_SQL = f"""
-SELECT to_json([to_json(task_id), to_json(description), to_json(task_type),
+# An inbox row as a JSON array in DuckDB SQL; instants as epoch milliseconds, rounded down.
+_RAW_ARRAY_SQL = """to_json([to_json(task_id), to_json(description), to_json(task_type),
   to_json(request_id), to_json(facility_id), to_json(party_id), to_json(stage),
   to_json(overview), to_json(counter), to_json(epoch_us(sla_due_date) // 1000),
-  to_json(epoch_us(due_date) // 1000), to_json(epoch_us(last_modification_date) // 1000), to_json(status),
-  to_json(actual_owner), to_json(potential_owners)]::JSON[])::VARCHAR AS raw
-FROM ({TASK_INBOX_SQL}) inbox
-"""
+  to_json(epoch_us(due_date) // 1000), to_json(epoch_us(last_modification_date) // 1000),
+  to_json(status), to_json(actual_owner), to_json(potential_owners)]::JSON[])::VARCHAR"""
+
+RAW_LIST_ROWS_SQL = f"SELECT {_RAW_ARRAY_SQL} AS raw FROM ({TASK_INBOX_SQL}) inbox"
 
 
 def inbox_export_sorted(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -50,13 +49,8 @@ def inbox_export_sorted(spark: SparkSession, data_dir: str, out_dir: str | None
 
 INBOX_EXPORT_SORTED_SQL = f"""
 SELECT row_number() OVER (ORDER BY last_modification_date DESC, task_id ASC,
-                          sla_due_date ASC NULLS LAST) AS position, raw
-FROM (SELECT *, to_json([to_json(task_id), to_json(description), to_json(task_type),
-  to_json(request_id), to_json(facility_id), to_json(party_id), to_json(stage),
-  to_json(overview), to_json(counter), to_json(epoch_us(sla_due_date) // 1000),
-  to_json(epoch_us(due_date) // 1000), to_json(epoch_us(last_modification_date) // 1000), to_json(status),
-  to_json(actual_owner), to_json(potential_owners)]::JSON[])::VARCHAR AS raw
-  FROM ({TASK_INBOX_SQL}) inbox) x
+                          sla_due_date ASC NULLS LAST) AS position, {_RAW_ARRAY_SQL} AS raw
+FROM ({TASK_INBOX_SQL}) inbox
 """
 
 # Output keys of a typed event record and the feed columns they come from.
@@ -64,12 +58,19 @@ EVENT_RECORD_KEYS = {"taskId": "task_id", "id": "id", "logTime": "log_time", "ty
                      "value": "value", "userId": "user_id"}
 
 
+# Schema of a written event record.
+EVENT_RECORD_SCHEMA = ("taskId bigint, id bigint, logTime bigint, type string, value string, "
+                       "userId string")
+
+
 def task_event_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write feed rows as JSON records; return them as typed columns."""
-    feed = load_feed(spark, data_dir)
+    """Write feed rows as JSON records; return the written records as typed columns."""
     out = out_dir or work_dir(spark, "task_event_records")
-    sinks.write_lines(sinks.typed_records(feed, EVENT_RECORD_KEYS), out)
-    return ev.as_records(feed)
+    sinks.write_lines(sinks.typed_records(load_feed(spark, data_dir), EVENT_RECORD_KEYS), out)
+    written = spark.read.schema(EVENT_RECORD_SCHEMA).json(out)
+    return written.select(F.col("taskId").alias("task_id"), "id",
+                          F.col("logTime").alias("log_time_ms"), "type", "value",
+                          F.col("userId").alias("user_id"))
 
 
 TASK_EVENT_RECORDS_SQL = f"""
