@@ -141,3 +141,46 @@ SELECT id, task_id, value, previous_value, modification_date FROM (
   FROM task_variable WHERE name = 'requestId')
 WHERE n = 1 OR value IS DISTINCT FROM previous_value
 """
+
+
+def task_handoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims, releases, delegations and forwards per task, with the users involved."""
+    return ev.handoffs(read_table(spark, data_dir, "task_event"))
+
+
+TASK_HANDOFFS_SQL = """
+SELECT task_id,
+  count(*) FILTER (WHERE type = 'CLAIMED') AS claimed,
+  count(*) FILTER (WHERE type = 'RELEASED') AS released,
+  count(*) FILTER (WHERE type = 'DELEGATED') AS delegated,
+  count(*) FILTER (WHERE type = 'FORWARDED') AS forwarded,
+  count(DISTINCT user_id) AS users
+FROM (SELECT DISTINCT id, task_id, type, user_id FROM task_event
+      WHERE type IN ('CLAIMED', 'RELEASED', 'DELEGATED', 'FORWARDED'))
+GROUP BY task_id
+"""
+
+
+def daily_task_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tasks created and tasks completed per container and UTC day."""
+    task, task_event = read_tables(spark, data_dir, "task", "task_event")
+    return ev.daily_throughput(task, task_event)
+
+
+DAILY_TASK_THROUGHPUT_SQL = """
+WITH created AS (
+  SELECT container_id, DATE '1970-01-01' + CAST(epoch_us(created_on) // 86400000000 AS INTEGER) AS day,
+         count(*) AS created
+  FROM task GROUP BY ALL
+), done AS (
+  SELECT DISTINCT task_id,
+         DATE '1970-01-01' + CAST(epoch_us(log_time) // 86400000000 AS INTEGER) AS day
+  FROM task_event WHERE type = 'COMPLETED'
+), completed AS (
+  SELECT t.container_id, d.day, count(*) AS completed
+  FROM done d JOIN task t ON t.id = d.task_id GROUP BY ALL
+)
+SELECT coalesce(c.container_id, k.container_id) AS container_id, coalesce(c.day, k.day) AS day,
+       coalesce(c.created, 0) AS created, coalesce(k.completed, 0) AS completed
+FROM created c FULL JOIN completed k ON c.container_id = k.container_id AND c.day = k.day
+"""

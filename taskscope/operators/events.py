@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taskscope.functions.instants import exact_seconds_between, seconds_between, to_millis
@@ -125,3 +125,41 @@ def wait_quantiles(task: DataFrame, task_event: DataFrame,
     names = [f"p{round(x * 100)}" for x in quantiles]
     return q.select("container_id", "waits",
                     *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+
+
+# Event types that move a task between people.
+HANDOFF_TYPES = ("CLAIMED", "RELEASED", "DELEGATED", "FORWARDED")
+
+
+def handoffs(task_event: DataFrame) -> DataFrame:
+    """Per task with any handoff event: distinct claims, releases, delegations and
+    forwards, and the number of distinct users involved in them."""
+    events = drop_copies(task_event.where(F.col("type").isin(list(HANDOFF_TYPES)))
+                         .select("id", "task_id", "type", "user_id"), ["id"])
+
+    def count_of(kind: str) -> Column:
+        return F.count(F.when(F.col("type") == kind, F.lit(1))).alias(kind.lower())
+
+    return events.groupBy("task_id").agg(
+        count_of("CLAIMED"), count_of("RELEASED"), count_of("DELEGATED"), count_of("FORWARDED"),
+        F.count_distinct("user_id").alias("users"))
+
+
+def utc_day(column: str) -> Column:
+    """The UTC calendar day of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(column) / F.lit(86_400_000_000)).cast("int"))
+
+
+def daily_throughput(task: DataFrame, task_event: DataFrame) -> DataFrame:
+    """Per container and UTC day: tasks created, and distinct tasks completed that
+    day (by their COMPLETED events). Tasks of unknown ids are left out."""
+    created = (task.select("container_id", utc_day("created_on").alias("day"))
+               .groupBy("container_id", "day").agg(F.count(F.lit(1)).alias("created")))
+    completed_days = (task_event.where(F.col("type") == "COMPLETED")
+                      .select("task_id", utc_day("log_time").alias("day")).distinct())
+    completed = (completed_days
+                 .join(task.select(F.col("id").alias("task_id"), "container_id"), "task_id")
+                 .groupBy("container_id", "day").agg(F.count(F.lit(1)).alias("completed")))
+    return (created.join(completed, ["container_id", "day"], "full")
+            .select("container_id", "day", F.coalesce("created", F.lit(0)).alias("created"),
+                    F.coalesce("completed", F.lit(0)).alias("completed")))

@@ -167,7 +167,7 @@ def container_drift(replies: DataFrame) -> DataFrame:
     current = current_replies(replies)
     servers = current.select("server_id")
     ranked = with_position(servers, [F.col("server_id").asc()], "rank")
-    n = servers.count()
+    n = ranked.count()
     present = (inventory_of(current).select("server_id", "container_id")
                .where(F.col("container_id").isNotNull()).distinct()
                .join(ranked, "server_id", "inner").select("container_id", "rank"))

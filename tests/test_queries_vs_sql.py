@@ -35,6 +35,8 @@ CASES = [
     (events.epoch_millis, events.EPOCH_MILLIS_SQL),
     (events.task_cycle_times, events.TASK_CYCLE_TIMES_SQL),
     (events.request_id_changes, events.REQUEST_ID_CHANGES_SQL),
+    (events.task_handoffs, events.TASK_HANDOFFS_SQL),
+    (events.daily_task_throughput, events.DAILY_TASK_THROUGHPUT_SQL),
     (variables.latest_task_variable, variables.LATEST_TASK_VARIABLE_SQL),
     (variables.latest_process_variable, variables.LATEST_PROCESS_VARIABLE_SQL),
     (variables.latest_process_variable_rows, variables.LATEST_PROCESS_VARIABLE_ROWS_SQL),
