@@ -16,8 +16,8 @@ def clean_version(version: Column) -> Column:
 
 
 def coordinates(group_id: Column, artifact_id: Column, version: Column) -> Column:
-    """``group:artifact:version`` with the version trimmed."""
-    return F.concat_ws(":", group_id, artifact_id, clean_version(version))
+    """``group:artifact:version`` with the version trimmed; NULL if a part is NULL."""
+    return F.concat(group_id, F.lit(":"), artifact_id, F.lit(":"), clean_version(version))
 
 
 def container_id(artifact_id: Column, version: Column) -> Column:

@@ -103,7 +103,7 @@ FROM (SELECT private_ip, unnest(json_extract(user_data, '$.artifacts[*]')) AS a
 
 BOOTSTRAP_PLAN_SQL = f"""
 SELECT * FROM ({_MANIFEST_SQL}) m
-WHERE m.private_ip IN (SELECT private_ip FROM host WHERE contains(user_data, '"artifacts"'))
+WHERE m.private_ip IN (SELECT private_ip FROM host WHERE contains(user_data, 'artifacts'))
   AND m.server_id NOT IN (SELECT server_id FROM server_reply WHERE source = 'controller')
 """
 

@@ -147,7 +147,7 @@ def release_plan(hosts: DataFrame, replies: DataFrame) -> DataFrame:
 def bootstrap_plan(hosts: DataFrame, replies: DataFrame) -> DataFrame:
     """For hosts whose server never registered with the controller: one row per
     distinct artifact of the host's manifest."""
-    candidates = hosts.where(F.col("user_data").contains('"artifacts"'))
+    candidates = hosts.where(F.col("user_data").contains("artifacts"))
     registered = replies.where(F.col("source") == "controller").select("server_id").distinct()
     entries = manifest_entries(candidates).join(registered, "server_id", "left_anti")
     return entries.select("private_ip", "server_id", "group_id", "artifact_id", "version")
