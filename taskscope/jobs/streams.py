@@ -16,6 +16,11 @@ from taskscope.streaming.inbox import InboxStore, change_stream, keep_inbox_curr
 from taskscope.streaming.sources import table_stream, use_rocksdb_state
 from taskscope.streaming.store import LatestStore
 
+# Hash buckets of the streamed inbox's variable stores: each micro-batch reads only
+# the buckets of the tasks it touches. Raise with the number of keys (thousands at
+# terabyte scale) so a bucket stays a few hundred megabytes.
+INBOX_STORE_BUCKETS = 32
+
 INBOX_TABLES = ("task", "audit_task", "node_log", "task_variable", "variable_log",
                 "potential_owner")
 
@@ -73,9 +78,11 @@ def stream_inbox_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
                 for n in ("task", "audit_task", "node_log", "potential_owner")}
 
     keep_inbox_current(changes, current_tables, InboxStore(f"{root}/inbox"),
-                       LatestStore(f"{root}/task_variables", ["task_id", "name"]),
+                       LatestStore(f"{root}/task_variables", ["task_id", "name"],
+                                   buckets=INBOX_STORE_BUCKETS),
                        LatestStore(f"{root}/process_variables",
-                                   ["process_instance_id", "variable_id"]),
+                                   ["process_instance_id", "variable_id"],
+                                   buckets=INBOX_STORE_BUCKETS),
                        f"{root}/checkpoint").awaitTermination()
     return InboxStore(f"{root}/inbox").read(spark)
 

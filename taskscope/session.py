@@ -92,7 +92,7 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
-def write_once(df, path: str) -> None:
+def write_once(df, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` to ``path`` unless a committed write is already there.
 
     A batch replayed after a failure produces the same rows, so a committed
@@ -102,7 +102,10 @@ def write_once(df, path: str) -> None:
     spark = df.sparkSession
     if is_complete(spark, path):
         return
-    df.write.mode("overwrite").parquet(path)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
 
 
 def work_dir(spark: SparkSession, *parts: str, fresh: bool = True) -> str:

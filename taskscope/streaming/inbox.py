@@ -149,8 +149,10 @@ def keep_inbox_current(changes: DataFrame, current_tables: Callable[[], dict[str
     touched task.
 
     ``current_tables`` returns the current task, audit, node-log and owner
-    tables when called, so each batch reads what has landed so far. Every
-    ``compact_every`` batches the three stores are compacted.
+    tables when called, so each batch reads what has landed so far. Variable
+    stores built with ``buckets`` are read only in the buckets of the touched
+    tasks and processes. Every ``compact_every`` batches the three stores are
+    compacted.
     """
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -163,9 +165,13 @@ def keep_inbox_current(changes: DataFrame, current_tables: Callable[[], dict[str
             task_store.upsert(latest_value(tv, ["task_id", "name"]), batch_id)
             process_store.upsert(latest_value(pv, ["process_instance_id", "variable_id"]), batch_id)
             tables = current_tables()
-            touched = touched_tasks(batch, tables["task"])
-            rows = inbox_of(touched, tables, task_store.read(spark), process_store.read(spark))
+            touched = touched_tasks(batch, tables["task"]).persist()
+            processes = (tables["task"].join(touched.select(F.col("task_id").alias("id")), "id",
+                                             "left_semi").select("process_instance_id"))
+            rows = inbox_of(touched, tables, task_store.read(spark, only=touched),
+                            process_store.read(spark, only=processes))
             store.upsert(touched, rows, batch_id)
+            touched.unpersist()
             if compact_every and batch_id > 0 and batch_id % compact_every == 0:
                 for st in (store, task_store, process_store):
                     st.compact(spark, batch_id)

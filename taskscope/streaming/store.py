@@ -29,6 +29,12 @@ from pyspark.sql import functions as F
 from taskscope.session import path_exists, write_once
 
 BATCH_COLUMN = "batch"
+BUCKET_COLUMN = "bucket"
+
+
+def bucket_of(key: str, buckets: int):
+    """The hash bucket of a key column, in ``0 .. buckets - 1``."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
 class LatestStore:
@@ -37,12 +43,27 @@ class LatestStore:
     ``order`` names the column that decides which row is newer (for variable
     values, the greatest log id); ``None`` makes the later batch win, for rows
     that already carry a key's complete current state (running counts).
+
+    With ``buckets``, every batch and base is partitioned by a hash bucket of
+    the first key column, so ``read(spark, only=...)`` for a few keys reads
+    only their buckets (the bucket is a partition column of the scan).
     """
 
-    def __init__(self, path: str, keys: Sequence[str], order: str | None = "latest_id"):
+    def __init__(self, path: str, keys: Sequence[str], order: str | None = "latest_id",
+                 buckets: int | None = None):
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.order = order
+        self.buckets = buckets
+
+    def _layout(self, rows: DataFrame):
+        if not self.buckets:
+            return rows, []
+        return rows.withColumn(BUCKET_COLUMN, bucket_of(self.keys[0], self.buckets)), [BUCKET_COLUMN]
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        laid_out, partition_by = self._layout(rows)
+        write_once(laid_out, path, partition_by)
 
     def batch_path(self, batch_id: int) -> str:
         return f"{self.path}/deltas/{BATCH_COLUMN}={int(batch_id)}"
@@ -50,7 +71,7 @@ class LatestStore:
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store ``rows`` (at most one per key) as batch ``batch_id``; a batch that
         was already stored completely is left as it is."""
-        write_once(rows, self.batch_path(batch_id))
+        self._write(rows, self.batch_path(batch_id))
 
     def latest_base(self, spark: SparkSession) -> int | None:
         """The batch id up to which the newest complete base is compacted."""
@@ -59,32 +80,49 @@ class LatestStore:
         row = spark.read.parquet(f"{self.path}/bases").agg(F.max("upto")).first()
         return None if row is None or row[0] is None else int(row[0])
 
-    def _stored(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
-        deltas = spark.read.parquet(f"{self.path}/deltas")
+    def _stored(self, spark: SparkSession, upto: int | None = None,
+                only: DataFrame | None = None) -> DataFrame:
+        deltas = self._narrow(spark.read.parquet(f"{self.path}/deltas"), only)
         if upto is not None:
             deltas = deltas.where(F.col(BATCH_COLUMN) <= upto)
         base_id = self.latest_base(spark)
         if base_id is None:
             return deltas
-        base = (spark.read.parquet(f"{self.path}/base/upto={base_id}")
+        base = (self._narrow(spark.read.parquet(f"{self.path}/base/upto={base_id}"), only)
                 .withColumn(BATCH_COLUMN, F.lit(base_id)))
         return base.unionByName(deltas.where(F.col(BATCH_COLUMN) > base_id))
 
+    def _narrow(self, stored: DataFrame, only: DataFrame | None) -> DataFrame:
+        """Stored rows of the keys in ``only`` (which holds the first key column);
+        with buckets, only the buckets of those keys are read."""
+        if only is None:
+            return stored
+        first = self.keys[0]
+        wanted = only.select(first).distinct()
+        if self.buckets:
+            # At most `buckets` small integers: a bounded list that becomes a
+            # partition filter, so the scan skips every other bucket's files.
+            hit = [r[0] for r in wanted.select(bucket_of(first, self.buckets)).distinct().collect()]
+            stored = stored.where(F.col(BUCKET_COLUMN).isin(hit))
+        return stored.join(wanted, [first], "left_semi")
+
     def _merge(self, stored: DataFrame) -> DataFrame:
-        values = [c for c in stored.columns if c not in self.keys and c != BATCH_COLUMN]
+        values = [c for c in stored.columns
+                  if c not in self.keys and c not in (BATCH_COLUMN, BUCKET_COLUMN)]
         rank = (F.struct(F.col(self.order), F.col(BATCH_COLUMN)) if self.order
                 else F.col(BATCH_COLUMN))
         merged = stored.groupBy(*self.keys).agg(
             F.max_by(F.struct(*[F.col(c) for c in values]), rank).alias("_row"))
         return merged.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The current table: one row per key."""
-        return self._merge(self._stored(spark))
+    def read(self, spark: SparkSession, only: DataFrame | None = None) -> DataFrame:
+        """The current table: one row per key; with ``only``, just the keys whose first
+        key column appears there."""
+        return self._merge(self._stored(spark, only=only))
 
     def compact(self, spark: SparkSession, upto: int) -> None:
         """Write the merge of every batch up to ``upto`` as a new base, then mark it
         complete. Readers keep using the previous base until the marker exists."""
-        write_once(self._merge(self._stored(spark, upto)), f"{self.path}/base/upto={int(upto)}")
+        self._write(self._merge(self._stored(spark, upto)), f"{self.path}/base/upto={int(upto)}")
         write_once(spark.createDataFrame([(int(upto),)], "upto bigint"),
                    f"{self.path}/bases/marker={int(upto)}")

@@ -127,8 +127,8 @@ def test_inbox_store_follows_changes_arriving_in_pieces(spark, scratch, sf001):
                 .parquet(f"{source}/{n}") for n in ("task", "audit_task", "node_log", "potential_owner")}
 
     store = InboxStore(f"{scratch}/inbox_store")
-    tstore = LatestStore(f"{scratch}/tv_store", ["task_id", "name"])
-    pstore = LatestStore(f"{scratch}/pv_store", ["process_instance_id", "variable_id"])
+    tstore = LatestStore(f"{scratch}/tv_store", ["task_id", "name"], buckets=8)
+    pstore = LatestStore(f"{scratch}/pv_store", ["process_instance_id", "variable_id"], buckets=8)
     land_half(0, 0)
     keep_inbox_current(streams(), current, store, tstore, pstore, f"{scratch}/ickpt",
                        compact_every=1).awaitTermination()

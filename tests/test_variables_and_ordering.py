@@ -111,6 +111,22 @@ def test_store_upserts_are_idempotent_and_newest_id_wins(spark, scratch):
     assert got == [(1, "a", "new", 7), (2, "a", None, 9)]
 
 
+def test_bucketed_store_reads_only_the_buckets_of_wanted_keys(spark, scratch):
+    store = LatestStore(f"{scratch}/bstore", ["task_id", "name"], buckets=16)
+    rows = [(t, "a", f"v{t}", t) for t in range(200)]
+    store.upsert(spark.createDataFrame(rows, "task_id long, name string, value string, "
+                                             "latest_id long"), 0)
+    store.compact(spark, 0)
+    store.upsert(spark.createDataFrame([(7, "a", "new", 500)], "task_id long, name string, "
+                                       "value string, latest_id long"), 1)
+    only = spark.createDataFrame([(7,), (8,)], "task_id long")
+    got = store.read(spark, only=only)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "bucket" in plan.split("PartitionFilters: [", 1)[1]
+    assert sorted((r.task_id, r.value) for r in got.collect()) == [(7, "new"), (8, "v8")]
+    assert store.read(spark).count() == 200
+
+
 def test_drop_copies_keeps_one_of_each(spark):
     t = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
     df = spark.createDataFrame([(1, t), (1, t), (2, t)], "id long, log_time timestamp")
