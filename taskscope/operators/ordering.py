@@ -62,19 +62,19 @@ def with_position(df: DataFrame, keys: Sequence[Column], name: str = "position")
     mono_bits = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
     tagged = _checkpoint(df.orderBy(*keys).select(
         "*",
-        F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_mono"),
+        F.spark_partition_id().alias("__part"),
+        F.monotonically_increasing_id().alias("__mono"),
     ))
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    counts = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part")
+        "__part",
+        (F.sum("__n").over(Window.orderBy("__part")
                           .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-         - F.col("_n")).alias("_offset"))
-    local = F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), mono_bits)
-    return (tagged.join(F.broadcast(offsets), "_part")
-            .withColumn(name, F.col("_offset") + local + F.lit(1))
-            .drop("_part", "_mono", "_offset"))
+         - F.col("__n")).alias("__offset"))
+    local = F.col("__mono") - F.shiftleft(F.col("__part").cast("long"), mono_bits)
+    return (tagged.join(F.broadcast(offsets), "__part")
+            .withColumn(name, F.col("__offset") + local + F.lit(1))
+            .drop("__part", "__mono", "__offset"))
 
 
 def page(df: DataFrame, keys: Sequence[Column], page_number: int = 0, page_size: int = 10,
@@ -103,23 +103,29 @@ def previous_value(df: DataFrame, group: Sequence[str], order_col: str, value: s
     """Add the ``value`` of the previous row of the same group in ``order_col`` order.
 
     A window partitioned by the group would send a hot group to one task.
-    Instead every row gets its global position in (group, order) order, which
-    spreads a hot group over many balanced partitions, and the previous row is
-    found by an equi-join on position - 1, a unique and evenly spread key.
+    Instead the rows are range-partitioned and sorted on (group, order), which
+    spreads a hot group over balanced partitions; the previous row is taken
+    inside each partition (a window keyed by the partition index), and the
+    first row of a partition takes the last row of the nearest earlier
+    non-empty partition from a table with one row per partition.
     ``has_previous`` tells a first row from one whose previous value is NULL.
     """
     keys = [F.col(g).asc_nulls_last() for g in group] + [F.col(order_col).asc_nulls_last()]
-    placed = with_position(df, keys, "_pos")
-    prev = placed.select(
-        (F.col("_pos") + 1).alias("_pos"),
-        *[F.col(g).alias(f"_prev_{g}") for g in group],
-        F.col(value).alias("_prev_value"),
-    )
-    joined = placed.join(prev, "_pos", "left")
+    tagged = _checkpoint(df.orderBy(*keys).select(
+        "*", F.spark_partition_id().alias("__part"), F.monotonically_increasing_id().alias("__mono")))
+    carried = F.struct(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(group)],
+                       F.col(value).alias("_v"))
+    inside = tagged.withColumn(
+        "__prev_row", F.lag(carried).over(Window.partitionBy("__part").orderBy("__mono")))
+    lasts = tagged.groupBy("__part").agg(F.max_by(carried, "__mono").alias("__last"))
+    # One row per non-empty partition: bounded by the partition count.
+    carry = lasts.select("__part", F.lag("__last").over(Window.orderBy("__part")).alias("__carry"))
+    joined = inside.join(F.broadcast(carry), "__part", "left")
+    prev = F.coalesce(F.col("__prev_row"), F.col("__carry"))
     same = F.lit(True)
-    for g in group:
-        same = same & F.col(g).eqNullSafe(F.col(f"_prev_{g}"))
+    for i, g in enumerate(group):
+        same = same & F.col(g).eqNullSafe(prev[f"_g{i}"])
     return (joined
-            .withColumn(has_previous, F.coalesce(same, F.lit(False)))
-            .withColumn(alias, F.when(F.col(has_previous), F.col("_prev_value")))
-            .drop("_pos", "_prev_value", *[f"_prev_{g}" for g in group]))
+            .withColumn(has_previous, F.coalesce(prev.isNotNull() & same, F.lit(False)))
+            .withColumn(alias, F.when(F.col(has_previous), prev["_v"]))
+            .drop("__part", "__mono", "__prev_row", "__carry"))
