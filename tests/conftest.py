@@ -34,9 +34,12 @@ def sf001(data_root):
 
 @pytest.fixture(scope="session")
 def odd_dir(data_root):
-    path = os.path.join(os.path.dirname(data_root.rstrip("/")), "odd")
-    alt = os.path.join(data_root, "odd")
-    return alt if os.path.isdir(alt) else path
+    """Tables with NULLs, repeated rows and repeated keys, next to the scale folders."""
+    for path in (os.path.join(data_root, "odd"),
+                 os.path.join(os.path.dirname(data_root.rstrip("/")), "odd")):
+        if os.path.isdir(path):
+            return path
+    pytest.skip("no folder of odd tables next to the scale folders")
 
 
 @pytest.fixture()
