@@ -4,6 +4,7 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from taskscope.operators import inventory as inv
@@ -216,3 +217,48 @@ def test_payload_files_decode_like_payload_columns(spark, scratch):
         [("a.json", 0, 0), ("a.json", 1, 1)]
     assert sorted((r.path.rsplit("/", 1)[1], r.reason) for r in quarantine.collect()) == \
         [("b.json", "NOT_A_LIST"), ("c.json", "BAD_JSON")]
+
+
+def test_open_work_operators_on_boundaries(spark):
+    import datetime as dt
+
+    utc = dt.timezone.utc
+    as_of = dt.datetime(2026, 10, 1, tzinfo=utc)
+    task = spark.createDataFrame([
+        (1, 10, "Ready", None, "c1"), (2, 10, "Completed", "u1", "c1"), (3, 10, "Suspended", "u2", "c2"),
+        (4, 11, "Created", None, "c2"), (5, 12, "Reserved", "u1", "c1"),
+    ], "id long, process_instance_id long, status string, actual_owner string, container_id string")
+    audit = spark.createDataFrame([
+        (1, as_of - dt.timedelta(days=3, seconds=1)), (3, as_of), (4, as_of - dt.timedelta(days=9)),
+        (5, None),
+    ], "task_id long, due_date timestamp")
+    overdue = {r.task_id: r.days_overdue for r in tk.overdue(
+        task, audit, as_of, ("Ready", "Reserved", "InProgress", "Suspended")).collect()}
+    assert overdue == {1: 3}  # due exactly at the instant is not overdue; Created is not open here
+    pi = spark.createDataFrame([(10, "c1", "p", 1), (11, "c2", "p", 1), (12, "c1", "p", 2),
+                                (13, "c3", "p", 1)],
+                               "id long, container_id string, process_id string, status int") \
+        .withColumn("start_date", F.current_timestamp())
+    active = {r.process_instance_id: (r.open_tasks, r.open_task_ids)
+              for r in tk.active_instances(pi, task).collect()}
+    assert active == {10: (2, [1, 3]), 11: (1, [4]), 13: (0, [])}
+    owners = spark.createDataFrame([(1, "g1", "Group"), (1, "g1", "Group"), (5, "g1", "Group"),
+                                    (2, "u9", "User"), (3, "g1", "Group")],
+                                   "task_id long, entity_id string, entity_type string")
+    load = {r.entity_id: r.open_tasks for r in tk.owner_workload(task, owners).collect()}
+    assert load == {"g1": 2}  # task 1 counted once; Completed and Suspended tasks are not open
+
+
+def test_sla_breaches_need_a_left_row_after_the_due_date(spark):
+    import datetime as dt
+
+    t = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
+    nodes = spark.createDataFrame([
+        (1, 1, 1, t + dt.timedelta(seconds=90.5), 7, t),
+        (2, 1, 0, t + dt.timedelta(days=1), 7, t),        # entered, not left
+        (3, 1, 1, t, 8, t),                               # left exactly on time
+        (4, 1, 1, t + dt.timedelta(days=1), None, t),     # not a human task
+        (5, 1, 1, t + dt.timedelta(days=1), 9, None),     # no SLA date
+    ], "id long, process_instance_id long, type int, log_date timestamp, work_item_id long, "
+       "sla_due_date timestamp")
+    assert [(r.node_log_id, r.late_seconds) for r in tk.sla_breaches(nodes).collect()] == [(1, 90)]
