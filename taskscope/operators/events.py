@@ -1,9 +1,10 @@
 """Task event feeds and event-log measures.
 
 The feed pairs lifecycle events with the task's ``requestId`` variable rows.
-Events delivered twice share their id and are dropped before the join; the
-drop is an aggregation on the event id, with a map-side step, so copies are
-removed before the shuffle and the shuffle key is evenly spread.
+Events delivered twice are identical rows and are dropped before the join by a
+distinct over the few selected columns, with a map-side step, so copies meeting
+in one partition are removed before the shuffle and the shuffle is spread by
+event id.
 """
 
 from __future__ import annotations
@@ -22,7 +23,6 @@ FEED_VARIABLE = "requestId"
 FEED_COLUMNS = ["task_id", "id", "log_time", "type", "value", "user_id"]
 
 
-
 def feed_order() -> list:
     """Newest first, then the greater event id, then the value (NULLS LAST)."""
     return [F.col("log_time").desc_nulls_last(), F.col("id").desc_nulls_last(),
