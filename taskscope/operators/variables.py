@@ -4,10 +4,9 @@ Task and process variables are logs: every change adds a row with a greater id.
 The current value of a variable is the value on the row with the greatest id
 among the rows of its key, and a newest NULL stays NULL. All reductions here
 are aggregations with a map-side partial step (sort-based, since the buffers
-hold text values), so a key that holds a large
-share of the rows (one looping process instance, one busy task) is reduced
-inside each input partition before anything is shuffled; no operator collects
-a key's rows into one task.
+hold text values), so a key that holds a large share of the rows (one looping
+process instance, one busy task) is reduced inside each input partition before
+anything is shuffled; no operator collects a key's rows into one task.
 """
 
 from __future__ import annotations
