@@ -45,12 +45,15 @@ def with_audit(task: DataFrame, audit_task: DataFrame) -> DataFrame:
     return task.join(audit, "id", "inner")
 
 
-def with_sla(task: DataFrame, node_log: DataFrame) -> DataFrame:
-    """Every (task, node-log row) pair on the work item id, with that row's SLA date.
+def with_sla(task: DataFrame, node_log: DataFrame, latest_only: bool = False) -> DataFrame:
+    """Every (task, node-log row) pair on the work item id, with that row's SLA date;
+    with ``latest_only``, one row per task from its newest node-log row.
 
     Node rows without a work item id match nothing; the filter is pushed to the
     scan.
     """
+    if latest_only:
+        return latest_sla(task, node_log)
     nodes = node_log.where(F.col("work_item_id").isNotNull()).select(
         "work_item_id", F.col("id").alias("node_log_id"), "node_type",
         F.col("type").alias("node_log_type"), "sla_due_date")
