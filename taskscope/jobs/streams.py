@@ -9,17 +9,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taskscope.session import work_dir
-from taskscope.sources.tables import read_table
+from taskscope.session import path_size, work_dir
+from taskscope.sources.tables import read_table, table_path
 from taskscope.streaming import jobs as sj
-from taskscope.streaming.inbox import InboxStore, change_stream, keep_inbox_current
+from taskscope.streaming.inbox import InboxState, change_stream, keep_inbox_current
 from taskscope.streaming.sources import table_stream, use_rocksdb_state
 from taskscope.streaming.store import LatestStore
 
-# Hash buckets of the streamed inbox's variable stores: each micro-batch reads only
-# the buckets of the tasks it touches. Raise with the number of keys (thousands at
-# terabyte scale) so a bucket stays a few hundred megabytes.
-INBOX_STORE_BUCKETS = 32
+# Bytes of input per hash bucket of the streamed inbox's stores, and the bounds on
+# the bucket count: each micro-batch reads only the buckets of the keys it touches,
+# so buckets grow with the data (thousands at terabyte scale) and stay a few
+# hundred megabytes each.
+BYTES_PER_BUCKET = 256 * 1024 * 1024
+MIN_BUCKETS, MAX_BUCKETS = 4, 8192
+
+
+def inbox_buckets(spark: SparkSession, data_dir: str) -> int:
+    """Bucket count for the streamed inbox's stores, from the size of its inputs."""
+    size = sum(path_size(spark, table_path(data_dir, n)) for n in INBOX_TABLES)
+    return max(MIN_BUCKETS, min(MAX_BUCKETS, -(-size // BYTES_PER_BUCKET)))
 
 INBOX_TABLES = ("task", "audit_task", "node_log", "task_variable", "variable_log",
                 "potential_owner")
@@ -71,20 +79,10 @@ def stream_user_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_inbox_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream changes of the six inbox tables into a stored inbox; return it."""
     root = work_dir(spark, "stream_inbox_upsert")
-    changes = change_stream(*[_stream(spark, data_dir, n) for n in INBOX_TABLES])
-
-    def current_tables() -> dict[str, DataFrame]:
-        return {n: read_table(spark, data_dir, n)
-                for n in ("task", "audit_task", "node_log", "potential_owner")}
-
-    keep_inbox_current(changes, current_tables, InboxStore(f"{root}/inbox"),
-                       LatestStore(f"{root}/task_variables", ["task_id", "name"],
-                                   buckets=INBOX_STORE_BUCKETS),
-                       LatestStore(f"{root}/process_variables",
-                                   ["process_instance_id", "variable_id"],
-                                   buckets=INBOX_STORE_BUCKETS),
-                       f"{root}/checkpoint").awaitTermination()
-    return InboxStore(f"{root}/inbox").read(spark)
+    changes = change_stream({n: _stream(spark, data_dir, n) for n in INBOX_TABLES})
+    state = InboxState.at(f"{root}/state", inbox_buckets(spark, data_dir))
+    keep_inbox_current(changes, state, f"{root}/checkpoint").awaitTermination()
+    return state.inbox.read(spark)
 
 
 STREAM_USER_EVENT_COUNTS_SQL = """

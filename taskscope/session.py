@@ -87,6 +87,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(conf).exists(target)
 
 
+def path_size(spark: SparkSession, path: str) -> int:
+    """Bytes stored under a file or folder (0 if it does not exist)."""
+    try:
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+    except Exception:
+        jvm = None
+    if jvm is None:
+        local = path[len("file:"):] if path.startswith("file:") else path
+        if os.path.isfile(local):
+            return os.path.getsize(local)
+        return sum(os.path.getsize(os.path.join(d, f))
+                   for d, _, files in os.walk(local) for f in files)
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(conf)
+    return int(fs.getContentSummary(target).getLength()) if fs.exists(target) else 0
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a folder holds a committed Spark write (its ``_SUCCESS`` marker)."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")

@@ -2,17 +2,22 @@
 
 Every arriving row names the tasks it can change: its own task, or for a
 process variable all tasks of that process instance, or for a node-log row the
-task of that work item. Each micro-batch first upserts its variable rows into
-two latest-value stores (one row per task variable and per process variable,
-so the variable logs are never re-read), then recomputes the inbox rows of
-exactly the touched tasks (every input narrowed to them by semi-joins before
-any aggregation) and replaces their rows in the store. A task that no longer
+task of that work item. The stream keeps its own state of everything the inbox
+needs, in stores bucketed by the key each is read by (task rows, audit rows,
+owner rows, node rows, latest task and process variables, and two narrow maps
+from process instance and work item to task). Each micro-batch upserts its rows
+into those stores, finds the touched tasks, recomputes their inbox rows from
+the stores - reading only the buckets of the touched keys, never the landing
+tables - and replaces their rows in the stored inbox. A task that no longer
 qualifies for the inbox leaves a marker so its old rows stop counting.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from taskscope.operators.inbox import task_inbox
 from taskscope.operators.variables import latest_value
 from taskscope.session import path_exists, write_once
-from taskscope.streaming.store import LatestStore
+from taskscope.streaming.store import AppendStore, LatestStore, buckets_hit
 
 BATCH = "batch"
 PRESENT = "_present"
@@ -72,109 +77,148 @@ class InboxStore:
                    f"{self.path}/bases/marker={int(upto)}")
 
 
-CHANGE_COLUMNS = ["kind", "task_id", "process_instance_id", "work_item_id", "name", "value", "id"]
-
-
-def _change(df: DataFrame, kind: str, **cols) -> DataFrame:
-    """Rows of one table as changes: which table, and the keys and values it carries."""
-    types = {"task_id": "bigint", "process_instance_id": "bigint", "work_item_id": "bigint",
-             "name": "string", "value": "string", "id": "bigint"}
-    out = [F.lit(kind).alias("kind")]
-    for c in CHANGE_COLUMNS[1:]:
-        out.append((F.col(cols[c]) if c in cols else F.lit(None)).cast(types[c]).alias(c))
-    return df.select(*out)
-
-
-def change_stream(task: DataFrame, audit_task: DataFrame, node_log: DataFrame,
-                  task_variable: DataFrame, variable_log: DataFrame,
-                  potential_owner: DataFrame) -> DataFrame:
-    """One stream of changes from the six inbox tables (streaming DataFrames)."""
-    return (_change(task, "task", task_id="id")
-            .unionByName(_change(audit_task, "audit", task_id="task_id"))
-            .unionByName(_change(potential_owner, "owner", task_id="task_id"))
-            .unionByName(_change(node_log, "node", work_item_id="work_item_id"))
-            .unionByName(_change(task_variable, "task_variable", task_id="task_id", name="name",
-                                 value="value", id="id"))
-            .unionByName(_change(variable_log, "variable_log",
-                                 process_instance_id="process_instance_id",
-                                 name="variable_id", value="value", id="id")))
-
-
-def touched_tasks(changes: DataFrame, task: DataFrame) -> DataFrame:
-    """Every task a batch of changes can alter: its own task, the tasks of a changed
-    process instance, and the task of a changed work item."""
-    direct = changes.where(F.col("task_id").isNotNull()).select("task_id")
-    by_process = (changes.where(F.col("kind") == "variable_log").select("process_instance_id")
-                  .distinct()
-                  .join(task.select("process_instance_id", F.col("id").alias("task_id")),
-                        "process_instance_id")
-                  .select("task_id"))
-    by_work_item = (changes.where(F.col("work_item_id").isNotNull()).select("work_item_id")
-                    .distinct()
-                    .join(task.select("work_item_id", F.col("id").alias("task_id")), "work_item_id")
-                    .select("task_id"))
-    return direct.unionByName(by_process).unionByName(by_work_item).distinct()
-
-
-def inbox_of(touched: DataFrame, tables: dict[str, DataFrame], task_latest: DataFrame,
-             process_latest: DataFrame) -> DataFrame:
-    """Inbox rows of the touched tasks, with every input narrowed to them first.
-
-    ``task_latest`` and ``process_latest`` hold one row per variable (its
-    latest value and id), so the variable logs are not read again.
+# Columns of each table that the inbox needs; the change stream carries them.
+INBOX_INPUT_COLUMNS = {
+    "task": ["id", "process_instance_id", "work_item_id", "description", "status", "actual_owner"],
+    "audit_task": ["task_id", "due_date", "last_modification_date"],
+    "node_log": ["id", "work_item_id", "sla_due_date"],
+    "task_variable": ["id", "task_id", "name", "value"],
+    "variable_log": ["id", "process_instance_id", "variable_id", "value"],
+    "potential_owner": ["task_id", "entity_id"],
+}
+
+
+def change_stream(streams: Mapping[str, DataFrame]) -> DataFrame:
+    """One stream of the rows of the six inbox tables: ``kind`` names the table and
+    every column is prefixed with it (``task__status``, ``audit_task__due_date``)."""
+    parts = [streams[kind].select(F.lit(kind).alias("kind"),
+                                  *[F.col(c).alias(f"{kind}__{c}") for c in cols])
+             for kind, cols in INBOX_INPUT_COLUMNS.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
+def rows_of(changes: DataFrame, kind: str) -> DataFrame:
+    """The rows of one table in a batch of changes, with their own column names."""
+    return changes.where(F.col("kind") == kind).select(
+        *[F.col(f"{kind}__{c}").alias(c) for c in INBOX_INPUT_COLUMNS[kind]])
+
+
+@dataclass
+class InboxState:
+    """Everything a streamed inbox keeps, each store bucketed by the key it is read by.
+
+    Tasks, audit rows, owner rows and task variables are read by task id; node
+    rows by work item; process variables by process instance. Two narrow key
+    maps (process instance to task, work item to task) find the tasks that a
+    process-variable or node-log change touches without scanning tasks.
     """
-    ids = touched.select(F.col("task_id").alias("id")).distinct()
-    task = tables["task"].join(ids, "id", "left_semi")
-    by_task = ids.withColumnRenamed("id", "task_id")
-    processes = task.select("process_instance_id").distinct()
-    work_items = task.select("work_item_id").distinct()
-    return task_inbox(
-        task,
-        tables["audit_task"].join(by_task, "task_id", "left_semi"),
-        tables["node_log"].join(work_items, "work_item_id", "left_semi"),
-        task_latest.join(by_task, "task_id", "left_semi")
-        .select("task_id", "name", "value", F.col("latest_id").alias("id")),
-        process_latest.join(processes, "process_instance_id", "left_semi")
-        .select("process_instance_id", "variable_id", "value", F.col("latest_id").alias("id")),
-        tables["potential_owner"].join(by_task, "task_id", "left_semi"),
-    )
-
-
-def keep_inbox_current(changes: DataFrame, current_tables: Callable[[], dict[str, DataFrame]],
-                       store: InboxStore, task_store: LatestStore, process_store: LatestStore,
-                       checkpoint: str, available_now: bool = True,
+
+    tasks: LatestStore
+    audits: LatestStore
+    nodes: LatestStore
+    owners: AppendStore
+    task_variables: LatestStore
+    process_variables: LatestStore
+    tasks_by_process: LatestStore
+    tasks_by_work_item: LatestStore
+    inbox: InboxStore
+
+    @classmethod
+    def at(cls, path: str, buckets: int | None) -> "InboxState":
+        root = path.rstrip("/")
+        return cls(
+            tasks=LatestStore(f"{root}/tasks", ["id"], order=None, buckets=buckets),
+            audits=LatestStore(f"{root}/audits", ["task_id"], order=None, buckets=buckets),
+            nodes=LatestStore(f"{root}/nodes", ["work_item_id", "id"], order=None, buckets=buckets),
+            owners=AppendStore(f"{root}/owners", "task_id", buckets=buckets),
+            task_variables=LatestStore(f"{root}/task_variables", ["task_id", "name"],
+                                       buckets=buckets),
+            process_variables=LatestStore(f"{root}/process_variables",
+                                          ["process_instance_id", "variable_id"], buckets=buckets),
+            tasks_by_process=LatestStore(f"{root}/tasks_by_process",
+                                         ["process_instance_id", "task_id"], order=None,
+                                         buckets=buckets),
+            tasks_by_work_item=LatestStore(f"{root}/tasks_by_work_item",
+                                           ["work_item_id", "task_id"], order=None, buckets=buckets),
+            inbox=InboxStore(f"{root}/inbox"),
+        )
+
+    def stores(self) -> list:
+        return [self.tasks, self.audits, self.nodes, self.owners, self.task_variables,
+                self.process_variables, self.tasks_by_process, self.tasks_by_work_item, self.inbox]
+
+
+def apply_changes(state: InboxState, changes: DataFrame, batch_id: int) -> None:
+    """Bring every store up to date with one batch, then replace the inbox rows of
+    the tasks the batch touches, reading only the buckets of those tasks."""
+    spark = changes.sparkSession
+    task_rows = rows_of(changes, "task").dropDuplicates(["id"])
+    node_rows = rows_of(changes, "node_log").where(F.col("work_item_id").isNotNull())
+    tv_rows = rows_of(changes, "task_variable")
+    pv_rows = rows_of(changes, "variable_log")
+    writes = [
+        (state.tasks, task_rows),
+        (state.audits, rows_of(changes, "audit_task").dropDuplicates(["task_id"])),
+        (state.nodes, node_rows.dropDuplicates(["id"])),
+        (state.owners, rows_of(changes, "potential_owner")),
+        (state.task_variables, latest_value(tv_rows, ["task_id", "name"])),
+        (state.process_variables, latest_value(pv_rows, ["process_instance_id", "variable_id"])),
+        (state.tasks_by_process, task_rows.select("process_instance_id",
+                                                  F.col("id").alias("task_id"))),
+        (state.tasks_by_work_item, task_rows.select("work_item_id", F.col("id").alias("task_id"))),
+    ]
+    # The stores are independent: their writes run as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        list(pool.map(lambda w: w[0].upsert(w[1], batch_id), writes))
+
+    direct = (task_rows.select(F.col("id").alias("task_id"))
+              .unionByName(rows_of(changes, "audit_task").select("task_id"))
+              .unionByName(rows_of(changes, "potential_owner").select("task_id"))
+              .unionByName(tv_rows.select("task_id")))
+    by_process = state.tasks_by_process.read(spark, only=pv_rows).select("task_id")
+    by_work_item = state.tasks_by_work_item.read(spark, only=node_rows).select("task_id")
+    touched = direct.unionByName(by_process).unionByName(by_work_item).distinct().persist()
+    try:
+        by_task = _hit(touched, "task_id", state.tasks.buckets)
+        tasks = state.tasks.read(spark, only=touched.select(F.col("task_id").alias("id")),
+                                 hit=by_task).persist()
+        processes = tasks.select("process_instance_id")
+        work_items = tasks.select("work_item_id")
+        rows = task_inbox(
+            tasks,
+            state.audits.read(spark, only=touched, hit=by_task),
+            state.nodes.read(spark, only=work_items,
+                             hit=_hit(work_items, "work_item_id", state.nodes.buckets)),
+            state.task_variables.read(spark, only=touched, hit=by_task)
+            .select("task_id", "name", "value", F.col("latest_id").alias("id")),
+            state.process_variables.read(
+                spark, only=processes,
+                hit=_hit(processes, "process_instance_id", state.process_variables.buckets))
+            .select("process_instance_id", "variable_id", "value", F.col("latest_id").alias("id")),
+            state.owners.read(spark, only=touched, hit=by_task),
+        )
+        state.inbox.upsert(touched, rows, batch_id)
+        tasks.unpersist()
+    finally:
+        touched.unpersist()
+
+
+def _hit(keys: DataFrame, key: str, buckets: int | None) -> list[int] | None:
+    return buckets_hit(keys, key, buckets) if buckets else None
+
+
+def keep_inbox_current(changes: DataFrame, state: InboxState, checkpoint: str,
+                       available_now: bool = True,
                        compact_every: int | None = 100) -> StreamingQuery:
-    """Run the upserts. Per micro-batch: bring the latest-variable stores up to date
-    with the batch's variable rows, then recompute and replace the rows of every
-    touched task.
-
-    ``current_tables`` returns the current task, audit, node-log and owner
-    tables when called, so each batch reads what has landed so far. Variable
-    stores built with ``buckets`` are read only in the buckets of the touched
-    tasks and processes. Every ``compact_every`` batches the three stores are
-    compacted.
-    """
+    """Run the upserts over a change stream (``change_stream``): per micro-batch,
+    ``apply_changes``; every ``compact_every`` batches, compact all stores."""
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         batch = batch.persist()
         try:
-            tv = batch.where(F.col("kind") == "task_variable").select(
-                "task_id", "name", "value", "id")
-            pv = batch.where(F.col("kind") == "variable_log").select(
-                "process_instance_id", F.col("name").alias("variable_id"), "value", "id")
-            task_store.upsert(latest_value(tv, ["task_id", "name"]), batch_id)
-            process_store.upsert(latest_value(pv, ["process_instance_id", "variable_id"]), batch_id)
-            tables = current_tables()
-            touched = touched_tasks(batch, tables["task"]).persist()
-            processes = (tables["task"].join(touched.select(F.col("task_id").alias("id")), "id",
-                                             "left_semi").select("process_instance_id"))
-            rows = inbox_of(touched, tables, task_store.read(spark, only=touched),
-                            process_store.read(spark, only=processes))
-            store.upsert(touched, rows, batch_id)
-            touched.unpersist()
+            apply_changes(state, batch, batch_id)
             if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-                for st in (store, task_store, process_store):
-                    st.compact(spark, batch_id)
+                for store in state.stores():
+                    store.compact(batch.sparkSession, batch_id)
         finally:
             batch.unpersist()
 

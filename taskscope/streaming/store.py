@@ -37,6 +37,11 @@ def bucket_of(key: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
+def buckets_hit(keys: DataFrame, key: str, buckets: int) -> list[int]:
+    """The buckets holding the given keys: at most ``buckets`` small integers."""
+    return [r[0] for r in keys.select(bucket_of(key, buckets)).distinct().collect()]
+
+
 class LatestStore:
     """The newest row per ``keys`` over every upserted batch.
 
@@ -63,6 +68,11 @@ class LatestStore:
 
     def _write(self, rows: DataFrame, path: str) -> None:
         laid_out, partition_by = self._layout(rows)
+        if partition_by and rows.isEmpty():
+            # A partitioned write of no rows leaves no file; one empty file in
+            # bucket 0 keeps the schema readable and the folder layout uniform.
+            write_once(rows, f"{path}/{BUCKET_COLUMN}=0")
+            return
         write_once(laid_out, path, partition_by)
 
     def batch_path(self, batch_id: int) -> str:
@@ -81,18 +91,21 @@ class LatestStore:
         return None if row is None or row[0] is None else int(row[0])
 
     def _stored(self, spark: SparkSession, upto: int | None = None,
-                only: DataFrame | None = None) -> DataFrame:
-        deltas = self._narrow(spark.read.parquet(f"{self.path}/deltas"), only)
+                only: DataFrame | None = None, hit: list[int] | None = None) -> DataFrame:
+        if only is not None and self.buckets and hit is None:
+            hit = buckets_hit(only, self.keys[0], self.buckets)
+        deltas = self._narrow(spark.read.parquet(f"{self.path}/deltas"), only, hit)
         if upto is not None:
             deltas = deltas.where(F.col(BATCH_COLUMN) <= upto)
         base_id = self.latest_base(spark)
         if base_id is None:
             return deltas
-        base = (self._narrow(spark.read.parquet(f"{self.path}/base/upto={base_id}"), only)
+        base = (self._narrow(spark.read.parquet(f"{self.path}/base/upto={base_id}"), only, hit)
                 .withColumn(BATCH_COLUMN, F.lit(base_id)))
         return base.unionByName(deltas.where(F.col(BATCH_COLUMN) > base_id))
 
-    def _narrow(self, stored: DataFrame, only: DataFrame | None) -> DataFrame:
+    def _narrow(self, stored: DataFrame, only: DataFrame | None,
+                hit: list[int] | None = None) -> DataFrame:
         """Stored rows of the keys in ``only`` (which holds the first key column);
         with buckets, only the buckets of those keys are read."""
         if only is None:
@@ -102,23 +115,27 @@ class LatestStore:
         if self.buckets:
             # At most `buckets` small integers: a bounded list that becomes a
             # partition filter, so the scan skips every other bucket's files.
-            hit = [r[0] for r in wanted.select(bucket_of(first, self.buckets)).distinct().collect()]
+            if hit is None:
+                hit = buckets_hit(wanted, first, self.buckets)
             stored = stored.where(F.col(BUCKET_COLUMN).isin(hit))
         return stored.join(wanted, [first], "left_semi")
 
     def _merge(self, stored: DataFrame) -> DataFrame:
         values = [c for c in stored.columns
                   if c not in self.keys and c not in (BATCH_COLUMN, BUCKET_COLUMN)]
+        if not values:  # a store of keys only: the distinct keys
+            return stored.select(*self.keys).distinct()
         rank = (F.struct(F.col(self.order), F.col(BATCH_COLUMN)) if self.order
                 else F.col(BATCH_COLUMN))
         merged = stored.groupBy(*self.keys).agg(
             F.max_by(F.struct(*[F.col(c) for c in values]), rank).alias("_row"))
         return merged.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
-    def read(self, spark: SparkSession, only: DataFrame | None = None) -> DataFrame:
+    def read(self, spark: SparkSession, only: DataFrame | None = None,
+             hit: list[int] | None = None) -> DataFrame:
         """The current table: one row per key; with ``only``, just the keys whose first
-        key column appears there."""
-        return self._merge(self._stored(spark, only=only))
+        key column appears there (``hit`` may give their buckets, if known)."""
+        return self._merge(self._stored(spark, only=only, hit=hit))
 
     def compact(self, spark: SparkSession, upto: int) -> None:
         """Write the merge of every batch up to ``upto`` as a new base, then mark it
@@ -126,3 +143,15 @@ class LatestStore:
         self._write(self._merge(self._stored(spark, upto)), f"{self.path}/base/upto={int(upto)}")
         write_once(spark.createDataFrame([(int(upto),)], "upto bigint"),
                    f"{self.path}/bases/marker={int(upto)}")
+
+
+class AppendStore(LatestStore):
+    """Every row of every upserted batch, kept as a multiset (rows repeated in the
+    input stay repeated). ``keys`` names the column used to narrow reads (and to
+    bucket, with ``buckets``); nothing is merged."""
+
+    def __init__(self, path: str, key: str, buckets: int | None = None):
+        super().__init__(path, [key], order=None, buckets=buckets)
+
+    def _merge(self, stored: DataFrame) -> DataFrame:
+        return stored.drop(BATCH_COLUMN, BUCKET_COLUMN)

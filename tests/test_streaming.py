@@ -102,42 +102,35 @@ def test_inbox_store_follows_changes_arriving_in_pieces(spark, scratch, sf001):
 
     from taskscope.operators.inbox import task_inbox
     from taskscope.sources.tables import read_table
-    from taskscope.streaming.inbox import InboxStore, change_stream, keep_inbox_current
+    from taskscope.streaming.inbox import InboxState, change_stream, keep_inbox_current
 
     names = ["task", "audit_task", "node_log", "task_variable", "variable_log", "potential_owner"]
     source = f"{scratch}/inbox_landing"
     os.makedirs(source)
     full = {n: read_table(spark, sf001, n) for n in names}
-    # Each table arrives in two halves: rows with even ids (or task ids) first, odd ones later.
+    # Each table arrives in two halves: rows with even ids (or task ids) first, odd ones later,
+    # so tasks, their variables, owners and node rows land in different orders.
     key = {"task": "id", "audit_task": "task_id", "node_log": "id", "task_variable": "id",
            "variable_log": "id", "potential_owner": "task_id"}
 
     def land_half(parity, index):
         for n in names:
             half = full[n].where(F.col(key[n]) % 2 == parity)
-            half.coalesce(1).write.mode("overwrite").parquet(f"{source}/{n}/part{index}")
+            half.coalesce(1).write.parquet(f"{source}/{n}/part{index}")
 
     def streams():
-        return change_stream(*[spark.readStream.schema(TABLES[n].schema)
-                               .option("recursiveFileLookup", "true").parquet(f"{source}/{n}")
-                               for n in names])
+        return change_stream({n: spark.readStream.schema(TABLES[n].schema)
+                              .option("recursiveFileLookup", "true").parquet(f"{source}/{n}")
+                              for n in names})
 
-    def current():
-        return {n: spark.read.schema(TABLES[n].schema).option("recursiveFileLookup", "true")
-                .parquet(f"{source}/{n}") for n in ("task", "audit_task", "node_log", "potential_owner")}
-
-    store = InboxStore(f"{scratch}/inbox_store")
-    tstore = LatestStore(f"{scratch}/tv_store", ["task_id", "name"], buckets=8)
-    pstore = LatestStore(f"{scratch}/pv_store", ["process_instance_id", "variable_id"], buckets=8)
+    state = InboxState.at(f"{scratch}/inbox_state", 8)
     land_half(0, 0)
-    keep_inbox_current(streams(), current, store, tstore, pstore, f"{scratch}/ickpt",
-                       compact_every=1).awaitTermination()
-    partial = store.read(spark).count()
+    keep_inbox_current(streams(), state, f"{scratch}/ickpt", compact_every=1).awaitTermination()
+    partial = state.inbox.read(spark).count()
     land_half(1, 1)  # the rest lands, including older variable versions; the query restarts
-    keep_inbox_current(streams(), current, store, tstore, pstore, f"{scratch}/ickpt",
-                       compact_every=1).awaitTermination()
-    assert store.latest_base(spark) == 1
+    keep_inbox_current(streams(), state, f"{scratch}/ickpt", compact_every=1).awaitTermination()
+    assert state.inbox.latest_base(spark) == 1 and state.tasks.latest_base(spark) == 1
     want = [tuple(r) for r in task_inbox(*[full[n] for n in names]).collect()]
-    got = [tuple(r) for r in store.read(spark).collect()]
+    got = [tuple(r) for r in state.inbox.read(spark).collect()]
     assert partial < len(want)
     assert multiset(got) == multiset(want)
