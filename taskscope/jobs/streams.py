@@ -7,8 +7,11 @@ again on the same checkpoint, a job only processes files that arrived since.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from taskscope.operators.events import FEED_VARIABLE
 from taskscope.session import path_size, work_dir
 from taskscope.sources.tables import read_table, table_path
 from taskscope.streaming import jobs as sj
@@ -60,9 +63,16 @@ def stream_task_event_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream task events through the requestId feed into a folder; return its rows."""
     use_rocksdb_state(spark)
     root = work_dir(spark, "stream_task_event_feed")
-    sj.event_feed(_stream(spark, data_dir, "task_event"),
-                  read_table(spark, data_dir, "task_variable"),
-                  f"{root}/feed", f"{root}/checkpoint").awaitTermination()
+    # The variable table is fixed while the stream runs: its requestId rows are
+    # kept on the executors once instead of being re-read for every micro-batch.
+    variables = (read_table(spark, data_dir, "task_variable")
+                 .where(F.col("name") == FEED_VARIABLE).select("task_id", "name", "value")
+                 .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        sj.event_feed(_stream(spark, data_dir, "task_event"), variables,
+                      f"{root}/feed", f"{root}/checkpoint").awaitTermination()
+    finally:
+        variables.unpersist()
     return spark.read.parquet(f"{root}/feed")
 
 
