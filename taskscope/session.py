@@ -110,20 +110,54 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
-def write_once(df, path: str, partition_by: list[str] | None = None) -> None:
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly inside a folder (empty if it does not exist)."""
+    try:
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+    except Exception:
+        jvm = None
+    if jvm is None:
+        local = path[len("file:"):] if path.startswith("file:") else path
+        return sorted(os.listdir(local)) if os.path.isdir(local) else []
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(conf)
+    if not fs.exists(target):
+        return []
+    return sorted(status.getPath().getName() for status in fs.listStatus(target))
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder. Callers pass only folders they created in the same run."""
+    try:
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+    except Exception:
+        jvm = None
+    if jvm is None:
+        import shutil
+        local = path[len("file:"):] if path.startswith("file:") else path
+        shutil.rmtree(local, ignore_errors=True)
+        return
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(conf).delete(target, True)
+
+
+def write_once(df, path: str, partition_by: list[str] | None = None) -> bool:
     """Write ``df`` to ``path`` unless a committed write is already there.
 
     A batch replayed after a failure produces the same rows, so a committed
     folder is kept as it is; only an attempt that never committed (no
-    ``_SUCCESS``) is written again in its place.
+    ``_SUCCESS``) is written again in its place. Returns whether it wrote.
     """
     spark = df.sparkSession
     if is_complete(spark, path):
-        return
+        return False
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    return True
 
 
 def work_dir(spark: SparkSession, *parts: str, fresh: bool = True) -> str:

@@ -25,56 +25,38 @@ from pyspark.sql.streaming import StreamingQuery
 
 from taskscope.operators.inbox import task_inbox
 from taskscope.operators.variables import latest_value
-from taskscope.session import path_exists, write_once
 from taskscope.streaming.store import AppendStore, LatestStore, buckets_hit
 
 BATCH = "batch"
 PRESENT = "_present"
 
 
-class InboxStore:
+class InboxStore(LatestStore):
     """Inbox rows by task; an upsert replaces every row of the tasks it names.
 
-    Layout as in ``LatestStore``: ``deltas/batch=<n>/`` per upsert (idempotent
-    per batch id), ``base/upto=<n>/`` for a compacted inbox and ``bases/`` for
-    the markers of complete bases. Per task, the rows of its newest batch count.
+    Stored like a ``LatestStore`` (per-batch folders, idempotent per batch id,
+    compaction into bases), but the merge keeps all rows of each task's newest
+    batch: a task can have several inbox rows, or none (a marker row records
+    that its old rows no longer count).
     """
 
     def __init__(self, path: str):
-        self.path = path.rstrip("/")
+        super().__init__(path, ["task_id"], order=None)
 
     def upsert(self, touched: DataFrame, rows: DataFrame, batch_id: int) -> None:
         markers = touched.select("task_id").distinct().withColumn(PRESENT, F.lit(False))
         data = rows.withColumn(PRESENT, F.lit(True)).unionByName(markers, allowMissingColumns=True)
-        write_once(data, f"{self.path}/deltas/{BATCH}={int(batch_id)}")
-
-    def latest_base(self, spark: SparkSession) -> int | None:
-        if not path_exists(spark, f"{self.path}/bases"):
-            return None
-        row = spark.read.parquet(f"{self.path}/bases").agg(F.max("upto")).first()
-        return None if row is None or row[0] is None else int(row[0])
-
-    def _current(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
-        stored = spark.read.parquet(f"{self.path}/deltas")
-        if upto is not None:
-            stored = stored.where(F.col(BATCH) <= upto)
-        base_id = self.latest_base(spark)
-        if base_id is not None:
-            base = (spark.read.parquet(f"{self.path}/base/upto={base_id}")
-                    .withColumn(PRESENT, F.lit(True)).withColumn(BATCH, F.lit(base_id)))
-            stored = base.unionByName(stored.where(F.col(BATCH) > base_id))
+        super().upsert(data, batch_id)
+
+    def _merge(self, stored: DataFrame) -> DataFrame:
         newest = stored.groupBy("task_id").agg(F.max(BATCH).alias(BATCH))
         current = stored.join(newest, ["task_id", BATCH], "left_semi")
-        return current.where(F.col(PRESENT)).drop(PRESENT, BATCH)
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        return self._current(spark)
+        # The marker column stays (all true) so compacted bases line up with batches.
+        return current.where(F.col(PRESENT)).drop(BATCH)
 
-    def compact(self, spark: SparkSession, upto: int) -> None:
-        """Write the inbox as of batch ``upto`` as a new base, then mark it complete."""
-        write_once(self._current(spark, upto), f"{self.path}/base/upto={int(upto)}")
-        write_once(spark.createDataFrame([(int(upto),)], "upto bigint"),
-                   f"{self.path}/bases/marker={int(upto)}")
+    def read(self, spark: SparkSession, only: DataFrame | None = None,
+             hit: list[int] | None = None) -> DataFrame:
+        return super().read(spark, only, hit).drop(PRESENT)
 
 
 # Columns of each table that the inbox needs; the change stream carries them.

@@ -22,11 +22,12 @@ new base so reads stay proportional to the table plus recent batches.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taskscope.session import path_exists, write_once
+from taskscope.session import list_folder, path_exists, remove_folder, write_once
 
 BATCH_COLUMN = "batch"
 BUCKET_COLUMN = "bucket"
@@ -60,20 +61,20 @@ class LatestStore:
         self.keys = list(keys)
         self.order = order
         self.buckets = buckets
+        self._written_here: set[int] = set()  # batch folders this object wrote in this run
 
     def _layout(self, rows: DataFrame):
         if not self.buckets:
             return rows, []
         return rows.withColumn(BUCKET_COLUMN, bucket_of(self.keys[0], self.buckets)), [BUCKET_COLUMN]
 
-    def _write(self, rows: DataFrame, path: str) -> None:
+    def _write(self, rows: DataFrame, path: str) -> bool:
         laid_out, partition_by = self._layout(rows)
         if partition_by and rows.isEmpty():
             # A partitioned write of no rows leaves no file; one empty file in
             # bucket 0 keeps the schema readable and the folder layout uniform.
-            write_once(rows, f"{path}/{BUCKET_COLUMN}=0")
-            return
-        write_once(laid_out, path, partition_by)
+            return write_once(rows, f"{path}/{BUCKET_COLUMN}=0")
+        return write_once(laid_out, path, partition_by)
 
     def batch_path(self, batch_id: int) -> str:
         return f"{self.path}/deltas/{BATCH_COLUMN}={int(batch_id)}"
@@ -81,7 +82,8 @@ class LatestStore:
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store ``rows`` (at most one per key) as batch ``batch_id``; a batch that
         was already stored completely is left as it is."""
-        self._write(rows, self.batch_path(batch_id))
+        if self._write(rows, self.batch_path(batch_id)):
+            self._written_here.add(int(batch_id))
 
     def latest_base(self, spark: SparkSession) -> int | None:
         """The batch id up to which the newest complete base is compacted."""
@@ -90,19 +92,30 @@ class LatestStore:
         row = spark.read.parquet(f"{self.path}/bases").agg(F.max("upto")).first()
         return None if row is None or row[0] is None else int(row[0])
 
+    def batch_ids(self, spark: SparkSession) -> list[int]:
+        """Ids of the stored batch folders."""
+        prefix = f"{BATCH_COLUMN}="
+        return sorted(int(name[len(prefix):]) for name in list_folder(spark, f"{self.path}/deltas")
+                      if name.startswith(prefix))
+
     def _stored(self, spark: SparkSession, upto: int | None = None,
                 only: DataFrame | None = None, hit: list[int] | None = None) -> DataFrame:
         if only is not None and self.buckets and hit is None:
             hit = buckets_hit(only, self.keys[0], self.buckets)
-        deltas = self._narrow(spark.read.parquet(f"{self.path}/deltas"), only, hit)
-        if upto is not None:
-            deltas = deltas.where(F.col(BATCH_COLUMN) <= upto)
         base_id = self.latest_base(spark)
-        if base_id is None:
-            return deltas
-        base = (self._narrow(spark.read.parquet(f"{self.path}/base/upto={base_id}"), only, hit)
-                .withColumn(BATCH_COLUMN, F.lit(base_id)))
-        return base.unionByName(deltas.where(F.col(BATCH_COLUMN) > base_id))
+        wanted = [b for b in self.batch_ids(spark)
+                  if (base_id is None or b > base_id) and (upto is None or b <= upto)]
+        parts = []
+        if base_id is not None:
+            parts.append(self._narrow(spark.read.parquet(f"{self.path}/base/upto={base_id}"),
+                                      only, hit).withColumn(BATCH_COLUMN, F.lit(base_id)))
+        if wanted:
+            deltas = (spark.read.option("basePath", f"{self.path}/deltas")
+                      .parquet(*[self.batch_path(b) for b in wanted]))
+            parts.append(self._narrow(deltas, only, hit))
+        if not parts:
+            raise ValueError(f"nothing stored yet under {self.path}")
+        return reduce(lambda a, b: a.unionByName(b), parts)
 
     def _narrow(self, stored: DataFrame, only: DataFrame | None,
                 hit: list[int] | None = None) -> DataFrame:
@@ -143,6 +156,11 @@ class LatestStore:
         self._write(self._merge(self._stored(spark, upto)), f"{self.path}/base/upto={int(upto)}")
         write_once(spark.createDataFrame([(int(upto),)], "upto bigint"),
                    f"{self.path}/bases/marker={int(upto)}")
+        # Batches now inside the committed base are no longer read; drop the ones
+        # this object wrote itself in this run.
+        for batch_id in sorted(b for b in self._written_here if b <= upto):
+            remove_folder(spark, self.batch_path(batch_id))
+            self._written_here.discard(batch_id)
 
 
 class AppendStore(LatestStore):

@@ -53,8 +53,8 @@ def test_latest_values_survive_restart_with_late_and_repeated_rows(spark, scratc
     want = [tuple(r) for r in latest_value(every.select("task_id", "name", "value", "id"),
                                            ["task_id", "name"]).collect()]
     assert multiset(tuple(r) for r in store.read(spark).collect()) == multiset(want)
-    assert len([d for d in os.listdir(f"{scratch}/store/deltas") if d.startswith("batch=")]) == 4
     assert store.latest_base(spark) == 2  # compacted after batch 2; batch 3 read on top
+    assert store.batch_ids(spark) == [3]  # batches folded into the base were removed
 
 
 def ev_row(i, task, minute, kind, user):
