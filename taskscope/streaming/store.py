@@ -11,12 +11,13 @@ with the table, and replaying batch ``n`` after a failure rewrites the same
 folder with the same rows: upserts are idempotent, which is what a streaming
 ``foreachBatch`` sink needs for exactly-once results.
 
-Reading merges the newest complete base with the batches after it (the batch
-column prunes older folders): per key, the row with the greatest ``order``
-value wins (ties go to the later batch); without ``order`` the later batch
-wins. The merge is one aggregation with a map-side step, so a hot key is
-reduced inside every input partition before the shuffle. ``compact`` writes a
-new base so reads stay proportional to the table plus recent batches.
+Reading lists the batch folders and reads the newest complete base plus the
+batches after it: per key, the row with the greatest ``order`` value wins
+(ties go to the later batch); without ``order`` the later batch wins. The
+merge is one aggregation with a map-side step, so a hot key is reduced inside
+every input partition before the shuffle. ``compact`` writes a new base so
+reads stay proportional to the table plus recent batches, then deletes the
+batch folders the same store object wrote earlier in this run.
 """
 
 from __future__ import annotations
