@@ -4,11 +4,13 @@ Layout under the store folder:
 
 * ``deltas/batch=<n>/`` - the rows of upsert ``n``, already one per key;
 * ``base/upto=<n>/`` - a compacted table: the merge of every batch up to ``n``;
-* ``bases/upto=<n>/`` - a one-row marker written after base ``n`` is complete.
+* ``bases/marker=<n>/`` - a one-row marker written after base ``n`` is complete.
 
-An upsert only writes its own folder, so its cost grows with the batch, not
-with the table, and replaying batch ``n`` after a failure rewrites the same
-folder with the same rows: upserts are idempotent, which is what a streaming
+With buckets, each of these folders is further split by ``bucket=<b>``, a hash
+of the first key column. An upsert only writes its own folder, so its cost
+grows with the batch, not with the table. A batch folder that was committed is
+kept as it is when the batch is replayed after a failure, and an uncommitted
+attempt is written again: upserts are idempotent, which is what a streaming
 ``foreachBatch`` sink needs for exactly-once results.
 
 Reading lists the batch folders and reads the newest complete base plus the
