@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from taskscope.functions.payloads import item_count
 from taskscope.operators import items as it
@@ -66,3 +67,14 @@ SELECT id, pos,
   CAST(json_extract(e, '$.tags') AS VARCHAR[]) AS tags
 FROM el
 """
+
+
+def work_item_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the items loader as a Python work-item handler over every work item:
+    the name is required, failures are reported per row."""
+    out = T.StructType([T.StructField("no_of_items", T.IntegerType())])
+    return it.apply_handler(read_table(spark, data_dir, "item_payload"), it.items_loader_handler,
+                            {"name": "name", "payload": "payload"}, out, required=["name"])
+
+
+WORK_ITEM_ENRICH_SQL = f"SELECT id, no_of_items, error FROM ({ITEMS_LOADER_RESULTS_SQL}) r"

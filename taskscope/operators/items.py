@@ -12,7 +12,11 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Any
 
+import json
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -101,10 +105,13 @@ def apply_handler(work_items: DataFrame, handler: Callable[[Mapping[str, Any]],
                         for n in out_names:
                             result[n] = answer.get(n)
                     except Exception as exc:  # reported per row, by design
-                        result["error"] = f"{type(exc).__name__}: {exc}"
+                        result["error"] = getattr(exc, "code", None) or f"{type(exc).__name__}: {exc}"
                 rows.append(result)
             yield _typed_frame(rows, out_schema)
 
+    # Ship this module's code with the function, so Python workers need not have
+    # the package installed to run the built-in handler and the row loop.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     selected = work_items.select(key, *sorted(set(columns.values()) - {key}))
     return selected.mapInPandas(run, out_schema)
 
@@ -126,6 +133,34 @@ def _typed_frame(rows: list[dict[str, Any]], schema: T.StructType) -> pd.DataFra
     return frame
 
 
+class WorkItemError(Exception):
+    """A handler failure with a short code, reported as the row's error."""
+
+    def __init__(self, code: str, detail: str = ""):
+        super().__init__(detail or code)
+        self.code = code
+
+
+def items_loader_handler(params: Mapping[str, Any]) -> dict[str, Any]:
+    """The items loader as a work-item handler: decode the payload, count its items.
+
+    Used with ``apply_handler`` it runs per row in Python workers; the same
+    answer is computed in the JVM by ``loader_results``, which is the faster
+    path for this loader. Raises ``WorkItemError`` with NULL_PAYLOAD, BAD_JSON
+    or NOT_A_LIST.
+    """
+    payload = params.get("payload")
+    if payload is None:
+        raise WorkItemError("NULL_PAYLOAD")
+    try:
+        items = json.loads(payload.strip(" \t\n\r"))
+    except ValueError as exc:
+        raise WorkItemError("BAD_JSON", str(exc)) from None
+    if not isinstance(items, list):
+        raise WorkItemError("NOT_A_LIST")
+    return {"no_of_items": len(items)}
+
+
 def _plain(value: Any) -> Any:
     """Pandas missing values as None."""
     try:

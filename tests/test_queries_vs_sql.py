@@ -57,6 +57,7 @@ CASES = [
     (items.load_work_item_items, items.LOAD_WORK_ITEM_ITEMS_SQL),
     (items.items_loader_results, items.ITEMS_LOADER_RESULTS_SQL),
     (items.json_item_count, items.JSON_ITEM_COUNT_SQL),
+    (items.work_item_enrich, items.WORK_ITEM_ENRICH_SQL),
     (inventory.inventory_flatten, inventory.INVENTORY_FLATTEN_SQL),
     (inventory.current_fleet_inventory, inventory.CURRENT_FLEET_INVENTORY_SQL),
     (inventory.deployed_version, inventory.DEPLOYED_VERSION_SQL),
