@@ -32,15 +32,6 @@ def build_session(app_name: str = "taskscope", master: str | None = None,
     return builder.getOrCreate()
 
 
-def apply_job_conf(spark: SparkSession) -> None:
-    """Pin the session settings that change results (time zone) or robustness."""
-    for key, value in RECOMMENDED_CONF.items():
-        try:
-            spark.conf.set(key, value)
-        except Exception:  # static or locked settings stay as the cluster set them
-            pass
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
