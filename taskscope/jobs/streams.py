@@ -1,8 +1,10 @@
 """Streaming jobs over a folder where table files land.
 
 Each job streams the table files of ``data_dir`` (new files are new rows),
-processes everything available, stops, and returns the stored result. Run
-again on the same checkpoint, a job only processes files that arrived since.
+processes everything available, stops, and returns the stored result. Each
+call uses a new checkpoint and store under the session's checkpoint folder; the
+streaming functions underneath (``taskscope.streaming``) take a checkpoint and
+a store, and resume from them with only the files that arrived since.
 """
 
 from __future__ import annotations
@@ -26,15 +28,15 @@ from taskscope.streaming.store import LatestStore
 BYTES_PER_BUCKET = 256 * 1024 * 1024
 MIN_BUCKETS, MAX_BUCKETS = 4, 8192
 
+INBOX_TABLES = ("task", "audit_task", "node_log", "task_variable", "variable_log",
+                "potential_owner")
+
 
 def inbox_buckets(spark: SparkSession, data_dir: str) -> int:
     """Bucket count for the streamed inbox's stores, from the size of its inputs."""
     size = sum(path_size(spark, table_path(data_dir, n)) for n in INBOX_TABLES)
     return max(MIN_BUCKETS, min(MAX_BUCKETS, -(-size // BYTES_PER_BUCKET)))
 
-INBOX_TABLES = ("task", "audit_task", "node_log", "task_variable", "variable_log",
-                "potential_owner")
-
 
 def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table_stream(spark, data_dir, name, file_glob=f"{name}.parquet")
