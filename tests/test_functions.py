@@ -60,3 +60,14 @@ def test_job_catalog_lists_every_job_once():
     assert {"task_inbox", "skip_tasks", "stream_inbox_upsert", "release_plan"} <= set(catalog)
     assert "load_inbox" not in catalog and len(catalog) >= 69
     assert main(["list"]) == 0
+
+
+def test_command_line_runs_a_job_and_writes_its_result(spark, sf001, scratch, capsys):
+    from taskscope.__main__ import main
+
+    out = f"{scratch}/counts"
+    assert main(["run", "task_status_counts_by_container", sf001, "--out", out]) == 0
+    written = spark.read.parquet(out)
+    assert written.columns == ["container_id", "status", "tasks"] and written.count() > 0
+    assert main(["run", "no_such_job", sf001]) == 2
+    assert "unknown job" in capsys.readouterr().err
