@@ -24,10 +24,11 @@ def _norm(name: str) -> str:
 
 def as_number(col: Column, data_type: T.DataType) -> Column:
     """NUMBER: numeric columns keep their type (ids stay exact 64-bit integers);
-    text is trimmed and read as a plain decimal number, anything else is NULL."""
+    text, with surrounding white space (spaces, tabs, line breaks) removed, is
+    read as a plain decimal number; anything else is NULL."""
     if isinstance(data_type, T.NumericType):
         return col
-    text = F.trim(col.cast("string"))
+    text = F.regexp_replace(col.cast("string"), r"^\s+|\s+$", "")
     return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast("double"))
 
 

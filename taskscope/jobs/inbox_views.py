@@ -175,8 +175,10 @@ def declared_type_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DECLARED_TYPE_PROJECTION_SQL = f"""
 SELECT task_id, status, counter,
-       CASE WHEN regexp_full_match(trim(counter), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
-            THEN CAST(trim(counter) AS DOUBLE) END AS counter_number,
+       CASE WHEN regexp_full_match(regexp_replace(counter, '^\\s+|\\s+$', '', 'g'),
+                                   '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+            THEN CAST(regexp_replace(counter, '^\\s+|\\s+$', '', 'g') AS DOUBLE) END
+         AS counter_number,
        due_date, last_modification_date
 FROM ({TASK_INBOX_SQL}) inbox
 """

@@ -11,10 +11,11 @@ UTC = dt.timezone.utc
 
 def test_number_reads_only_plain_decimals(spark):
     texts = [" 12 ", "12", "-3.5", "+4.", ".25", "1e5", "n/a", "", "NaN", "Infinity", "0x1F",
-             "1,000", None, "\t7\t"]
+             "1,000", None, "\t7\t", " 2\t", "\n8\r\n", "4 5"]
     df = spark.createDataFrame([(t,) for t in texts], "counter string")
     got = [r.counter for r in declared.declare(df, {"COUNTER": "NUMBER"}).collect()]
-    assert got == [12.0, 12.0, -3.5, 4.0, 0.25, None, None, None, None, None, None, None, None, None]
+    assert got == [12.0, 12.0, -3.5, 4.0, 0.25, None, None, None, None, None, None, None, None, 7.0,
+                   2.0, 8.0, None]
 
 
 def test_declare_matches_names_loosely_and_passes_others(spark):
