@@ -18,6 +18,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Checkpoints written for global positions are removed once no plan uses them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
