@@ -30,7 +30,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taskscope.session import list_folder, path_exists, remove_folder, write_once
+from taskscope.session import is_complete, list_folder, remove_folder, write_once
 
 BATCH_COLUMN = "batch"
 BUCKET_COLUMN = "bucket"
@@ -89,11 +89,12 @@ class LatestStore:
             self._written_here.add(int(batch_id))
 
     def latest_base(self, spark: SparkSession) -> int | None:
-        """The batch id up to which the newest complete base is compacted."""
-        if not path_exists(spark, f"{self.path}/bases"):
-            return None
-        row = spark.read.parquet(f"{self.path}/bases").agg(F.max("upto")).first()
-        return None if row is None or row[0] is None else int(row[0])
+        """The batch id up to which the newest complete base is compacted (read from
+        the names of the committed marker folders, without running a job)."""
+        prefix = "marker="
+        ids = sorted((int(name[len(prefix):]) for name in list_folder(spark, f"{self.path}/bases")
+                      if name.startswith(prefix)), reverse=True)
+        return next((i for i in ids if is_complete(spark, f"{self.path}/bases/{prefix}{i}")), None)
 
     def batch_ids(self, spark: SparkSession) -> list[int]:
         """Ids of the stored batch folders."""
