@@ -25,9 +25,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from taskscope.operators.inbox import task_inbox
 from taskscope.operators.variables import latest_value
+from taskscope.streaming.store import BATCH_COLUMN as BATCH
 from taskscope.streaming.store import AppendStore, LatestStore, buckets_hit
 
-BATCH = "batch"
 PRESENT = "_present"
 
 
