@@ -134,3 +134,32 @@ def test_instants_accept_epoch_millis_and_iso_text(spark):
     assert ids(flt.where(df, [flt.leaf("due_date", "BETWEEN", 0, cut)])) == [1, 2]
     assert ids(flt.where(df, [flt.leaf("task_id", "LOWER_OR_EQUALS_TO", 2),
                               flt.leaf("due_date", "NOT_NULL")])) == [1, 2]
+
+
+def _to_sql(node):
+    """The same tree as a SQL condition over the inbox's snake_case columns."""
+    op = node["cond-operator"]
+    if op in ("AND", "OR", "NOT") and "cond-column" not in node:
+        parts = [_to_sql(c) for c in node["cond-values"]]
+        return f"(NOT {parts[0]})" if op == "NOT" else "(" + f" {op} ".join(parts) + ")"
+    names = {"requestid": "request_id", "facilityid": "facility_id", "partyid": "party_id",
+             "status": "status"}
+    col = names[flt.normalise_name(node["cond-column"])]
+    vals = ", ".join("'" + v.replace("'", "''") + "'" for v in node["cond-values"])
+    return {"EQUALS_TO": f"({col} = {vals})", "NOT_EQUALS_TO": f"({col} <> {vals})",
+            "IN": f"({col} IN ({vals}))", "NOT_IN": f"({col} NOT IN ({vals}))",
+            "IS_NULL": f"({col} IS NULL)"}[op]
+
+
+def test_random_filter_trees_on_the_inbox_match_duckdb(spark, sf001):
+    from taskscope.jobs.inbox import inbox_sql_where, load_inbox
+    from tests.helpers import assert_same, duck
+
+    rnd = random.Random(29)
+    inbox = load_inbox(spark, sf001).cache()
+    try:
+        for _ in range(8):
+            tree = _random_node(rnd, 3)
+            assert_same(flt.where(inbox, [tree]), duck(sf001, inbox_sql_where(_to_sql(tree))))
+    finally:
+        inbox.unpersist()
