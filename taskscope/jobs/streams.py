@@ -38,8 +38,14 @@ def inbox_buckets(spark: SparkSession, data_dir: str) -> int:
     return max(MIN_BUCKETS, min(MAX_BUCKETS, -(-size // BYTES_PER_BUCKET)))
 
 
+# New files per micro-batch and table: a first run over a large landing zone then
+# proceeds in bounded batches instead of one batch holding the whole history.
+MAX_FILES_PER_TRIGGER = 1000
+
+
 def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return table_stream(spark, data_dir, name, file_glob=f"{name}.parquet")
+    return table_stream(spark, data_dir, name, file_glob=f"{name}.parquet",
+                        max_files_per_trigger=MAX_FILES_PER_TRIGGER)
 
 
 def stream_latest_task_variable(spark: SparkSession, data_dir: str) -> DataFrame:
