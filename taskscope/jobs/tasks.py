@@ -202,3 +202,26 @@ SELECT * FROM (
   GROUP BY t.id, t.status, t.actual_owner, t.created_on)
 WHERE idle_days >= 30
 """
+
+SLA_AT_RISK_AS_OF = dt.datetime(2026, 5, 1, tzinfo=UTC)
+SLA_AT_RISK_HOURS = 336
+
+
+def sla_at_risk_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open tasks whose SLA falls due in the two weeks after 2026-05-01T00:00:00Z."""
+    task, node_log = read_tables(spark, data_dir, "task", "node_log")
+    return tk.sla_at_risk(task, node_log, SLA_AT_RISK_AS_OF, SLA_AT_RISK_HOURS)
+
+
+SLA_AT_RISK_TASKS_SQL = """
+SELECT t.id AS task_id, t.status, t.actual_owner, n.sla_due_date,
+  CAST(floor((epoch_us(n.sla_due_date) - epoch_us(TIMESTAMPTZ '2026-05-01 00:00:00+00'))
+             / 3600000000.0) AS INTEGER) AS hours_left
+FROM task t
+JOIN (SELECT work_item_id, max(id) AS id FROM node_log WHERE work_item_id IS NOT NULL
+      GROUP BY work_item_id) m ON m.work_item_id = t.work_item_id
+JOIN node_log n ON n.id = m.id
+WHERE t.status IN ('Ready', 'Reserved', 'InProgress')
+  AND n.sla_due_date >= TIMESTAMPTZ '2026-05-01 00:00:00+00'
+  AND n.sla_due_date < TIMESTAMPTZ '2026-05-15 00:00:00+00'
+"""

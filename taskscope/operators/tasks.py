@@ -204,3 +204,20 @@ def stale_claimed(task: DataFrame, task_event: DataFrame, as_of: dt.datetime,
     return (active.withColumn("idle_days", idle)
             .where(F.col("idle_days") >= idle_days)
             .select("task_id", "status", "actual_owner", "last_activity", "idle_days"))
+
+
+def sla_at_risk(task: DataFrame, node_log: DataFrame, as_of: dt.datetime, hours: int,
+                statuses: Sequence[str] = ("Ready", "Reserved", "InProgress")) -> DataFrame:
+    """Open tasks whose newest node-log SLA date falls in [as_of, as_of + hours),
+    with the whole hours left, rounded down."""
+    from taskscope.operators.inbox import latest_sla
+
+    end = as_of + dt.timedelta(hours=hours)
+    open_tasks = task.where(F.col("status").isin(list(statuses))).select(
+        "id", "work_item_id", "status", "actual_owner")
+    due = latest_sla(open_tasks, node_log).where(
+        (F.col("sla_due_date") >= F.lit(as_of)) & (F.col("sla_due_date") < F.lit(end)))
+    left = F.floor((F.unix_micros("sla_due_date") - F.unix_micros(F.lit(as_of)))
+                   / F.lit(3_600_000_000)).cast("int")
+    return due.select(F.col("id").alias("task_id"), "status", "actual_owner", "sla_due_date",
+                      left.alias("hours_left"))

@@ -54,6 +54,7 @@ CASES = [
     (tasks.process_duration_by_definition, tasks.PROCESS_DURATION_BY_DEFINITION_SQL),
     (tasks.sla_compliance_by_node, tasks.SLA_COMPLIANCE_BY_NODE_SQL),
     (tasks.stale_claimed_tasks, tasks.STALE_CLAIMED_TASKS_SQL),
+    (tasks.sla_at_risk_tasks, tasks.SLA_AT_RISK_TASKS_SQL),
     (items.load_work_item_items, items.LOAD_WORK_ITEM_ITEMS_SQL),
     (items.items_loader_results, items.ITEMS_LOADER_RESULTS_SQL),
     (items.json_item_count, items.JSON_ITEM_COUNT_SQL),
