@@ -68,12 +68,14 @@ def event_feed(events: DataFrame, task_variable: DataFrame, path: str, checkpoin
 
 
 def user_event_counts(events: DataFrame, store: LatestStore, checkpoint: str,
-                      available_now: bool = True) -> StreamingQuery:
+                      available_now: bool = True,
+                      compact_every: int | None = 100) -> StreamingQuery:
     """Keep per (user, type) the number of distinct events and the latest event time.
 
     Copies are dropped by event id (state keyed by id), the counts are a
     streaming aggregation in update mode, and each batch's changed counts
-    replace the stored ones (the store's later batch wins).
+    replace the stored ones (the store's later batch wins). Every
+    ``compact_every`` batches the store is compacted.
     """
     ev = (events.where(F.col("user_id").isNotNull())
           .select("id", "user_id", "type", "log_time").dropDuplicates(["id"]))
@@ -82,5 +84,7 @@ def user_event_counts(events: DataFrame, store: LatestStore, checkpoint: str,
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         store.upsert(batch, batch_id)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            store.compact(batch.sparkSession, batch_id)
 
     return _writer(counts, checkpoint, available_now, "update").foreachBatch(upsert).start()

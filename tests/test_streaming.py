@@ -78,11 +78,13 @@ def test_feed_and_counts_emit_each_event_once_across_restarts(spark, scratch):
         stream = table_stream(spark, source, "task_event", max_files_per_trigger=1)
         sj.event_feed(stream, variables, f"{scratch}/feed", f"{scratch}/feed_ckpt").awaitTermination()
         stream = table_stream(spark, source, "task_event", max_files_per_trigger=1)
-        sj.user_event_counts(stream, counts, f"{scratch}/counts_ckpt").awaitTermination()
+        sj.user_event_counts(stream, counts, f"{scratch}/counts_ckpt",
+                             compact_every=1).awaitTermination()
     every = spark.createDataFrame([r for b in batches for r in b], TABLES["task_event"].schema)
     want = [tuple(r) for r in event_feed(every, variables).collect()]
     got = [tuple(r) for r in spark.read.parquet(f"{scratch}/feed").collect()]
     assert multiset(got) == multiset(want)
+    assert counts.latest_base(spark) == 2  # compacted at every batch after the first
     stored = {(r.user_id, r.type): r.events for r in counts.read(spark).collect()}
     assert stored == {("u1", "ACTIVATED"): 1, ("u1", "STARTED"): 1, ("u2", "CLAIMED"): 1,
                       ("u2", "COMPLETED"): 1}
