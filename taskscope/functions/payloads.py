@@ -38,21 +38,22 @@ def is_array_text(payload: Column) -> Column:
     return t.startswith("[") & t.endswith("]")
 
 
-def array_items(payload: Column) -> Column:
-    """The elements of a payload that is a JSON array, else NULL."""
-    return F.when(is_array_text(payload), elements(parsed(payload)))
+def array_items(payload: Column, value: Column | None = None) -> Column:
+    """The elements of a payload that is a JSON array, else NULL. ``value`` is the
+    payload already parsed (``parsed``), to parse each payload only once."""
+    return F.when(is_array_text(payload), elements(parsed(payload) if value is None else value))
 
 
-def item_count(payload: Column) -> Column:
+def item_count(payload: Column, value: Column | None = None) -> Column:
     """Number of top-level elements of a payload that is a JSON array; NULL for a
     NULL payload, invalid JSON or any other JSON value."""
-    return F.size(array_items(payload)).cast("int")
+    return F.size(array_items(payload, value)).cast("int")
 
 
-def payload_error(payload: Column) -> Column:
+def payload_error(payload: Column, value: Column | None = None) -> Column:
     """Why a payload is not a JSON array: NULL_PAYLOAD, BAD_JSON or NOT_A_LIST;
     NULL when it is one."""
-    value = parsed(payload)
+    value = parsed(payload) if value is None else value
     return (F.when(payload.isNull(), F.lit("NULL_PAYLOAD"))
             .when(value.isNull(), F.lit("BAD_JSON"))
             .when(elements(value).isNull() | ~is_array_text(payload), F.lit("NOT_A_LIST")))

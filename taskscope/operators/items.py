@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from taskscope.functions.payloads import array_items, item_count, payload_error
+from taskscope.functions.payloads import array_items, item_count, parsed, payload_error
 
 # Fields of an item and their types.
 ITEM_FIELDS = {
@@ -42,14 +42,17 @@ def decode_items(work_items: DataFrame, payload: str = "payload", key: str = "id
     one column per field (NULL when missing, NULL or of another type);
     ``quarantine`` has ``key``, the payload and ``reason``.
     """
-    checked = work_items.select(key, payload, payload_error(F.col(payload)).alias("reason"))
+    # Each payload is parsed once; the check and the items both read the parsed value.
+    with_value = work_items.select(key, payload, parsed(F.col(payload)).alias("_value"))
+    checked = with_value.withColumn("reason", payload_error(F.col(payload), F.col("_value")))
     good = checked.where(F.col("reason").isNull())
-    exploded = good.select(key, F.posexplode(array_items(F.col(payload))).alias("pos", "_item"))
+    exploded = good.select(key, F.posexplode(array_items(F.col(payload), F.col("_value")))
+                           .alias("pos", "_item"))
     items = exploded.select(
         key, F.col("pos").cast("int").alias("pos"),
         *[F.try_variant_get(F.col("_item"), f"$.{name}", dtype).alias(name)
           for name, dtype in fields.items()])
-    quarantine = checked.where(F.col("reason").isNotNull())
+    quarantine = checked.where(F.col("reason").isNotNull()).drop("_value")
     return items, quarantine
 
 
@@ -66,11 +69,15 @@ def loader_results(work_items: DataFrame, required: Sequence[str] = ("name",),
         cond = F.col(name).isNull()
         label = F.lit(f"MISSING_{name.upper()}")
         error = F.when(cond, label) if error is None else error.when(cond, label)
-    payload_problem = payload_error(F.col(payload))
+    value = F.col("_value")
+    payload_problem = payload_error(F.col(payload), value)
     error = payload_problem if error is None else F.coalesce(
         error.otherwise(F.lit(None)), payload_problem)
-    return work_items.select("*", error.alias("error")).withColumn(
-        "no_of_items", F.when(F.col("error").isNull(), item_count(F.col(payload))))
+    with_value = work_items.withColumn("_value", parsed(F.col(payload)))
+    return (with_value.select("*", error.alias("error"))
+            .withColumn("no_of_items",
+                        F.when(F.col("error").isNull(), item_count(F.col(payload), value)))
+            .drop("_value"))
 
 
 def apply_handler(work_items: DataFrame, handler: Callable[[Mapping[str, Any]], Mapping[str, Any]],
