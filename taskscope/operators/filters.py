@@ -69,7 +69,8 @@ def resolve_column(df: DataFrame, name: str) -> str:
 
 def _literal(value: Any, data_type: T.DataType) -> Column:
     """A literal of the column's type. Instants may come as epoch milliseconds,
-    ISO-8601 text or ``datetime`` values."""
+    ``datetime`` values or ISO-8601 text; text without a zone offset is read in
+    the session time zone, so clients should send ``Z`` or an offset."""
     if value is None:
         return F.lit(None).cast(data_type)
     if isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
