@@ -21,6 +21,7 @@ def jobs() -> dict[str, Job]:
         for name, fn in vars(module).items():
             if (callable(fn) and not name.startswith("_") and name not in _HELPERS
                     and getattr(fn, "__module__", "") == module.__name__
-                    and fn.__code__.co_varnames[:2] == ("spark", "data_dir")):
+                    and fn.__code__.co_varnames[:2] == ("spark", "data_dir")
+                    and getattr(fn, "__annotations__", {}).get("return") in ("DataFrame", DataFrame)):
                 found[name] = fn
     return dict(sorted(found.items()))

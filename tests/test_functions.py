@@ -59,7 +59,7 @@ def test_job_catalog_lists_every_job_once():
 
     catalog = jobs()
     assert {"task_inbox", "skip_tasks", "stream_inbox_upsert", "release_plan"} <= set(catalog)
-    assert "load_inbox" not in catalog and len(catalog) >= 69
+    assert "load_inbox" not in catalog and "inbox_buckets" not in catalog and len(catalog) >= 73
     assert main(["list"]) == 0
 
 
