@@ -250,6 +250,16 @@ def similar_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
         "id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("group")).otherwise(F.col("id")).alias("group"))
 
 
+def one_of_each(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` (``doc_id``, ``text`` and others) without near copies: one of each group stays.
+
+    Rows are told apart by id and text, so repeated ids with other texts count as other documents.
+    """
+    keyed = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("id"), "text")
+    kept = similar_groups(keyed.select("id", "text"), percent).where("id = group").select("id").distinct()
+    return keyed.select("row", "id").join(kept, "id").dropDuplicates(["id"]).select("row.*")
+
+
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their 5-word shingles."""
     docs = read_corpus(spark, data_dir, "documents").select(F.col("doc_id").alias("id"), "text")
