@@ -43,8 +43,8 @@ def _word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
                                                - np.repeat(starts, np.diff(np.append(starts, len(data))))])
     low, high = place & 0xFFF, place >> 12
     values = _VALUES[_LOWER[data]] * _PLACES[low]
-    if high.any():  # words of over 4096 bytes
-        values = mixed(values + high.astype(np.uint64) * _ODD)
+    far = np.flatnonzero(high)  # only in words of over 4096 bytes
+    values[far] = mixed(values[far] + high[far].astype(np.uint64) * _ODD)
     values[~inside] = 0
     return mixed(np.add.reduceat(values, starts)) | np.uint64(1), np.searchsorted(starts, bounds)
 

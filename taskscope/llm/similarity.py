@@ -27,6 +27,8 @@ MARKS = 4
 PROMISING = 2
 BLOCK = 4096
 COMMON = 1 << 20
+SENT = 1 << 19
+CELL = 2000
 _FACTORS = np.random.default_rng(3).integers(1, 1 << 63, MARKS, np.uint64) | np.uint64(1)
 
 
@@ -135,7 +137,10 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int)
     """The pairs (``a``, ``b``) whose shingle sets reach the threshold."""
     pairs = stored(pairs, "pairs")
     wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-    texts = docs.join(sets.join(wanted, "set_id").select("id", "set_id"), "id").select("set_id", "text")
+    wanted = stored(sets.select("id", "set_id").join(wanted, "set_id"), "wanted-sets")
+    if wanted.count() <= SENT:  # a few megabytes: the texts then needn't be shuffled to find these
+        wanted = F.broadcast(wanted)
+    texts = docs.join(wanted, "id").select("set_id", "text")
 
     def full(batches):
         for batch in batches:
@@ -144,11 +149,24 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int)
                 [batch.column(0), pa.array([len(s) for s in found], pa.int64()), pa.array(found, pa.list_(pa.int64()))],
                 ["set_id", "n", "shingles"])
 
-    full_sets = stored(texts.mapInArrow(full, "set_id long, n long, shingles array<long>"), "shingle-sets")
-    shared = F.size(F.array_intersect("x.shingles", "y.shingles"))
-    return (pairs.join(full_sets.alias("x"), F.col("a") == F.col("x.set_id"))
-            .join(full_sets.alias("y"), F.col("b") == F.col("y.set_id"))
-            .where((100 + percent) * shared >= percent * (F.col("x.n") + F.col("y.n"))).select("a", "b"))
+    full_sets = stored(texts.mapInArrow(full, "set_id long, n long, shingles array<long>").dropDuplicates(["set_id"]), "shingle-sets")
+    # The pairs are dealt out over a square of cells, and each cell gets a set once for all its pairs there.
+    side = 1 + full_sets.count() // CELL
+    cell = F.pmod(F.hash("a"), F.lit(side)) * side + F.pmod(F.hash("b"), F.lit(side))
+    placed = pairs.withColumn("cell", cell)
+    needed = placed.select("cell", F.col("a").alias("set_id")).union(placed.select("cell", "b")).distinct().join(full_sets, "set_id").withColumnRenamed("cell", "room")
+
+    def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        known = dict(zip(right["set_id"], right["shingles"], strict=True))
+        kept = np.zeros(len(left), bool)
+        for k, (a, b) in enumerate(zip(left["a"], left["b"], strict=True)):
+            if a in known and b in known:
+                x, y = known[a], known[b]
+                shared = len(np.intersect1d(x, y, assume_unique=True))
+                kept[k] = (100 + percent) * shared >= percent * (len(x) + len(y))
+        return left.loc[kept, ["a", "b"]]
+
+    return placed.groupBy("cell").cogroup(needed.groupBy("room")).applyInPandas(compare, "a long, b long")
 
 
 def _labelled(sets: DataFrame, groups: DataFrame) -> DataFrame:
@@ -174,7 +192,17 @@ def _best(q: np.ndarray, shared: np.ndarray, most: int) -> np.ndarray:
     return order[np.arange(len(order)) - np.repeat(starts, np.diff(np.append(starts, len(order)))) < most]
 
 
-def _block_pairs(sets: DataFrame, groups: DataFrame, percent: int, most: int | None = None) -> DataFrame:
+def _shared_keys(sets: DataFrame) -> DataFrame:
+    """``key`` and ``set_id`` of the keys that more than one set has: few of all keys.
+
+    Counting and selecting read the same shuffled rows.
+    """
+    keyed = sets.select(F.explode("keys").alias("key"), "set_id").repartition("key")
+    shared = keyed.groupBy("key").agg(F.min("set_id").alias("c"), F.max("set_id").alias("d")).where("c <> d").select("key")
+    return keyed.join(shared, "key", "left_semi")
+
+
+def _block_pairs(sets: DataFrame, keyed: DataFrame, groups: DataFrame, percent: int, most: int | None = None) -> DataFrame:
     """Pairs of sets that share a key, lie in different components and whose points allow a link.
 
     Keys whose sets all lie in one component are done. The others' sets are
@@ -184,8 +212,7 @@ def _block_pairs(sets: DataFrame, groups: DataFrame, percent: int, most: int | N
     With ``most``, each set is paired with its most promising partners only:
     enough to find most links, not all.
     """
-    labelled = _labelled(sets, groups)
-    keyed = labelled.select(F.explode("keys").alias("key"), "set_id", "component")
+    keyed = keyed.join(_labelled(sets.select("set_id"), groups), "set_id")
     # Keys with the same sets, such as those of one shared passage, are searched once.
     open_keys = (keyed.groupBy("key").agg(
         F.count("*").alias("m"), F.min("component").alias("c"), F.max("component").alias("d"),
@@ -198,7 +225,7 @@ def _block_pairs(sets: DataFrame, groups: DataFrame, percent: int, most: int | N
                .select("key", "set_id", "component", "part", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j")))
     members = stored(members, "blocks")
     tasks = 1 + members.count() // 50_000
-    rows = members.join(labelled.select("set_id", "point"), "set_id").withColumn(
+    rows = members.join(sets.select("set_id", "point"), "set_id").withColumn(
         "task", F.pmod(F.hash("key", "i", "j"), F.lit(tasks)))
 
     def search(frame: pd.DataFrame) -> pd.DataFrame:
@@ -236,10 +263,11 @@ def similar_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     docs = docs.select("id", "text")
     signed = stored(_signatures(docs, percent, _common_shingles(docs.select("text"), COMMON)), "signatures")
     first = signed.where("n > 0").groupBy("set_id").agg(F.min("id").alias("id"))
-    sets = stored(signed.join(first, ["set_id", "id"], "left_semi").dropDuplicates(["set_id"]), "sets")
+    sets = stored(signed.where("n > 0").dropDuplicates(["set_id"]), "sets")
     links = stored(_verified(_star_pairs(sets, percent), sets, docs, percent), "stars")
+    keyed = stored(_shared_keys(sets), "shared-keys")
     for most in (PROMISING, None):
-        found = _verified(_block_pairs(sets, components(links), percent, most), sets, docs, percent)
+        found = _verified(_block_pairs(sets, keyed, components(links), percent, most), sets, docs, percent)
         links = stored(links.union(found), "found-links")
     groups = components(links)
     linked = first.join(groups, F.col("set_id") == F.col("node"), "left").select(
