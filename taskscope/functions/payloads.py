@@ -20,10 +20,21 @@ def strip_json_space(payload: Column) -> Column:
     return F.btrim(payload, F.lit(JSON_WHITE_SPACE))
 
 
+def is_one_value(payload: Column) -> Column:
+    """Whether the text is exactly one JSON value, with nothing before or after it.
+
+    Lenient parsers stop at the end of the first value. Inside brackets, text that
+    follows it makes the array invalid or longer, so it can't go unnoticed.
+    """
+    t = strip_json_space(payload)
+    whole = F.get_json_object(F.concat(F.lit('{"v":'), t, F.lit("}")), "$.v").isNotNull() | (t == "null")
+    return (F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1) & whole
+
+
 def parsed(payload: Column) -> Column:
     """The payload, surrounding white space ignored, as a VARIANT; NULL if it is
     not valid JSON."""
-    return F.try_parse_json(strip_json_space(payload))
+    return F.when(is_one_value(payload), F.try_parse_json(strip_json_space(payload)))
 
 
 def elements(value: Column) -> Column:

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from taskscope.jobs.events import TASK_EVENT_FEED_SQL, load_feed
 from taskscope.jobs.inbox import INBOX_VIEW, TASK_INBOX_SQL, inbox_page_order, load_inbox
 from taskscope.jobs.inbox_views import INBOX_DECLARED_TYPES, NESTED_EXAMPLE_SPEC
+from taskscope.jobs.variables import latest_process_variable_rows
 from taskscope.operators import ordering as od
 from taskscope.operators.inbox import INBOX_COLUMNS
 from taskscope.plans.registry import QueryDefinition, QueryRegistry
 from taskscope.session import work_dir
 from taskscope.sources import sinks, snapshot
-from taskscope.sources.tables import read_table
 
 
 def raw_list_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,44 +88,19 @@ CUSTOM_VIEW_QUERY = {
     "query-columns": INBOX_DECLARED_TYPES,
 }
 
-# The requestId event feed as a registered query, over the raw tables.
-TASK_EVENTS_QUERY = {
-    "query-name": "filteredTaskEvents",
-    "query-source": "audit",
-    "query-expression": (
-        "SELECT te.task_id, te.id, te.log_time, te.type, ti.value, te.user_id "
-        "FROM task_variable ti JOIN (SELECT DISTINCT id, task_id, log_time, type, user_id "
-        "FROM task_event) te ON te.task_id = ti.task_id "
-        "WHERE ti.name = 'requestId' AND te.type IN ('ACTIVATED', 'STARTED', 'COMPLETED', 'ABORTED')"),
-    "query-target": "CUSTOM",
-    "query-columns": {"TASKID": "NUMBER", "ID": "NUMBER", "LOGTIME": "DATE", "TYPE": "LABEL",
-                      "VALUE": "LABEL", "USERID": "LABEL"},
-}
-
-# The registered query that returns the newest variable-log rows.
-LATEST_VARIABLES_QUERY = {
-    "query-name": "latestProcessVariables",
-    "query-source": "audit",
-    "query-expression": (
-        "SELECT process_instance_id, process_id, id, variable_id, value FROM variable_log "
-        "WHERE id IN (SELECT max(id) FROM variable_log GROUP BY variable_id, process_instance_id)"),
-    "query-target": "CUSTOM",
-    "query-columns": {"PROCESSINSTANCEID": "NUMBER", "ID": "NUMBER", "VALUE": "LABEL"},
-}
-
-
-def register_tables(spark: SparkSession, data_dir: str, *names: str) -> None:
-    """Expose audit tables as temporary views named like the tables."""
-    for name in names:
-        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+# Declared types of the registered event feed and of the newest process variables.
+FEED_TYPES = {"TASKID": "NUMBER", "ID": "NUMBER", "LOGTIME": "DATE", "TYPE": "LABEL",
+              "VALUE": "LABEL", "USERID": "LABEL"}
+LATEST_VARIABLE_TYPES = {"PROCESSINSTANCEID": "NUMBER", "ID": "NUMBER", "VALUE": "LABEL"}
 
 
 def _registry(spark: SparkSession, data_dir: str) -> QueryRegistry:
-    register_tables(spark, data_dir, "task_variable", "task_event", "variable_log")
     load_inbox(spark, data_dir).createOrReplaceTempView(INBOX_VIEW)
     registry = QueryRegistry(spark)
-    for doc in (CUSTOM_VIEW_QUERY, TASK_EVENTS_QUERY, LATEST_VARIABLES_QUERY):
-        registry.register(QueryDefinition.from_document(doc))
+    registry.register(QueryDefinition.from_document(CUSTOM_VIEW_QUERY))
+    registry.register_frame("filteredTaskEvents", load_feed(spark, data_dir), FEED_TYPES)
+    registry.register_frame("latestProcessVariables", latest_process_variable_rows(spark, data_dir),
+                            LATEST_VARIABLE_TYPES)
     return registry
 
 

@@ -1,10 +1,10 @@
 """Streaming jobs over a folder where table files land.
 
 Each job streams the table files of ``data_dir`` (new files are new rows),
-processes everything available, stops, and returns the stored result. Each
-call uses a new checkpoint and store under the session's checkpoint folder; the
-streaming functions underneath (``taskscope.streaming``) take a checkpoint and
-a store, and resume from them with only the files that arrived since.
+processes everything available, stops, and returns the stored result. By
+default each call starts anew, with a checkpoint and store under the session's
+checkpoint folder; a job given the ``state_dir`` of an earlier call goes on from
+there and reads only the files that arrived since.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taskscope.operators.events import FEED_VARIABLE
-from taskscope.session import path_size, work_dir
+from taskscope.session import list_folder, path_size, work_dir
 from taskscope.sources.tables import read_table, table_path
 from taskscope.streaming import jobs as sj
 from taskscope.streaming.inbox import InboxState, change_stream, keep_inbox_current
@@ -44,22 +44,28 @@ MAX_FILES_PER_TRIGGER = 1000
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """New rows of a table stored as one file or as a folder of files."""
+    path = table_path(data_dir, name)
+    if list_folder(spark, path) not in ([], [f"{name}.parquet"]):  # a file lists itself
+        return table_stream(spark, path, name, max_files_per_trigger=MAX_FILES_PER_TRIGGER)
     return table_stream(spark, data_dir, name, file_glob=f"{name}.parquet",
                         max_files_per_trigger=MAX_FILES_PER_TRIGGER)
 
 
-def stream_latest_task_variable(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_task_variable(spark: SparkSession, data_dir: str,
+        state_dir: str | None = None) -> DataFrame:
     """Stream task variables into a latest-value table; return the stored table."""
-    root = work_dir(spark, "stream_latest_task_variable")
+    root = state_dir or work_dir(spark, "stream_latest_task_variable")
     store = LatestStore(f"{root}/table", ["task_id", "name"])
     sj.latest_values(_stream(spark, data_dir, "task_variable"), ["task_id", "name"], store,
                      f"{root}/checkpoint").awaitTermination()
     return store.read(spark)
 
 
-def stream_latest_process_variable(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_process_variable(spark: SparkSession, data_dir: str,
+        state_dir: str | None = None) -> DataFrame:
     """Stream the process variable log into a latest-value table; return it."""
-    root = work_dir(spark, "stream_latest_process_variable")
+    root = state_dir or work_dir(spark, "stream_latest_process_variable")
     keys = ["process_instance_id", "variable_id"]
     store = LatestStore(f"{root}/table", keys)
     sj.latest_values(_stream(spark, data_dir, "variable_log"), keys, store,
@@ -67,10 +73,11 @@ def stream_latest_process_variable(spark: SparkSession, data_dir: str) -> DataFr
     return store.read(spark)
 
 
-def stream_task_event_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_task_event_feed(spark: SparkSession, data_dir: str,
+        state_dir: str | None = None) -> DataFrame:
     """Stream task events through the requestId feed into a folder; return its rows."""
     use_rocksdb_state(spark)
-    root = work_dir(spark, "stream_task_event_feed")
+    root = state_dir or work_dir(spark, "stream_task_event_feed")
     # The variable table is fixed while the stream runs: its requestId rows are
     # kept on the executors once instead of being re-read for every micro-batch.
     variables = (read_table(spark, data_dir, "task_variable")
@@ -84,10 +91,11 @@ def stream_task_event_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/feed")
 
 
-def stream_user_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_user_event_counts(spark: SparkSession, data_dir: str,
+        state_dir: str | None = None) -> DataFrame:
     """Stream task events into per-user, per-type counts; return the stored table."""
     use_rocksdb_state(spark)
-    root = work_dir(spark, "stream_user_event_counts")
+    root = state_dir or work_dir(spark, "stream_user_event_counts")
     store = LatestStore(f"{root}/table", ["user_id", "type"], order=None)
     sj.user_event_counts(_stream(spark, data_dir, "task_event"), store,
                          f"{root}/checkpoint").awaitTermination()

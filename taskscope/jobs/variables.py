@@ -52,10 +52,12 @@ def latest_process_variable_rows(spark: SparkSession, data_dir: str) -> DataFram
     return var.latest_rows(vl, ["variable_id", "process_instance_id"])
 
 
-# The registered query's own form: rows whose id is the greatest of their group.
+# Rows with no newer row of the same variable and instance; copies count once.
 LATEST_PROCESS_VARIABLE_ROWS_SQL = """
-SELECT DISTINCT process_instance_id, process_id, id, variable_id, value FROM variable_log
-WHERE id IN (SELECT max(id) FROM variable_log GROUP BY variable_id, process_instance_id)
+SELECT DISTINCT process_instance_id, process_id, id, variable_id, value FROM (
+  SELECT *, rank() OVER (PARTITION BY process_instance_id, variable_id ORDER BY id DESC NULLS LAST) AS age
+  FROM variable_log) v
+WHERE age = 1 AND id IS NOT NULL
 """
 
 

@@ -84,6 +84,11 @@ def _literal(value: Any, data_type: T.DataType) -> Column:
     return F.lit(value).cast(data_type)
 
 
+def _like_pattern(value) -> str:
+    """A pattern in which only ``%`` and ``_`` are special: a backslash stands for itself."""
+    return str(value).replace("\\", "\\\\")
+
+
 def _leaf(df: DataFrame, node: Mapping[str, Any]) -> Column:
     op = str(node.get("cond-operator", "")).upper()
     if op not in LEAF_OPERATORS:
@@ -103,9 +108,9 @@ def _leaf(df: DataFrame, node: Mapping[str, Any]) -> Column:
     if op in ("NOT_EQUALS_TO", "NOT_EQUALS"):
         return col != lits[0]
     if op in ("LIKE_TO", "LIKE"):
-        return col.like(str(values[0]))
+        return col.like(_like_pattern(values[0]))
     if op in ("ILIKE_TO", "ILIKE"):
-        return col.ilike(str(values[0]))
+        return col.ilike(_like_pattern(values[0]))
     if op == "GREATER_THAN":
         return col > lits[0]
     if op in ("GREATER_OR_EQUALS_TO", "GREATER_OR_EQUALS"):

@@ -44,7 +44,7 @@ def tables(spark):
         (4, 100, "count", "7"),
     ], "id long, process_instance_id long, variable_id string, value string")
     po = spark.createDataFrame([
-        (1, "rhpamAdmin"), (1, "group1_3"), (1, "group1_2"), (1, "group1_2"),
+        (1, "opsAdmin"), (1, "group1_3"), (1, "group1_2"), (1, "group1_2"),
     ], "task_id long, entity_id string")
     return task, audit, node_log, tv, vl, po
 
@@ -59,7 +59,7 @@ def test_inbox_rows_fan_out_drop_and_use_own_process(tables):
     first = by_task[1][0]
     assert first.request_id == "2" and first.facility_id == "2" and first.task_type is None
     assert first.stage == "review" and first.counter == "7"
-    assert first.potential_owners == "group1_2, group1_2, group1_3, rhpamAdmin"
+    assert first.potential_owners == "group1_2, group1_2, group1_3, opsAdmin"
     second = by_task[2][0]
     assert second.party_id == "3" and second.stage is None and second.counter == "5"
     assert second.potential_owners is None
@@ -77,10 +77,10 @@ def test_inbox_row_as_raw_list_matches_the_printed_shape(tables):
 @pytest.fixture(scope="module")
 def feed_tables(spark):
     events = spark.createDataFrame([
-        (80, 26, ts(1, 10), "ACTIVATED", "rhpamAdmin"),
-        (83, 27, ts(1, 11), "ACTIVATED", "rhpamAdmin"),
-        (83, 27, ts(1, 11), "ACTIVATED", "rhpamAdmin"),  # delivered twice
-        (84, 27, ts(1, 12), "CLAIMED", "rhpamAdmin"),    # not a feed type
+        (80, 26, ts(1, 10), "ACTIVATED", "opsAdmin"),
+        (83, 27, ts(1, 11), "ACTIVATED", "opsAdmin"),
+        (83, 27, ts(1, 11), "ACTIVATED", "opsAdmin"),  # delivered twice
+        (84, 27, ts(1, 12), "CLAIMED", "opsAdmin"),    # not a feed type
         (85, 28, ts(1, 13), "STARTED", None),
         (86, 29, ts(1, 14), "COMPLETED", "u2"),          # task without requestId
     ], "id long, task_id long, log_time timestamp, type string, user_id string")
@@ -101,7 +101,7 @@ def test_feed_pairs_every_version_and_latest_only_one(feed_tables):
 def test_latest_events_rank_newest_first_per_user(feed_tables):
     top = ev.latest_events(ev.event_feed(*feed_tables), k=2).collect()
     got = sorted((r.user_id, r.rank, r.id, r.value) for r in top)
-    assert got == [("rhpamAdmin", 1, 83, "1"), ("rhpamAdmin", 2, 83, "2")]
+    assert got == [("opsAdmin", 1, 83, "1"), ("opsAdmin", 2, 83, "2")]
     assert ev.latest_events(ev.event_feed(*feed_tables), k=2, users=["u2"]).count() == 0
 
 
@@ -177,13 +177,13 @@ def test_printed_inbox_row_is_reproduced(spark):
         "id long, task_id long, name string, value string")
     vl = spark.createDataFrame([(1, 7, "stage", "2")],
                                "id long, process_instance_id long, variable_id string, value string")
-    po = spark.createDataFrame([(27, "rhpamAdmin"), (27, "group1_3"), (27, "group1_2")],
+    po = spark.createDataFrame([(27, "opsAdmin"), (27, "group1_3"), (27, "group1_2")],
                                "task_id long, entity_id string")
     raw = json.loads(sinks.raw_list(ib.task_inbox(task, audit, node_log, tv, vl, po),
                                     ids_as_double=True).first().raw)
     assert raw == [27.0, "Another human description", None, "2", "2", "2", "2", "2", None,
                    None, 1632837600000, 1632147003000, "Ready", None,
-                   "group1_2, group1_3, rhpamAdmin"]
+                   "group1_2, group1_3, opsAdmin"]
 
 
 def test_with_sla_latest_only_keeps_the_newest_node_row(tables):
