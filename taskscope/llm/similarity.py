@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from taskscope.llm import shingles
 from taskscope.llm.components import components
 from taskscope.llm.python_code import ship
-from taskscope.llm.storage import read_corpus, stored
+from taskscope.llm.storage import discard, read_corpus, stored
 
 GROUPS = 128
 FANOUT = 16
@@ -94,7 +94,7 @@ def _common_shingles(texts: DataFrame, most: int) -> np.ndarray:
 
 
 def _signatures(docs: DataFrame, percent: int, common: np.ndarray) -> DataFrame:
-    """Per row: id, hash and size of its shingle set, its point, keys and marks.
+    """Per row: id, hash of its text, hash and size of its shingle set, its point, keys and marks.
 
     Two sets that reach the threshold share one of the first ``n - needed + 1``
     shingles of any common order; the order puts common shingles last. Marks are
@@ -120,11 +120,11 @@ def _signatures(docs: DataFrame, percent: int, common: np.ndarray) -> DataFrame:
                              keys.view(np.int64), turned.min(0).view(np.int64)))
             ids, sizes, points, keys, marks = zip(*rows, strict=True) if rows else ((),) * 5
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(points, pa.list_(pa.int32())),
+                [batch.column(0), batch.column(2), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(points, pa.list_(pa.int32())),
                  pa.array(keys, pa.list_(pa.int64())), pa.array(marks, pa.list_(pa.int64()))],
-                ["id", "set_id", "n", "point", "keys", "marks"])
+                ["id", "text_hash", "set_id", "n", "point", "keys", "marks"])
 
-    return docs.mapInArrow(sign, "id long, set_id long, n long, point array<int>, keys array<long>, marks array<long>")
+    return docs.mapInArrow(sign, "id long, text_hash long, set_id long, n long, point array<int>, keys array<long>, marks array<long>")
 
 
 def _may_reach(a: str, b: str, percent: int) -> Column:
@@ -133,42 +133,64 @@ def _may_reach(a: str, b: str, percent: int) -> Column:
     return (100 + percent) * shared >= percent * (F.col(f"{a}.n") + F.col(f"{b}.n"))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose shingle sets reach the threshold."""
-    pairs = stored(pairs, "pairs")
-    wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-    wanted = stored(sets.select("id", "set_id").join(wanted, "set_id"), "wanted-sets")
-    if wanted.count() <= SENT:  # a few megabytes: the texts then needn't be shuffled to find these
-        wanted = F.broadcast(wanted)
-    texts = docs.join(wanted, "id").select("set_id", "text")
+def _numbered(groups: np.ndarray) -> np.ndarray:
+    """Sorted 16-bit groups made distinct: the second shingle of a group differs from its first."""
+    groups = groups.view(np.uint16)
+    return groups.astype(np.int64) << 32 | np.arange(len(groups)) - np.searchsorted(groups, groups)
 
-    def full(batches):
-        for batch in batches:
-            found = [s.view(np.int64) for s in shingles.shingle_sets(batch.column(1))]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(s) for s in found], pa.int64()), pa.array(found, pa.list_(pa.int64()))],
-                ["set_id", "n", "shingles"])
 
-    full_sets = stored(texts.mapInArrow(full, "set_id long, n long, shingles array<long>").dropDuplicates(["set_id"]), "shingle-sets")
-    # The pairs are dealt out over a square of cells, and each cell gets a set once for all its pairs there.
-    side = 1 + full_sets.count() // CELL
-    cell = F.pmod(F.hash("a"), F.lit(side)) * side + F.pmod(F.hash("b"), F.lit(side))
-    placed = pairs.withColumn("cell", cell)
-    needed = placed.select("cell", F.col("a").alias("set_id")).union(placed.select("cell", "b")).distinct().join(full_sets, "set_id").withColumnRenamed("cell", "room")
+def _reaching(pairs: DataFrame, sets: DataFrame, percent: int, cell_sets: int, grouped: bool = False) -> DataFrame:
+    """The pairs (``a``, ``b``) whose ``items`` in ``sets`` reach the threshold.
+
+    The pairs are dealt out over a square of cells with about ``cell_sets`` sets
+    a side, and each cell gets a set once for all its pairs there. ``grouped``
+    items are 16-bit groups of shingles, of which a set may have several alike.
+    """
+    side = 1 + sets.count() // cell_sets
+    placed = pairs.withColumn("cell", F.pmod(F.hash("a"), F.lit(side)) * side + F.pmod(F.hash("b"), F.lit(side)))
+    needed = (placed.select("cell", F.col("a").alias("set_id")).union(placed.select("cell", "b")).distinct()
+              .join(sets, "set_id").withColumnRenamed("cell", "room"))
 
     def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        known = dict(zip(right["set_id"], right["shingles"], strict=True))
+        known = {i: _numbered(x) if grouped else x for i, x in zip(right["set_id"], right["items"], strict=True)}
         kept = np.zeros(len(left), bool)
         for k, (a, b) in enumerate(zip(left["a"], left["b"], strict=True)):
-            if a in known and b in known:
-                x, y = known[a], known[b]
-                shared = len(np.intersect1d(x, y, assume_unique=True))
-                kept[k] = (100 + percent) * shared >= percent * (len(x) + len(y))
+            x, y = known[a], known[b]
+            shared = len(np.intersect1d(x, y, assume_unique=True))
+            kept[k] = (100 + percent) * shared >= percent * (len(x) + len(y))
         return left.loc[kept, ["a", "b"]]
 
     return placed.groupBy("cell").cogroup(needed.groupBy("room")).applyInPandas(compare, "a long, b long")
 
 
+def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose shingle sets reach the threshold, stored.
+
+    Most pairs that the points allow fail by little. Counts over 65,536 groups
+    bound the shared part far closer and take a quarter of the room of shingles,
+    so only the pairs that pass these are compared shingle by shingle.
+    """
+    pairs = stored(pairs, "pairs")
+    ids = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
+    wanted = stored(sets.select("id", "text_hash", "set_id").join(ids, "set_id"), "wanted-sets")
+    few = wanted.count() <= SENT  # a few megabytes: the texts then needn't be shuffled to find these
+    found = (F.broadcast(wanted) if few else wanted).alias("w")
+    same = F.col("d.id").eqNullSafe(F.col("w.id")) & (F.col("d.text_hash") == F.col("w.text_hash"))
+    texts = docs.alias("d").join(found, same).select("set_id", "text").dropDuplicates(["set_id"])
+
+    def full(batches):
+        for batch in batches:
+            items = [s.view(np.int64) for s in shingles.shingle_sets(batch.column(1))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(items, pa.list_(pa.int64()))], ["set_id", "items"])
+
+    full_sets = stored(texts.mapInArrow(full, "set_id long, items array<long>"), "shingle-sets")
+    groups = full_sets.select("set_id", F.transform("items", lambda x: F.shiftright(x, 48).cast("short")).alias("items"))
+    close = stored(_reaching(pairs, groups, percent, 4 * CELL, grouped=True), "close-pairs")
+    links = stored(_reaching(close, full_sets, percent, CELL), "links")
+    discard(pairs, wanted, full_sets, close)
+    return links
+
+
 def _labelled(sets: DataFrame, groups: DataFrame) -> DataFrame:
     """The sets with the ``component`` they are in so far."""
     return sets.join(groups, F.col("set_id") == F.col("node"), "left").withColumn(
@@ -260,21 +282,23 @@ def similar_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     threshold is compared, so no link between groups is lost.
     """
     ship(shingles.__name__, __name__)
-    docs = docs.select("id", "text")
+    docs = docs.select("id", "text", F.xxhash64("text").alias("text_hash"))
     signed = stored(_signatures(docs, percent, _common_shingles(docs.select("text"), COMMON)), "signatures")
-    first = signed.where("n > 0").groupBy("set_id").agg(F.min("id").alias("id"))
+    sized = stored(signed.select("id", "set_id", "n"), "sizes")
     sets = stored(signed.where("n > 0").dropDuplicates(["set_id"]), "sets")
-    links = stored(_verified(_star_pairs(sets, percent), sets, docs, percent), "stars")
+    discard(signed)
+    links = _verified(_star_pairs(sets, percent), sets, docs, percent)
     keyed = stored(_shared_keys(sets), "shared-keys")
     for most in (PROMISING, None):
-        found = _verified(_block_pairs(sets, keyed, components(links), percent, most), sets, docs, percent)
-        links = stored(links.union(found), "found-links")
+        links = links.union(_verified(_block_pairs(sets, keyed, components(links), percent, most), sets, docs, percent))
+    discard(sets, keyed)
+    first = sized.where("n > 0").groupBy("set_id").agg(F.min("id").alias("id"))
     groups = components(links)
     linked = first.join(groups, F.col("set_id") == F.col("node"), "left").select(
         "set_id", "id", F.coalesce("component", "set_id").alias("component"))
     smallest = linked.groupBy("component").agg(F.min("id").alias("group"))
     by_set = linked.join(smallest, "component").select("set_id", "group")
-    return signed.select("id", "set_id", "n").join(by_set, "set_id", "left").select(
+    return sized.join(by_set, "set_id", "left").select(
         "id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("group")).otherwise(F.col("id")).alias("group"))
 
 
