@@ -17,6 +17,8 @@ BAD_CLASS, GOOD_CLASS = 0, 1
 # Frequent function words of English, German, French and Spanish: running text holds some.
 COMMON_WORDS = ("the of and to in is that for with der die und von zu den mit ist "
                 "le la les des et une que pour el los las del y por con una").split()
+# What the texts with these words are written with tells whether another text is in one of their languages.
+FAMILIAR_WORDS = 10_000
 
 
 def _doubled(hashes: Column, step: int) -> Column:
@@ -47,24 +49,49 @@ def _repeated_words(windows: Column) -> Column:
         lambda s: s["n"])
 
 
+def _plain_words(text: str) -> Column:
+    """The words in lower case, without digits, marks and symbols."""
+    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{M}]+"), "")
+
+
+def familiar_words(docs: DataFrame, text: str = "text") -> list[str]:
+    """The words that most texts use which hold many common words.
+
+    A word counts only if most of the texts it occurs in are such texts, so the
+    words of other languages stay out, however many texts those have.
+    """
+    common = F.size(F.filter("words", lambda w: w.isin(COMMON_WORDS)))
+    found = (docs.select(_plain_words(text).alias("words"))
+             .select((common * 20 >= F.size("words")).cast("int").alias("running"), F.array_distinct("words").alias("words"))
+             .select("running", F.explode("words").alias("word"))
+             .where(F.length("word") > 1)
+             .groupBy("word").agg(F.sum("running").alias("running"), F.count("*").alias("n"))
+             .where((F.col("running") > 1) & (2 * F.col("running") > F.col("n")))
+             .orderBy(F.desc("running"), "word").limit(FAMILIAR_WORDS).collect())
+    return [r["word"] for r in found]
+
+
 def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     """Each row packed as ``row``, with statistics of its whole text.
 
     Packing keeps the input's columns apart from the statistics, whatever they
-    are called. A null text counts as empty: all statistics are zero.
+    are called. A null text counts as empty: all statistics are zero. Reads the
+    texts twice: first for the words that are familiar in them.
     """
     def count_of(characters: str) -> Column:
         return F.regexp_count("marked", F.lit(characters)).cast("long")
 
     # The hashes of the common words, as they are and capitalised.
     common = [F.xxhash64(F.lit(w)) for word in COMMON_WORDS for w in (word, word.capitalize())]
+    # One literal, split when the query is planned: thousands of single ones slow planning down.
+    familiar = F.split(F.lit(" ".join([*COMMON_WORDS, *familiar_words(docs, text)])), " ")
     return (
         docs.select(F.struct("*").alias("row"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-        .select("row", F.array_remove(F.split("text", SPACE), "").alias("words"),
+        .select("row", "text", F.array_remove(F.split("text", SPACE), "").alias("words"),
                 F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")).alias("lines"),
                 # Only the characters that are counted, so each count reads a short string.
                 F.regexp_replace("text", "[^A-Z!?#*$%&|<>]+", "").alias("marked"))
-        .select("row",
+        .select("row", "text",
                 F.size("words").cast("long").alias("n_words"),
                 F.length(F.concat_ws("", "words")).cast("long").alias("word_chars"),
                 count_of("[#*$%&|<>]").alias("n_symbols"),
@@ -75,6 +102,11 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
                 F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
         .withColumn("n_distinct", F.size(F.array_distinct("hashes")).cast("long"))
         .withColumn("n_common", F.size(F.filter("hashes", lambda h: h.isin(common))).cast("long"))
+        # Few common words say something only in a language that has some, or where no word has letters.
+        .withColumn("text", F.when(F.col("n_common") * 50 < F.col("n_words"), F.array_distinct(_plain_words("text"))))
+        .withColumn("lacks_common", F.coalesce(F.transform(
+            F.array("text"), lambda t: 5 * F.size(F.array_intersect(t, familiar)) >= F.size(t))[0], F.lit(False)))
+        .drop("text")
         .withColumn("hashes", _doubled(F.col("hashes"), 1))
         .withColumn("hashes", _doubled(F.col("hashes"), 2))
         # A window of eight words repeats only if its first four do: most texts end here.
@@ -107,7 +139,7 @@ def rule_votes() -> dict[str, Column]:
         "capitals": _vote(c("n_capitals") * 10 > c("word_chars") * 3, c("n_capitals") * 10 <= c("word_chars")),
         "marks": _vote(c("n_marks") * 5 > c("n_words"), c("n_marks") * 50 <= c("n_words")),
         "variety": _vote(c("n_distinct") * 10 < c("n_words"), c("n_distinct") * 5 >= c("n_words")),
-        "common words": _vote(c("n_common") * 50 < c("n_words"), c("n_common") * 20 >= c("n_words")),
+        "common words": _vote(c("lacks_common"), c("n_common") * 20 >= c("n_words")),
     }
 
 

@@ -5,6 +5,7 @@ All texts, chats and personal data here are made up for the tests.
 
 import collections
 import os
+import random
 import re
 
 import pytest
@@ -55,6 +56,22 @@ def test_statistics_match_brute_force(spark):
         assert (row["n_words"], row["n_repeat_words"], row["word_chars"]) == (len(words), len(covered), sum(map(len, words)))
 
 
+def test_clean_text_without_listed_common_words_is_good(spark):
+    names = [f"{a}{b}" for a in ("river", "stone", "market", "garden", "winter") for b in ("side", "gate", "light", "yard")]
+    draw = random.Random(1)
+    english = [" ".join(f"the {draw.choice(names)} of {draw.choice(names)} and" for _ in range(12)) for _ in range(60)]
+    lists = [" ".join(f"{names[(i + k) % 20]}### |" for k in range(20)) for i in range(6)]
+    polish = ("Wczoraj po południu poszliśmy razem na spacer do lasu, ponieważ pogoda była bardzo ładna i nikt nie chciał "
+              "siedzieć w domu. Po drodze spotkaliśmy sąsiada, który opowiadał nam o swojej pracy.")
+    russian = ("Вчера после обеда мы вместе пошли гулять в лес, потому что погода была очень хорошая и никто не хотел "
+               "сидеть дома. По дороге мы встретили соседа, который рассказал нам о своей работе.")
+    docs = texts(spark, [*english, *lists, polish, russian])
+    vote = quality.rule_votes()["common words"].alias("vote")
+    votes = {r.id: r.vote for r in quality.text_statistics(docs).select("row.id", vote).collect()}
+    assert [votes[i] for i in range(60, 68)] == [quality.BAD] * 6 + [quality.ABSTAIN] * 2
+    assert {r.id for r in quality.keep_good(docs).collect()} == {*range(60), 66, 67}
+
+
 def test_label_model_learns_which_rules_to_trust():
     model = quality.LabelModel.fit({(2, 2, 2): 90, (0, 0, 2): 8, (0, 0, 0): 2})
     assert model.probability((2, 2, 2)) > 0.9 > 0.1 > model.probability((0, 0, 2))
