@@ -19,12 +19,17 @@ def signatures(text: str | Column) -> Column:
 
     Case and everything but letters and digits are ignored. Each common word,
     and the start of the text, is a spot; its signature is the chain of the next
-    three other words, or of fewer at the end. A null text counts as empty; a
+    three other words, or of fewer at the end. Where more than three words pass
+    without a common one, each further word is a spot too, so every word of a text
+    in any language is part of a signature. A null text counts as empty; a
     text without other words has no signature.
     """
     text = F.lower(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")))
     words = F.concat(F.lit(f"{SPOT} "), F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     spots = F.regexp_replace(words, rf"(?<= )(?:{'|'.join(dict.fromkeys(ANCHORS))})(?= )", SPOT)
+    # The first match reads three words after a spot; the next ones go on from there, word by word.
+    spots = F.regexp_replace(
+        spots, rf"((?:{SPOT}(?: [^ {SPOT}]++){{{CHAIN}}}|\G(?!\A) [^ {SPOT}]++))(?= [^ {SPOT}])", f"$1 {SPOT}")
     chains = F.regexp_extract_all(
         spots, F.lit(rf"{SPOT}(?=((?:[ {SPOT}]*+[^ {SPOT}]++){{1,{CHAIN}}}))"), F.lit(1))
     return F.sort_array(F.array_distinct(F.transform(chains, lambda c: F.hash(F.translate(c, SPOT + " ", " ")))))

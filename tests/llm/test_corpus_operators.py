@@ -142,6 +142,14 @@ def test_toxicity_on_held_out_texts(spark):
     assert 0 <= toxicity.train([]).score("") <= 1
 
 
+def test_signatures_read_texts_without_common_words_to_the_end(spark):
+    words = [f"слово{i}" for i in range(40)]
+    values = [" ".join(words), " ".join(words[:20] + [f"другое{i}" for i in range(20)]), " ".join(["новое", "начало", *words[3:]])]
+    signed = texts(spark, values).agg(F.sort_array(F.collect_list(F.struct("id", spots.signatures("text").alias("s"))))["s"].alias("s"))
+    end, opening = signed.select(*[spots.likeness(F.col("s")[0], F.col("s")[i]) for i in (1, 2)]).first()
+    assert 0.2 < end < 0.5 and 0.8 < opening < 1
+
+
 def test_similar_fingerprints_match_brute_force(spark):
     values = [*ODD_TEXTS, *["the " + " the ".join(f"a{i} b{i} c{i}" for i in range(k, 40 + k // 3)) for k in range(8)]]
     signed = texts(spark, values).select("id", spots.signatures("text").alias("signatures"))
