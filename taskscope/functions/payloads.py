@@ -1,18 +1,17 @@
 """Checks of JSON payload text, evaluated in the JVM.
 
-A payload is parsed once into a VARIANT (``try_parse_json``), which is NULL for
-text that is not JSON; the array test and the element count read the parsed
-value without parsing again.
+Objects may repeat a key; the last value counts. ``NaN``, single quotes and text after
+a value are not JSON.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-
 # White space around a JSON text: space, tab, line feed and carriage return.
 JSON_WHITE_SPACE = " \t\n\r"
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def strip_json_space(payload: Column) -> Column:
@@ -20,51 +19,38 @@ def strip_json_space(payload: Column) -> Column:
     return F.btrim(payload, F.lit(JSON_WHITE_SPACE))
 
 
-def is_one_value(payload: Column) -> Column:
-    """Whether the text is exactly one JSON value, with nothing before or after it.
+def read_json(payload: Column, kind: str) -> Column:
+    """The payload as a value of type ``kind``; NULL if it is not exactly one JSON value of it.
 
-    Lenient parsers stop at the end of the first value. Inside brackets, text that
-    follows it makes the array invalid or longer, so it can't go unnoticed.
+    Parsers stop at the end of the first value, so the text is read as a field of an
+    object, where anything that follows breaks the syntax, and as the only item of a list,
+    where it can't close the object itself.
     """
-    t = strip_json_space(payload)
-    whole = F.get_json_object(F.concat(F.lit('{"v":'), t, F.lit("}")), "$.v").isNotNull() | (t == "null")
-    return (F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1) & whole
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    text = strip_json_space(payload)
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.when(alone, F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), f"struct<value: {kind}>", STRICT)["value"])
 
 
 def parsed(payload: Column) -> Column:
-    """The payload, surrounding white space ignored, as a VARIANT; NULL if it is
-    not valid JSON."""
-    return F.when(is_one_value(payload), F.try_parse_json(strip_json_space(payload)))
-
-
-def elements(value: Column) -> Column:
-    """The top-level elements of a parsed JSON array; NULL for any other value."""
-    return F.try_variant_get(value, "$", "array<variant>")
+    """The payload as a VARIANT; NULL if it is not valid JSON."""
+    return read_json(payload, "variant")
 
 
-def is_array_text(payload: Column) -> Column:
-    """The trimmed text is bracketed like an array (guards against trailing text
-    that a lenient parser would ignore)."""
-    t = strip_json_space(payload)
-    return t.startswith("[") & t.endswith("]")
+def array_items(payload: Column) -> Column:
+    """The elements of a payload that is a JSON array as ``array<variant>``, else NULL."""
+    return read_json(payload, "array<variant>")
 
 
-def array_items(payload: Column, value: Column | None = None) -> Column:
-    """The elements of a payload that is a JSON array, else NULL. ``value`` is the
-    payload already parsed (``parsed``), to parse each payload only once."""
-    return F.when(is_array_text(payload), elements(parsed(payload) if value is None else value))
+def item_count(items: Column) -> Column:
+    """Number of ``array_items``; NULL if there is no array."""
+    return F.when(items.isNotNull(), F.size(items))
 
 
-def item_count(payload: Column, value: Column | None = None) -> Column:
-    """Number of top-level elements of a payload that is a JSON array; NULL for a
-    NULL payload, invalid JSON or any other JSON value."""
-    return F.size(array_items(payload, value)).cast("int")
+def payload_error(payload: Column, items: Column) -> Column:
+    """Why a payload has no ``array_items``: NULL_PAYLOAD, BAD_JSON or NOT_A_LIST; NULL if it has.
 
-
-def payload_error(payload: Column, value: Column | None = None) -> Column:
-    """Why a payload is not a JSON array: NULL_PAYLOAD, BAD_JSON or NOT_A_LIST;
-    NULL when it is one."""
-    value = parsed(payload) if value is None else value
-    return (F.when(payload.isNull(), F.lit("NULL_PAYLOAD"))
-            .when(value.isNull(), F.lit("BAD_JSON"))
-            .when(elements(value).isNull() | ~is_array_text(payload), F.lit("NOT_A_LIST")))
+    Only payloads without items are parsed again to tell the last two apart.
+    """
+    other = F.coalesce(parsed(payload).isNotNull() | (strip_json_space(payload) == "null"), F.lit(False))
+    return F.when(items.isNull(), F.when(payload.isNull(), "NULL_PAYLOAD").when(other, "NOT_A_LIST").otherwise("BAD_JSON"))

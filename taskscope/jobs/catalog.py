@@ -6,11 +6,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taskscope.jobs import events, inbox, inbox_views, inventory, items, outputs, streams, tasks, variables
+from taskscope.jobs import (
+    cases, events, exports, history, inbox, inbox_views, inventory, items, outputs, streams, tasks, variables,
+)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (inbox, inbox_views, events, variables, tasks, items, inventory, outputs, streams)
+_MODULES = (inbox, inbox_views, events, variables, history, tasks, cases, items, inventory, exports, outputs, streams)
 _HELPERS = {"load_inbox", "load_feed", "inbox_page_order", "inbox_sql_where", "register_tables"}
 
 

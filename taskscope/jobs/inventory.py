@@ -124,7 +124,7 @@ WITH w AS (
   SELECT server_id, group_id, artifact_id, 'UNDEPLOY', old FROM w
     WHERE lower(v) <> lower(old) AND old <> ''
 )
-SELECT server_id, group_id, artifact_id, action, version, artifact_id || '_' || version AS container_id
+SELECT DISTINCT server_id, group_id, artifact_id, action, version, artifact_id || '_' || version AS container_id
 FROM acts
 """
 
@@ -143,6 +143,18 @@ WHERE NOT EXISTS (SELECT 1 FROM cur WHERE cur.server_id = f.server_id
 """
 
 
+def container_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each container of the fleet, how many servers run it and how many lack it."""
+    return inv.container_coverage(read_table(spark, data_dir, "server_reply"))
+
+
+CONTAINER_COVERAGE_SQL = f"""
+SELECT container_id, count(DISTINCT server_id) AS listed_on,
+       (SELECT count(*) FROM ({_CURRENT_SQL}) c) - count(DISTINCT server_id) AS missing_on
+FROM ({_CURRENT_ROWS_SQL}) r WHERE container_id IS NOT NULL GROUP BY container_id
+"""
+
+
 def replica_version_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Artifacts the fleet currently runs at more than one version."""
     return inv.version_skew(read_table(spark, data_dir, "server_reply"))

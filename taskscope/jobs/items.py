@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from taskscope.functions.payloads import item_count
+from taskscope.functions.payloads import array_items, item_count
 from taskscope.operators import items as it
 from taskscope.session import work_dir
 from taskscope.sources.tables import read_table
@@ -29,7 +29,7 @@ def items_loader_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_item_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of top-level items of every payload that is a JSON array."""
     payloads = read_table(spark, data_dir, "item_payload")
-    return payloads.select("id", item_count(payloads["payload"]).alias("item_count"))
+    return payloads.select("id", item_count(array_items(payloads["payload"])).alias("item_count"))
 
 
 JSON_ITEM_COUNT_SQL = """

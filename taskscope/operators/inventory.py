@@ -121,7 +121,8 @@ def release_plan(hosts: DataFrame, replies: DataFrame) -> DataFrame:
     Per server and wanted release, against the version the server runs now
     (both trimmed): the same version (case ignored) gives REPLACE; otherwise
     DEPLOY the wanted version and UNDEPLOY the old one if there is one. Each
-    server is judged on its own inventory.
+    server is judged on its own inventory, and each action is named once, even if the
+    manifest repeats a release with other white space.
     """
     current = current_replies(replies)
     wanted = manifest_entries(hosts).join(current.select("server_id"), "server_id", "left_semi")
@@ -141,7 +142,7 @@ def release_plan(hosts: DataFrame, replies: DataFrame) -> DataFrame:
     return rows.select("server_id", "group_id", "artifact_id",
                        F.col("_a.action").alias("action"), F.col("_a.version").alias("version"),
                        F.concat(F.col("artifact_id"), F.lit("_"), F.col("_a.version"))
-                       .alias("container_id"))
+                       .alias("container_id")).distinct()
 
 
 def bootstrap_plan(hosts: DataFrame, replies: DataFrame) -> DataFrame:
@@ -189,6 +190,19 @@ def container_drift(replies: DataFrame) -> DataFrame:
     return missing.join(ranked, "rank", "inner").select("server_id", "container_id")
 
 
+def container_coverage(replies: DataFrame) -> DataFrame:
+    """Per container in the fleet, how many servers list it now and how many do not.
+
+    One row per container however large the fleet is, unlike ``container_drift``, which
+    names every pair.
+    """
+    current = current_replies(replies)
+    listed = inventory_of(current).where("container_id is not null").select("server_id", "container_id").distinct()
+    size = current.agg(F.count("*")).scalar()
+    return listed.groupBy("container_id").agg(F.count("*").alias("listed_on")).withColumn(
+        "missing_on", size - F.col("listed_on"))
+
+
 def version_skew(replies: DataFrame) -> DataFrame:
     """Artifacts that fleet servers currently run at two or more versions
     (trimmed, case ignored), with the sorted versions and the number of servers."""

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from taskscope.functions.payloads import array_items, item_count, parsed, payload_error
+from taskscope.functions.payloads import array_items, item_count, payload_error
 
 # Fields of an item and their types.
 ITEM_FIELDS = {
@@ -42,18 +42,15 @@ def decode_items(work_items: DataFrame, payload: str = "payload", key: str = "id
     one column per field (NULL when missing, NULL or of another type);
     ``quarantine`` has ``key``, the payload and ``reason``.
     """
-    # Each payload is parsed once; the check and the items both read the parsed value.
-    with_value = work_items.select(key, payload, parsed(F.col(payload)).alias("_value"))
-    checked = with_value.withColumn("reason", payload_error(F.col(payload), F.col("_value")))
-    good = checked.where(F.col("reason").isNull())
-    exploded = good.select(key, F.posexplode(array_items(F.col(payload), F.col("_value")))
-                           .alias("pos", "_item"))
-    items = exploded.select(
+    items = array_items(F.col(payload))
+    exploded = work_items.select(key, F.posexplode(items).alias("pos", "_item"))
+    rows = exploded.select(
         key, F.col("pos").cast("int").alias("pos"),
         *[F.try_variant_get(F.col("_item"), f"$.{name}", dtype).alias(name)
           for name, dtype in fields.items()])
-    quarantine = checked.where(F.col("reason").isNotNull()).drop("_value")
-    return items, quarantine
+    quarantine = (work_items.select(key, payload, payload_error(F.col(payload), items).alias("reason"))
+                  .where(F.col("reason").isNotNull()))
+    return rows, quarantine
 
 
 def loader_results(work_items: DataFrame, required: Sequence[str] = ("name",),
@@ -69,15 +66,12 @@ def loader_results(work_items: DataFrame, required: Sequence[str] = ("name",),
         cond = F.col(name).isNull()
         label = F.lit(f"MISSING_{name.upper()}")
         error = F.when(cond, label) if error is None else error.when(cond, label)
-    value = F.col("_value")
-    payload_problem = payload_error(F.col(payload), value)
+    payload_problem = payload_error(F.col(payload), F.col("_items"))
     error = payload_problem if error is None else F.coalesce(
         error.otherwise(F.lit(None)), payload_problem)
-    with_value = work_items.withColumn("_value", parsed(F.col(payload)))
-    return (with_value.select("*", error.alias("error"))
-            .withColumn("no_of_items",
-                        F.when(F.col("error").isNull(), item_count(F.col(payload), value)))
-            .drop("_value"))
+    return (work_items.withColumn("_items", array_items(F.col(payload))).select("*", error.alias("error"))
+            .withColumn("no_of_items", F.when(F.col("error").isNull(), item_count(F.col("_items"))))
+            .drop("_items"))
 
 
 def apply_handler(work_items: DataFrame, handler: Callable[[Mapping[str, Any]], Mapping[str, Any]],
@@ -148,6 +142,11 @@ class WorkItemError(Exception):
         self.code = code
 
 
+def _no_constant(name: str) -> None:
+    """NaN and infinities are not JSON, though Python reads them."""
+    raise ValueError(f"{name} is not JSON")
+
+
 def items_loader_handler(params: Mapping[str, Any]) -> dict[str, Any]:
     """The items loader as a work-item handler: decode the payload, count its items.
 
@@ -160,7 +159,7 @@ def items_loader_handler(params: Mapping[str, Any]) -> dict[str, Any]:
     if payload is None:
         raise WorkItemError("NULL_PAYLOAD")
     try:
-        items = json.loads(payload.strip(" \t\n\r"))
+        items = json.loads(payload.strip(" \t\n\r"), parse_constant=_no_constant)
     except ValueError as exc:
         raise WorkItemError("BAD_JSON", str(exc)) from None
     if not isinstance(items, list):

@@ -10,12 +10,12 @@ is hot, and the only data brought together is one count per partition.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from taskscope.session import checkpoint_root
+from taskscope.session import checkpointed
 
 # Pages ending beyond this many rows are cut from global positions instead of
 # a top-k, so no task ever holds more than this many candidate rows.
@@ -39,17 +39,6 @@ def order(df: DataFrame, by: str, ascending: bool = True,
     return df.orderBy(*order_columns(by, ascending, tie_break))
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder, cutting its lineage.
-
-    Positions depend on which rows land in which partition, so the sorted rows
-    are stored once and every later use reads the same partitions, also when
-    an executor is lost and a stage is retried.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def with_position(df: DataFrame, keys: Sequence[Column], name: str = "position") -> DataFrame:
     """Add the 1-based place of every row in the order of ``keys``.
 
@@ -60,7 +49,7 @@ def with_position(df: DataFrame, keys: Sequence[Column], name: str = "position")
     keeps the sorted partitions: positions grow with the partition index.
     """
     mono_bits = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
-    tagged = _checkpoint(df.orderBy(*keys).select(
+    tagged = checkpointed(df.orderBy(*keys).select(
         "*",
         F.spark_partition_id().alias("__part"),
         F.monotonically_increasing_id().alias("__mono"),
@@ -111,7 +100,7 @@ def previous_value(df: DataFrame, group: Sequence[str], order_col: str, value: s
     ``has_previous`` tells a first row from one whose previous value is NULL.
     """
     keys = [F.col(g).asc_nulls_last() for g in group] + [F.col(order_col).asc_nulls_last()]
-    tagged = _checkpoint(df.orderBy(*keys).select(
+    tagged = checkpointed(df.orderBy(*keys).select(
         "*", F.spark_partition_id().alias("__part"), F.monotonically_increasing_id().alias("__mono")))
     carried = F.struct(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(group)],
                        F.col(value).alias("_v"))
@@ -129,3 +118,41 @@ def previous_value(df: DataFrame, group: Sequence[str], order_col: str, value: s
             .withColumn(has_previous, F.coalesce(prev.isNotNull() & same, F.lit(False)))
             .withColumn(alias, F.when(F.col(has_previous), prev["_v"]))
             .drop("__part", "__mono", "__prev_row", "__carry"))
+
+
+def running(df: DataFrame, group: Sequence[str], order_by: Sequence[str], value: Column, name: str,
+            fold: Callable[[Column], Column] = F.max,
+            combine: Callable[[Column, Column], Column] = F.greatest) -> DataFrame:
+    """Add what ``fold`` gives over the rows of a row's group up to that row.
+
+    Rows are ordered by ``order_by``, NULLS FIRST, and the order must be unique where it
+    matters. As in ``previous_value``, a hot group is spread over range partitions: each
+    partition folds its own rows, and the first group of a partition takes what earlier
+    partitions hold of it from a table with one row per partition. ``combine`` joins the
+    two parts; neither may be NULL where the other has a value.
+    """
+    tagged = checkpointed(df.withColumn("__value", value).orderBy(*group, *order_by).select(
+        "*", F.struct(*group).alias("__group"), F.spark_partition_id().alias("__part"),
+        F.monotonically_increasing_id().alias("__mono")))
+    so_far = Window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = tagged.withColumn("__inside", fold("__value").over(
+        so_far.partitionBy("__part", "__group").orderBy("__mono")))
+    ends = tagged.groupBy("__part").agg(F.min_by("__group", "__mono").alias("first"), F.max_by("__group", "__mono").alias("last"))
+    last = F.col("__group").eqNullSafe(F.col("last"))
+    totals = tagged.join(F.broadcast(ends), "__part").where(last).groupBy("__part", F.col("last").alias("__group")).agg(
+        fold("__value").alias("total"))
+    # Two rows per partition: what it adds to its last group, and the first group that asks for earlier parts.
+    steps = totals.withColumn("asks", F.lit(False)).unionByName(
+        ends.select("__part", F.col("first").alias("__group"), F.lit(True).alias("asks")), allowMissingColumns=True)
+    earlier = steps.withColumn("__earlier", fold("total").over(
+        Window.partitionBy("__group").orderBy("__part", F.col("asks").desc()).rowsBetween(Window.unboundedPreceding, -1)))
+    carried = earlier.where("asks and __earlier is not null").select("__part", F.col("__group").alias("__from"), "__earlier")
+    joined = inside.join(F.broadcast(carried), "__part", "left")
+    continues = F.col("__earlier").isNotNull() & F.col("__group").eqNullSafe(F.col("__from"))
+    return (joined.withColumn(name, F.when(continues, combine(F.col("__earlier"), F.col("__inside"))).otherwise(F.col("__inside")))
+            .drop("__value", "__group", "__part", "__mono", "__inside", "__from", "__earlier"))
+
+
+def position_in_group(df: DataFrame, group: Sequence[str], order_by: Sequence[str], name: str = "position") -> DataFrame:
+    """Add the 1-based place of every row in its group, in ascending order of ``order_by``."""
+    return running(df, group, order_by, F.lit(1).cast("long"), name, F.sum, lambda earlier, inside: earlier + inside)

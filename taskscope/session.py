@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC for instants, AQE for runtime re-planning
 # (coalescing small shuffle partitions, splitting skewed join partitions and
@@ -60,6 +60,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Store ``df`` in the shared checkpoint folder and cut its lineage.
+
+    For rows that must not change between uses, such as those that depend on which
+    partition they land in, and for steps that a loop repeats. A lost executor
+    costs only its running tasks.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system Spark can reach.
 

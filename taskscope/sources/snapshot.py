@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,20 +52,14 @@ def snapshot_table(spark: SparkSession, data_dir: str, out_dir: str,
     """Validate one table, write it without copies under ``out_dir/<name>``, and
     return (name, rows read, rows written, rows with a NULL key).
 
-    The counts are observed while the snapshot is written, so the table is
-    read once.
+    Rows are counted on the key column of the files before and after, so repeated or
+    failed tasks of the write can't change the counts.
     """
     check_schema(spark, data_dir, name)
-    key = TABLES[name].key
-    read_stats = Observation(f"read_{name}")
-    written_stats = Observation(f"written_{name}")
-    df = read_table(spark, data_dir, name).observe(
-        read_stats, F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col(key).isNull()).alias("null_keys"))
-    out = without_copies(df, name).observe(written_stats, F.count(F.lit(1)).alias("n"))
-    out.write.parquet(f"{out_dir.rstrip('/')}/{name}")
-    read, written = read_stats.get, written_stats.get
-    return name, int(read["n"]), int(written["n"]), int(read["null_keys"])
+    df, out = read_table(spark, data_dir, name), f"{out_dir.rstrip('/')}/{name}"
+    read, null_keys = df.agg(F.count(F.lit(1)), F.count_if(F.col(TABLES[name].key).isNull())).first()
+    without_copies(df, name).write.parquet(out)
+    return name, read, spark.read.parquet(out).count(), null_keys
 
 
 def snapshot(spark: SparkSession, data_dir: str, out_dir: str,

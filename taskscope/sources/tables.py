@@ -99,6 +99,9 @@ TABLES: dict[str, TableSpec] = {
         TableSpec("server_reply", _schema(
             "reply_id BIGINT, server_id STRING, source STRING, polled_at TIMESTAMP, payload STRING"),
             "reply_id"),
+        TableSpec("exported_record", _schema(
+            "export_id BIGINT, source_table STRING, record STRING"),
+            "export_id"),
     ]
 }
 

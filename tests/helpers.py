@@ -9,7 +9,7 @@ import pandas as pd
 
 AUDIT_TABLES = ["process_instance", "task", "audit_task", "node_log", "task_variable",
                 "variable_log", "task_event", "potential_owner", "skip_request", "item_payload",
-                "host", "server_reply"]
+                "host", "server_reply", "exported_record"]
 
 
 def plain(v):

@@ -3,7 +3,9 @@ running that SQL over the same tables."""
 
 import pytest
 
-from taskscope.jobs import events, inbox, inbox_views, inventory, items, outputs, streams, tasks, variables
+from taskscope.jobs import (
+    cases, events, exports, history, inbox, inbox_views, inventory, items, outputs, streams, tasks, variables,
+)
 from tests.helpers import assert_same, duck
 
 CASES = [
@@ -67,6 +69,13 @@ CASES = [
     (inventory.container_drift, inventory.CONTAINER_DRIFT_SQL),
     (inventory.replica_version_skew, inventory.REPLICA_VERSION_SKEW_SQL),
     (inventory.release_keys, inventory.RELEASE_KEYS_SQL),
+    (inventory.container_coverage, inventory.CONTAINER_COVERAGE_SQL),
+    (history.case_timeline, history.CASE_TIMELINE_SQL),
+    (history.process_flow_graph, history.PROCESS_FLOW_GRAPH_SQL),
+    (history.completion_context, history.COMPLETION_CONTEXT_SQL),
+    (cases.archive_ended_cases, cases.ARCHIVE_ENDED_CASES_SQL),
+    (cases.audit_reconciliation, cases.AUDIT_RECONCILIATION_SQL),
+    (exports.import_database_export, exports.IMPORT_DATABASE_EXPORT_SQL),
     (outputs.raw_list_rows, outputs.RAW_LIST_ROWS_SQL),
     (outputs.inbox_export_sorted, outputs.INBOX_EXPORT_SORTED_SQL),
     (outputs.task_event_records, outputs.TASK_EVENT_RECORDS_SQL),
