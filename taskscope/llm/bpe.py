@@ -6,6 +6,7 @@ import base64
 import os
 import unicodedata
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from taskscope.llm.python_code import ship
 from taskscope.llm.storage import read_corpus
 
+LONG_PIECE = 100  # bytes; up to here, scanning all neighbours is faster than a heap
 # Classes of code points.
 LETTER, NUMBER, OTHER, SPACE = range(4)
 WHITE_SPACE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
@@ -109,6 +111,8 @@ class Encoder:
         data = piece.encode("utf-8", "surrogatepass")
         if data in self.ranks:
             return (self.ranks[data],)
+        if len(data) > LONG_PIECE:
+            return self._merge_long(data)
         cuts = list(range(len(data) + 1))
         rank = [self.ranks.get(data[i:i + 2]) for i in range(len(data) - 1)]
         while found := [r for r in rank if r is not None]:
@@ -119,6 +123,27 @@ class Encoder:
                     rank[k] = self.ranks.get(data[cuts[k]:cuts[k + 2]])
         return tuple(self.ranks[data[a:b]] for a, b in zip(cuts, cuts[1:], strict=False))
 
+    def _merge_long(self, data: bytes) -> tuple[int, ...]:
+        """The same merges from a heap, whose cost hardly grows faster than the piece."""
+        size, ranks = len(data), self.ranks
+        after, before = list(range(1, size + 2)), list(range(-1, size))
+        heap = [(ranks[data[i:i + 2]], i, i + 1, i + 2) for i in range(size - 1) if data[i:i + 2] in ranks]
+        heapify(heap)
+        while heap:
+            _, start, middle, end = heappop(heap)
+            if after[start] != middle or middle >= size or after[middle] != end:
+                continue  # one of the two has been merged meanwhile
+            after[start], before[end] = end, start
+            after[middle] = -1
+            for a, b in ((before[start], start), (start, end)):
+                if a >= 0 and b < size and (rank := ranks.get(data[a:after[b]])) is not None:
+                    heappush(heap, (rank, a, b, after[b]))
+        ids, at = [], 0
+        while at < size:
+            ids.append(ranks[data[at:after[at]]])
+            at = after[at]
+        return tuple(ids)
+
     def encode(self, texts: list[str]) -> Iterator[list[int]]:
         """Token ids of each text."""
         joined = "\n".join(texts) + "\n"
