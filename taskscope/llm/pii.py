@@ -43,7 +43,7 @@ def pattern_spans(text: str) -> list[Span]:
         if start < m.start():
             end = m.end()
             out.append((0, start, end))
-    out += [(1, *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+    out += [(1, *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p.lstrip("0") or 0) < 256 for p in m[0].split("."))]
     for m in _CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
         if 13 <= len(digits) <= 19 and _luhn(digits):
@@ -72,10 +72,10 @@ def _features(before: str, word: str, after: str) -> list[str]:
     """Shapes of a word and its neighbours, whole and with repeated characters dropped."""
     def short(s):
         return re.sub(r"(.)\1+", r"\1", s)
-    shape = _shape(word[:64])
+    shape = _shape(word)
     digits = shape.count("0")
     return [f"is {re.sub('a+', 'a', shape)}", f"like {short(shape)}", f"digits {min(digits, 20)}", f"ends {shape[:1]}{shape[-1:]}",
-            f"before {short(_shape(before[:64]))}", f"after {short(_shape(after[:64]))}"]
+            f"before {short(_shape(before))}", f"after {short(_shape(after))}"]
 
 
 @dataclass
