@@ -61,9 +61,14 @@ def matching_rule(host: Column, path: Column, rules: Iterable[tuple[str, str]])
 
 def _pieces(host: Column, path: Column) -> Column:
     """The character 3- to 5-grams of host and path."""
+    def grams(characters: Column) -> Column:
+        return F.flatten(F.transform(F.array(*map(F.lit, (3, 4, 5))), lambda n: F.transform(
+            F.sequence(F.lit(1), F.greatest(F.size(characters) - n + 1, F.lit(1))),
+            lambda i: F.array_join(F.slice(characters, i, n), ""))))
+
     text = F.concat(F.lit("^"), host, F.lit("$"), path, F.lit("$"))
-    return F.flatten(F.transform(F.array(*map(F.lit, (3, 4, 5))), lambda n: F.transform(
-        F.sequence(F.lit(1), F.greatest(F.length(text) - n + 1, F.lit(1))), lambda i: F.substring(text, i, n))))
+    # As the item of a list, the characters are split once and not for every n-gram.
+    return F.flatten(F.transform(F.array(F.split(text, "")), grams))
 
 
 def labelled_sites(spark: SparkSession) -> DataFrame:
