@@ -32,11 +32,21 @@ def text_parts(text: str | Column) -> Column:
                             F.lit(None).cast("string").alias("ref"), F.lit(None).cast("int").alias("tokens")))
 
 
-def _visit(part: Column) -> Column:
-    """What a part becomes in the text: itself, escaped, or the placeholder of its kind."""
-    kind = F.coalesce(part["kind"], F.lit("text"))
-    return F.when(kind.isin(*ATTACHMENTS), F.concat(F.lit("<|"), kind, F.lit("|>"))).otherwise(
-        escape(F.coalesce(part["text"], F.lit(""))))
+def _visited(parts: str) -> Column:
+    """The text that parts become: placeholders for attachments, and escaped texts between them.
+
+    Neighbouring texts are joined before they are escaped, or two harmless ones could
+    make a control string together.
+    """
+    def visit(state: Column, part: Column) -> Column:
+        text = F.concat(state["text"], F.coalesce(part["text"], F.lit("")))
+        placeholder = F.concat(state["done"], escape(state["text"]), F.lit("<|"), part["kind"], F.lit("|>"))
+        attached = F.coalesce(part["kind"].isin(*ATTACHMENTS), F.lit(False))
+        return F.struct(F.when(attached, placeholder).otherwise(state["done"]).alias("done"),
+                        F.when(attached, F.lit("")).otherwise(text).alias("text"))
+
+    return F.aggregate(parts, F.struct(F.lit("").alias("done"), F.lit("").alias("text")), visit,
+                       lambda state: F.concat(state["done"], escape(state["text"])))
 
 
 def format_chats(turns: DataFrame, trained: tuple[str, ...] = ("assistant",)) -> DataFrame:
@@ -56,7 +66,7 @@ def format_chats(turns: DataFrame, trained: tuple[str, ...] = ("assistant",)) ->
 
     A conversation's turns end in one string, so they meet in one task.
     """
-    body = F.concat_ws("", F.transform("parts", _visit))
+    body = F.coalesce(_visited("parts"), F.lit(""))
     role = F.coalesce("role", F.lit(""))
     head = F.concat(F.lit(START), _escape_role(role), F.lit("\n"))
     files = F.transform(F.filter("parts", lambda p: p["kind"].isin(*ATTACHMENTS)),
