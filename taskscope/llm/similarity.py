@@ -22,6 +22,7 @@ from taskscope.llm.python_code import ship
 from taskscope.llm.storage import discard, read_corpus, stored
 
 GROUPS = 128
+BITS = 2048
 FANOUT = 16
 MARKS = 4
 PROMISING = 2
@@ -94,11 +95,12 @@ def _common_shingles(texts: DataFrame, most: int) -> np.ndarray:
 
 
 def _signatures(docs: DataFrame, percent: int, common: np.ndarray) -> DataFrame:
-    """Per row: id, hash of its text, hash and size of its shingle set, its point, keys and marks.
+    """Per row: id, hash of its text, hash and size of its shingle set, its point, bits, keys and marks.
 
     Two sets that reach the threshold share one of the first ``n - needed + 1``
     shingles of any common order; the order puts common shingles last. Marks are
     the least shingles in a few random orders, which near copies tend to share.
+    Bits tell which of ``BITS`` places the shingles fall on.
     """
     common = docs.sparkSession.sparkContext.broadcast(common)
 
@@ -109,22 +111,43 @@ def _signatures(docs: DataFrame, percent: int, common: np.ndarray) -> DataFrame:
             for s in shingles.shingle_sets(batch.column(1)):
                 n = len(s)
                 if not n:
-                    rows.append((0, 0, None, None, None))
+                    rows.append((0, 0, None, None, None, None))
                     continue
                 often = last[np.minimum(np.searchsorted(last, s), len(last) - 1)] == s if len(last) else np.zeros(n, bool)
                 keys = np.concatenate([s[~often], s[often]])[:n - -(-percent * n // 100) + 1]
                 turned = shingles.mixed(s[:, None] * _FACTORS)
                 whole = shingles.mixed(np.array([s.sum() + np.uint64(n), np.bitwise_xor.reduce(turned[:, 0])]))
                 rows.append((int((whole[0] ^ (whole[1] << np.uint64(1))).view(np.int64)), n,
-                             np.bincount((s >> np.uint64(57)).astype(np.int64), minlength=GROUPS),
+                             np.bincount((s >> np.uint64(57)).astype(np.int64), minlength=GROUPS), _bits(s),
                              keys.view(np.int64), turned.min(0).view(np.int64)))
-            ids, sizes, points, keys, marks = zip(*rows, strict=True) if rows else ((),) * 5
+            ids, sizes, points, bits, keys, marks = zip(*rows, strict=True) if rows else ((),) * 6
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(2), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(points, pa.list_(pa.int32())),
-                 pa.array(keys, pa.list_(pa.int64())), pa.array(marks, pa.list_(pa.int64()))],
-                ["id", "text_hash", "set_id", "n", "point", "keys", "marks"])
+                 pa.array(bits, pa.binary()), pa.array(keys, pa.list_(pa.int64())), pa.array(marks, pa.list_(pa.int64()))],
+                ["id", "text_hash", "set_id", "n", "point", "bits", "keys", "marks"])
 
-    return docs.mapInArrow(sign, "id long, text_hash long, set_id long, n long, point array<int>, keys array<long>, marks array<long>")
+    return docs.mapInArrow(sign, "id long, text_hash long, set_id long, n long, point array<int>, bits binary, keys array<long>, marks array<long>")
+
+
+def _bits(shingle_set: np.ndarray) -> bytes:
+    places = np.zeros(BITS, bool)
+    places[(shingle_set & np.uint64(BITS - 1)).astype(np.int64)] = True
+    return np.packbits(places).tobytes()
+
+
+def _close(a: np.ndarray, b: np.ndarray, bits: np.ndarray, totals: np.ndarray, percent: int, step: int = 1 << 15) -> np.ndarray:
+    """Which pairs of sets may still reach the threshold by their bits.
+
+    Every place that only one set of a pair falls on is a shingle that the other lacks.
+    """
+    kept = np.zeros(len(a), bool)
+    for at in range(0, len(a), step):
+        x, y = a[at:at + step], b[at:at + step]
+        both = np.bitwise_count(bits[x] & bits[y]).sum(1, dtype=np.int64)
+        shared = np.minimum(totals[x] - np.bitwise_count(bits[x]).sum(1, dtype=np.int64),
+                            totals[y] - np.bitwise_count(bits[y]).sum(1, dtype=np.int64)) + both
+        kept[at:at + step] = (100 + percent) * shared >= percent * (totals[x] + totals[y])
+    return kept
 
 
 def _may_reach(a: str, b: str, percent: int) -> Column:
@@ -247,7 +270,7 @@ def _block_pairs(sets: DataFrame, keyed: DataFrame, groups: DataFrame, percent:
                .select("key", "set_id", "component", "part", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j")))
     members = stored(members, "blocks")
     tasks = 1 + members.count() // 50_000
-    rows = members.join(sets.select("set_id", "point"), "set_id").withColumn(
+    rows = members.join(sets.select("set_id", "point", "bits"), "set_id").withColumn(
         "task", F.pmod(F.hash("key", "i", "j"), F.lit(tasks)))
 
     def search(frame: pd.DataFrame) -> pd.DataFrame:
@@ -255,8 +278,11 @@ def _block_pairs(sets: DataFrame, keyed: DataFrame, groups: DataFrame, percent:
         for (_, i, j), block in frame.groupby(["key", "i", "j"], sort=False):
             ids, component, part = (block[c].to_numpy() for c in ("set_id", "component", "part"))
             points = np.stack(block["point"].to_numpy()).astype(np.int64)
+            bits = np.frombuffer(b"".join(block["bits"]), np.uint64).reshape(len(block), -1)
+            totals = points.sum(1)
             for q, p, shared in CountTree(points, component, percent).pairs():
                 new = np.flatnonzero((i == j) | (part[q] != part[p]))
+                new = new[_close(q[new], p[new], bits, totals, percent)]
                 if most is not None:
                     new = new[_best(q[new], shared[new], most)]
                 a, b = ids[q[new]], ids[p[new]]
