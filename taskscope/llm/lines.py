@@ -129,7 +129,7 @@ def without_shared_lines(batches: list[DataFrame], least_docs: int = 5, least_le
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents without the lines at the places in ``dropped``."""
     docs = docs.select("id", "text", F.xxhash64("text").alias("text_hash"))
-    places = dropped.select(F.col("id").alias("in_id"), F.col("text_hash").alias("in_text"), "dropped")
+    places = dropped.select(F.col("id").alias("in_id"), F.col("text_hash").alias("in_text"), "dropped").hint("merge")
     rows = docs.join(places, F.col("id").eqNullSafe(F.col("in_id")) & (F.col("text_hash") == F.col("in_text")), "left").select(
         "id", "text", split_lines("text").alias("lines"), F.coalesce("dropped", F.array().cast("array<int>")).alias("dropped"))
     # What lies between two dropped lines is copied as a whole, so the cost is linear.
