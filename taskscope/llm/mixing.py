@@ -101,9 +101,18 @@ def cycled_weights(docs: DataFrame, cycle: tuple[float, ...] = (5, 2, 1)) -> Dat
 
 
 def mix(docs: DataFrame, weights: DataFrame, total_share: float = 1.5, most: int = 2, seed: int = 0) -> DataFrame:
-    """The mixed corpus: each row of ``docs`` as often as the mix takes it, with its own columns."""
-    taken = copies(docs, weights, total_share, most, seed).where("copies > 0")
-    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    """The mixed corpus: each row of ``docs`` as often as the mix takes it, with its own columns.
+
+    The mix is drawn on narrow rows, and whole documents are shuffled once, to meet
+    their number of copies. Rows that are equal in every column share theirs evenly.
+    """
+    keyed = docs.withColumn("_key", F.xxhash64(*docs.columns))
+    drawn = copies(keyed, weights, total_share, most, seed).select(F.col("row._key").alias("_key"), "copies")
+    taken = drawn.groupBy("_key").agg(F.sum("copies").alias("_copies"), F.count("*").alias("_rows")).where("_copies > 0")
+    # Always a merge join, so that the work grows evenly whatever the size of the mix.
+    placed = keyed.join(taken.hint("merge"), "_key").withColumn("_place", F.row_number().over(Window.partitionBy("_key").orderBy("_key")))
+    share = F.expr("_place * _copies div _rows - (_place - 1) * _copies div _rows")
+    return placed.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), share.cast("int")))).select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
