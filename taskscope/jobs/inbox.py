@@ -23,6 +23,7 @@ def inbox_page_order() -> list:
             od.sort_key("sla_due_date")]
 
 INBOX_VIEW = "task_inbox"
+INBOX_TABLES = ("task", "audit_task", "node_log", "task_variable", "variable_log", "potential_owner")
 
 # The inbox in DuckDB SQL: latest values through a max(id) join, so a newest NULL
 # stays NULL, and owners through an ordered string_agg.
@@ -65,8 +66,7 @@ def inbox_sql_where(condition: str) -> str:
 
 def load_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the inbox from the six audit tables in ``data_dir``."""
-    return ib.task_inbox(*read_tables(spark, data_dir, "task", "audit_task", "node_log",
-                                      "task_variable", "variable_log", "potential_owner"))
+    return ib.task_inbox(*read_tables(spark, data_dir, *INBOX_TABLES))
 
 
 def task_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,8 +91,8 @@ SAMPLE_INBOX_SPEC = {
 
 def task_inbox_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sample inbox request: first page of ten matching rows, newest first."""
-    rows = flt.where(load_inbox(spark, data_dir), SAMPLE_INBOX_SPEC)
-    return od.page(rows, inbox_page_order(), 0, 10)
+    tables = {n: read_table(spark, data_dir, n) for n in INBOX_TABLES}
+    return ib.inbox_page(tables, SAMPLE_INBOX_SPEC, inbox_page_order(), 0, 10)
 
 
 TASK_INBOX_PAGE_SQL = inbox_sql_where(

@@ -19,7 +19,6 @@ from taskscope.sources.tables import read_table, table_path
 from taskscope.streaming import jobs as sj
 from taskscope.streaming.inbox import InboxState, change_stream, keep_inbox_current
 from taskscope.streaming.sources import table_stream, use_rocksdb_state
-from taskscope.streaming.store import LatestStore
 
 # Bytes of input per hash bucket of the streamed inbox's stores, and the bounds on
 # the bucket count: each micro-batch reads only the buckets of the keys it touches,
@@ -55,22 +54,19 @@ def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_latest_task_variable(spark: SparkSession, data_dir: str,
         state_dir: str | None = None) -> DataFrame:
     """Stream task variables into a latest-value table; return the stored table."""
-    root = state_dir or work_dir(spark, "stream_latest_task_variable")
-    store = LatestStore(f"{root}/table", ["task_id", "name"])
-    sj.latest_values(_stream(spark, data_dir, "task_variable"), ["task_id", "name"], store,
-                     f"{root}/checkpoint").awaitTermination()
-    return store.read(spark)
+    use_rocksdb_state(spark)
+    root, keys = state_dir or work_dir(spark, "stream_latest_task_variable"), ["task_id", "name"]
+    sj.latest_values(_stream(spark, data_dir, "task_variable"), keys, root).awaitTermination()
+    return sj.read_newest(spark, root, keys)
 
 
 def stream_latest_process_variable(spark: SparkSession, data_dir: str,
         state_dir: str | None = None) -> DataFrame:
     """Stream the process variable log into a latest-value table; return it."""
-    root = state_dir or work_dir(spark, "stream_latest_process_variable")
-    keys = ["process_instance_id", "variable_id"]
-    store = LatestStore(f"{root}/table", keys)
-    sj.latest_values(_stream(spark, data_dir, "variable_log"), keys, store,
-                     f"{root}/checkpoint").awaitTermination()
-    return store.read(spark)
+    use_rocksdb_state(spark)
+    root, keys = state_dir or work_dir(spark, "stream_latest_process_variable"), ["process_instance_id", "variable_id"]
+    sj.latest_values(_stream(spark, data_dir, "variable_log"), keys, root).awaitTermination()
+    return sj.read_newest(spark, root, keys)
 
 
 def stream_task_event_feed(spark: SparkSession, data_dir: str,
@@ -96,10 +92,8 @@ def stream_user_event_counts(spark: SparkSession, data_dir: str,
     """Stream task events into per-user, per-type counts; return the stored table."""
     use_rocksdb_state(spark)
     root = state_dir or work_dir(spark, "stream_user_event_counts")
-    store = LatestStore(f"{root}/table", ["user_id", "type"], order=None)
-    sj.user_event_counts(_stream(spark, data_dir, "task_event"), store,
-                         f"{root}/checkpoint").awaitTermination()
-    return store.read(spark)
+    sj.user_event_counts(_stream(spark, data_dir, "task_event"), root).awaitTermination()
+    return sj.read_newest(spark, root, ["user_id", "type"])
 
 
 def stream_inbox_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,6 @@ from taskscope.operators import ordering as od
 from taskscope.operators import variables as var
 from taskscope.session import work_dir
 from taskscope.sources.tables import TABLES, read_table
-from taskscope.streaming.store import LatestStore
 
 UTC = dt.timezone.utc
 
@@ -115,17 +114,18 @@ def merge_latest_task_variables(spark: SparkSession, data_dir: str) -> DataFrame
     """Store the latest task variables of the first half-year, upsert the rest, read back.
 
     Batch one (modification before 2026-07-01) builds the stored table; batch
-    two is merged into it by (task_id, name); the newest id wins whichever
-    batch it came in.
+    two is merged with it by (task_id, name) into the next one; the newest id wins
+    whichever batch it came in.
     """
     tv = read_table(spark, data_dir, "task_variable").select(
         "task_id", "name", "value", "id", "modification_date")
     first = tv.where(F.col("modification_date") < F.lit(MERGE_CUTOFF))
     second = tv.where(~(F.col("modification_date") < F.lit(MERGE_CUTOFF)))
-    store = LatestStore(work_dir(spark, "latest_task_variable_store"), ["task_id", "name"])
-    store.upsert(var.latest_value(first.drop("modification_date"), ["task_id", "name"]), 0)
-    store.upsert(var.latest_value(second.drop("modification_date"), ["task_id", "name"]), 1)
-    return store.read(spark)
+    out, keys = work_dir(spark, "merge_latest_task_variables"), ["task_id", "name"]
+    var.latest_value(first, keys).write.parquet(f"{out}/first")
+    stored = spark.read.parquet(f"{out}/first").withColumnRenamed("latest_id", "id")
+    var.latest_value(stored.unionByName(second.drop("modification_date")), keys).write.parquet(f"{out}/merged")
+    return spark.read.parquet(f"{out}/merged")
 
 
 MERGE_LATEST_TASK_VARIABLES_SQL = LATEST_TASK_VARIABLE_SQL

@@ -130,6 +130,13 @@ def _leaf(df: DataFrame, node: Mapping[str, Any]) -> Column:
     return col.isNotNull()
 
 
+def spec_columns(node: Mapping[str, Any]) -> set[str]:
+    """Normalised names of all columns that a specification, or a node of one, filters on."""
+    name, values = node.get("cond-column"), node.get("query-params") or node.get("cond-values")
+    children = values if isinstance(values, (list, tuple)) and not name else []
+    return {normalise_name(name)} if name else {c for v in children for c in spec_columns(v)}
+
+
 def to_condition(df: DataFrame, node: Mapping[str, Any]) -> Column:
     """Build the condition of one node (a leaf or a group) against ``df``."""
     op = str(node.get("cond-operator", "")).upper()

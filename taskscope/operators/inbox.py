@@ -17,11 +17,14 @@ planner or adaptive execution measures that side as small.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping, Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from taskscope.operators.filters import normalise_name, spec_columns, where
+from taskscope.operators.ordering import page
 from taskscope.operators.variables import (
     INBOX_PROCESS_VARIABLES,
     INBOX_TASK_VARIABLES,
@@ -111,8 +114,9 @@ def task_inbox(task: DataFrame, audit_task: DataFrame, node_log: DataFrame,
                task_variable: DataFrame, variable_log: DataFrame,
                potential_owner: DataFrame,
                task_names: Mapping[str, str] = INBOX_TASK_VARIABLES,
-               process_names: Mapping[str, str] = INBOX_PROCESS_VARIABLES) -> DataFrame:
-    """The 15-column task inbox.
+               process_names: Mapping[str, str] = INBOX_PROCESS_VARIABLES,
+               columns: Collection[str] = INBOX_COLUMNS) -> DataFrame:
+    """The 15-column task inbox, or only the ``columns`` asked for, built without the others' joins.
 
     One row per task, audit row and node-log row of the task's work item: a
     task lacking either drops out and a task with two node rows appears twice.
@@ -125,19 +129,50 @@ def task_inbox(task: DataFrame, audit_task: DataFrame, node_log: DataFrame,
     (description, free-text variables, owner lists) joins only on the task id
     and is shuffled once.
     """
+    task_names = {n: c for n, c in task_names.items() if c in columns}
+    process_names = {n: c for n, c in process_names.items() if c in columns}
     narrow = task.select("id", "process_instance_id", "work_item_id")
-    with_process = with_process_variables(narrow, variable_log, process_names)
+    with_process = with_process_variables(narrow, variable_log, process_names) if process_names else narrow
     nodes = node_log.where(F.col("work_item_id").isNotNull()).select("work_item_id", "sla_due_date")
     keyed = with_process.join(nodes, "work_item_id", "inner").select(
         "id", *process_names.values(), "sla_due_date")
 
-    wide = task.select("id", "description", "status", "actual_owner")
-    tv = only_names(task_variable.select("task_id", "name", "value", "id"), list(task_names))
-    task_wide = variables_wide(tv, "task_id", task_names).withColumnRenamed("task_id", "id")
-    owner_text = owners(potential_owner).select(F.col("task_id").alias("id"), "potential_owners")
-    by_task = (with_audit(wide, audit_task)
-               .join(task_wide, "id", "left")
-               .join(owner_text, "id", "left"))
+    by_task = with_audit(task.select("id", "description", "status", "actual_owner"), audit_task)
+    if task_names:
+        by_task = with_task_variables(by_task, task_variable, task_names)
+    if "potential_owners" in columns:
+        owner_text = owners(potential_owner).select(F.col("task_id").alias("id"), "potential_owners")
+        by_task = by_task.join(owner_text, "id", "left")
 
-    joined = by_task.join(keyed, "id", "inner")
-    return joined.select(F.col("id").alias("task_id"), *INBOX_COLUMNS[1:])
+    joined = by_task.join(keyed, "id", "inner").withColumnRenamed("id", "task_id")
+    return joined.select(*[c for c in INBOX_COLUMNS if c in columns])
+
+
+# Columns that tell inbox rows of one task apart; all others are the task's own.
+ROW_COLUMNS = ("task_id", "sla_due_date", "due_date", "last_modification_date")
+
+
+def inbox_page(tables: Mapping[str, DataFrame], spec: Mapping[str, Any], keys: Sequence[Column],
+               page_number: int = 0, page_size: int = 10, key_columns: Collection[str] = ROW_COLUMNS) -> DataFrame:
+    """One page of the filtered inbox, in two steps.
+
+    The first finds the page's rows on the columns that the filter and the order
+    (``key_columns``) use. The second builds descriptions, overviews, owner texts and the like
+    for the tasks on the page only: their ids, at most ``page_size``, go into the scans.
+    """
+    inputs = ("task", "audit_task", "node_log", "task_variable", "variable_log", "potential_owner")
+    used = {c for c in INBOX_COLUMNS if normalise_name(c) in spec_columns(spec)} | {*ROW_COLUMNS, *key_columns}
+    narrow = where(task_inbox(*[tables[n] for n in inputs], columns=used), spec)
+    rows = page(narrow, keys, page_number, page_size).select(*ROW_COLUMNS)
+    found = rows.collect()
+    ids = sorted({r.task_id for r in found})
+    tasks = tables["task"].where(F.col("id").isin(ids))
+    instances = [r[0] for r in tasks.select("process_instance_id").distinct().collect()]
+    details = with_process_variables(
+        with_task_variables(tasks.select("id", "process_instance_id", "description", "status", "actual_owner"),
+                            tables["task_variable"].where(F.col("task_id").isin(ids))),
+        tables["variable_log"].where(F.col("process_instance_id").isin(instances)))
+    owned = owners(tables["potential_owner"].where(F.col("task_id").isin(ids))).withColumnRenamed("task_id", "id")
+    details = details.join(owned, "id", "left").withColumnRenamed("id", "task_id")
+    placed = tasks.sparkSession.createDataFrame(found, rows.schema)
+    return placed.join(details, "task_id").select(*INBOX_COLUMNS).orderBy(*keys)

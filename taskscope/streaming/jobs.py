@@ -1,22 +1,24 @@
-"""Streaming operators: latest values, the event feed, per-user counts, the inbox.
-
-Every query keeps its progress in a checkpoint folder. Sinks are exactly-once:
-the event feed uses the file sink, whose commit log names the files of each
-batch; upserts use ``foreachBatch`` with a store whose writes are idempotent
-per batch id, so a batch replayed after a failure writes the same rows again.
+"""Streaming operators: latest values, the event feed and per-user counts.
+
+Latest values and counts live in Structured Streaming's own state. Each micro-batch
+hands over the keys that changed, which are written as plain Parquet, one folder per
+batch; ``read_newest`` takes the last row of every key. A query keeps its
+checkpoint and its rows in one folder, so the two always belong together: started again
+on that folder, it goes on where it stopped, and a batch that is replayed after a failure
+is written once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from taskscope.operators.events import FEED_COLUMNS, FEED_EVENT_TYPES, FEED_VARIABLE
 from taskscope.operators.variables import latest_value
-from taskscope.streaming.store import LatestStore
+from taskscope.session import write_once
 
 
 def _writer(df: DataFrame, checkpoint: str, available_now: bool, output_mode: str = "append"):
@@ -24,25 +26,30 @@ def _writer(df: DataFrame, checkpoint: str, available_now: bool, output_mode: st
     return w.trigger(availableNow=True) if available_now else w
 
 
-def latest_values(stream: DataFrame, keys: Sequence[str], store: LatestStore, checkpoint: str,
-                  value: str = "value", order: str = "id", available_now: bool = True,
-                  compact_every: int | None = 100) -> StreamingQuery:
-    """Keep ``store`` equal to the latest value per key over every row seen.
+def _keep_changes(changed: DataFrame, folder: str, available_now: bool) -> StreamingQuery:
+    """Write the changed rows of every micro-batch to ``<folder>/rows/batch=<n>``."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_once(batch, f"{folder}/rows/batch={batch_id}")
 
-    Each micro-batch is reduced to one row per key (greatest id) and upserted;
-    the store keeps the greatest id per key across batches, so a late row with
-    a lower id never overwrites a newer value and a repeated row changes
-    nothing. No streaming state is kept: the store is the state. Every
-    ``compact_every`` batches the store is compacted.
-    """
-    rows = stream.select(*keys, value, order)
+    return _writer(changed, f"{folder}/checkpoint", available_now, "update").foreachBatch(write).start()
+
+
+def read_newest(spark: SparkSession, folder: str, keys: Sequence[str]) -> DataFrame:
+    """The newest row of each key that a query has kept in ``folder``."""
+    rows = spark.read.parquet(f"{folder}/rows")
+    rest = [c for c in rows.columns if c not in (*keys, "batch")]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*rest), "batch").alias("_row"))
+    return newest.select(*keys, "_row.*")
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        store.upsert(latest_value(batch, keys, value, order), batch_id)
-        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-            store.compact(batch.sparkSession, batch_id)
 
-    return _writer(rows, checkpoint, available_now).foreachBatch(upsert).start()
+def latest_values(stream: DataFrame, keys: Sequence[str], folder: str,
+                  value: str = "value", order: str = "id", available_now: bool = True) -> StreamingQuery:
+    """Keep the latest value per key over every row seen, for ``read_newest``.
+
+    The state holds one row per key, that of the greatest ``order``: a late row with a
+    lower one never replaces a newer value, and repeated rows change nothing.
+    """
+    return _keep_changes(latest_value(stream.select(*keys, value, order), keys, value, order), folder, available_now)
 
 
 def event_feed(events: DataFrame, task_variable: DataFrame, path: str, checkpoint: str,
@@ -67,24 +74,13 @@ def event_feed(events: DataFrame, task_variable: DataFrame, path: str, checkpoin
             .option("path", path).start())
 
 
-def user_event_counts(events: DataFrame, store: LatestStore, checkpoint: str,
-                      available_now: bool = True,
-                      compact_every: int | None = 100) -> StreamingQuery:
-    """Keep per (user, type) the number of distinct events and the latest event time.
+def user_event_counts(events: DataFrame, folder: str, available_now: bool = True) -> StreamingQuery:
+    """Keep per (user, type) the number of distinct events and the latest event time, for ``read_newest``.
 
-    Copies are dropped by event id (state keyed by id), the counts are a
-    streaming aggregation in update mode, and each batch's changed counts
-    replace the stored ones (the store's later batch wins). Every
-    ``compact_every`` batches the store is compacted.
+    Copies are dropped by event id (state keyed by id) before they are counted.
     """
     ev = (events.where(F.col("user_id").isNotNull())
           .select("id", "user_id", "type", "log_time").dropDuplicates(["id"]))
     counts = ev.groupBy("user_id", "type").agg(F.count(F.lit(1)).alias("events"),
                                                F.max("log_time").alias("last_event_at"))
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        store.upsert(batch, batch_id)
-        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-            store.compact(batch.sparkSession, batch_id)
-
-    return _writer(counts, checkpoint, available_now, "update").foreachBatch(upsert).start()
+    return _keep_changes(counts, folder, available_now)

@@ -9,7 +9,6 @@ from taskscope.operators.variables import latest_value
 from taskscope.sources.tables import TABLES
 from taskscope.streaming import jobs as sj
 from taskscope.streaming.sources import table_stream
-from taskscope.streaming.store import LatestStore
 from tests.helpers import multiset
 
 UTC = dt.timezone.utc
@@ -37,24 +36,20 @@ def test_latest_values_survive_restart_with_late_and_repeated_rows(spark, scratc
         [tv_row(5, 1, "requestId", "R5"), tv_row(4, 2, "overview", "old")],  # a repeat, a late row
         [tv_row(9, 2, "overview", None), tv_row(8, 3, "taskType", "T")],
     ]
-    store = LatestStore(f"{scratch}/store", ["task_id", "name"])
     for i, rows in enumerate(batches[:2]):
         land(spark, rows, "task_variable", source, i)
     stream = table_stream(spark, source, "task_variable", max_files_per_trigger=1)
-    sj.latest_values(stream, ["task_id", "name"], store, f"{scratch}/ckpt",
-                     compact_every=2).awaitTermination()
+    sj.latest_values(stream, ["task_id", "name"], f"{scratch}/latest").awaitTermination()
     # The query stopped; more files land; a new query resumes from the checkpoint.
     for i, rows in enumerate(batches[2:], start=2):
         land(spark, rows, "task_variable", source, i)
     stream = table_stream(spark, source, "task_variable", max_files_per_trigger=1)
-    sj.latest_values(stream, ["task_id", "name"], store, f"{scratch}/ckpt",
-                     compact_every=2).awaitTermination()
+    sj.latest_values(stream, ["task_id", "name"], f"{scratch}/latest").awaitTermination()
     every = spark.createDataFrame([r for b in batches for r in b], TABLES["task_variable"].schema)
     want = [tuple(r) for r in latest_value(every.select("task_id", "name", "value", "id"),
                                            ["task_id", "name"]).collect()]
-    assert multiset(tuple(r) for r in store.read(spark).collect()) == multiset(want)
-    assert store.latest_base(spark) == 2  # compacted after batch 2; batch 3 read on top
-    assert store.batch_ids(spark) == [3]  # batches folded into the base were removed
+    got = sj.read_newest(spark, f"{scratch}/latest", ["task_id", "name"])
+    assert multiset(tuple(r) for r in got.collect()) == multiset(want)
 
 
 def ev_row(i, task, minute, kind, user):
@@ -72,20 +67,17 @@ def test_feed_and_counts_emit_each_event_once_across_restarts(spark, scratch):
     variables = spark.createDataFrame(
         [tv_row(1, 10, "requestId", "R1"), tv_row(2, 10, "requestId", "R2"),
          tv_row(3, 11, "requestId", None)], TABLES["task_variable"].schema)
-    counts = LatestStore(f"{scratch}/counts", ["user_id", "type"], order=None)
     for i, rows in enumerate(batches):
         land(spark, rows, "task_event", source, i)
         stream = table_stream(spark, source, "task_event", max_files_per_trigger=1)
         sj.event_feed(stream, variables, f"{scratch}/feed", f"{scratch}/feed_ckpt").awaitTermination()
         stream = table_stream(spark, source, "task_event", max_files_per_trigger=1)
-        sj.user_event_counts(stream, counts, f"{scratch}/counts_ckpt",
-                             compact_every=1).awaitTermination()
+        sj.user_event_counts(stream, f"{scratch}/counts").awaitTermination()
     every = spark.createDataFrame([r for b in batches for r in b], TABLES["task_event"].schema)
     want = [tuple(r) for r in event_feed(every, variables).collect()]
     got = [tuple(r) for r in spark.read.parquet(f"{scratch}/feed").collect()]
     assert multiset(got) == multiset(want)
-    assert counts.latest_base(spark) == 2  # compacted at every batch after the first
-    stored = {(r.user_id, r.type): r.events for r in counts.read(spark).collect()}
+    stored = {(r.user_id, r.type): r.events for r in sj.read_newest(spark, f"{scratch}/counts", ["user_id", "type"]).collect()}
     assert stored == {("u1", "ACTIVATED"): 1, ("u1", "STARTED"): 1, ("u2", "CLAIMED"): 1,
                       ("u2", "COMPLETED"): 1}
 
