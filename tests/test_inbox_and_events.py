@@ -20,7 +20,7 @@ def ts(day, hour=0, second=0):
 @pytest.fixture(scope="module")
 def tables(spark):
     task = spark.createDataFrame([
-        (1, 100, 1001, "Human description", "Ready", None),
+        (1, 100, 1001, "Check the collateral", "Ready", None),
         (2, 200, 1002, "Second", "Reserved", "u1"),
         (3, 100, 1003, None, "Ready", None),      # no audit row
         (4, 300, 1004, "No node rows", "Ready", None),
@@ -44,7 +44,7 @@ def tables(spark):
         (4, 100, "count", "7"),
     ], "id long, process_instance_id long, variable_id string, value string")
     po = spark.createDataFrame([
-        (1, "opsAdmin"), (1, "group1_3"), (1, "group1_2"), (1, "group1_2"),
+        (1, "zoe"), (1, "risk_desk"), (1, "Credit Team"), (1, "Credit Team"),
     ], "task_id long, entity_id string")
     return task, audit, node_log, tv, vl, po
 
@@ -59,17 +59,17 @@ def test_inbox_rows_fan_out_drop_and_use_own_process(tables):
     first = by_task[1][0]
     assert first.request_id == "2" and first.facility_id == "2" and first.task_type is None
     assert first.stage == "review" and first.counter == "7"
-    assert first.potential_owners == "group1_2, group1_2, group1_3, opsAdmin"
+    assert first.potential_owners == "Credit Team, Credit Team, risk_desk, zoe"
     second = by_task[2][0]
     assert second.party_id == "3" and second.stage is None and second.counter == "5"
     assert second.potential_owners is None
     assert [c for c in ib.task_inbox(*tables).columns] == ib.INBOX_COLUMNS
 
 
-def test_inbox_row_as_raw_list_matches_the_printed_shape(tables):
+def test_inbox_row_as_raw_list_has_dates_in_milliseconds(tables):
     raw = [json.loads(r.raw) for r in sinks.raw_list(ib.task_inbox(*tables)).collect()]
     row = next(r for r in raw if r[0] == 1 and r[9] is not None)
-    assert row[1] == "Human description" and row[3] == "2"
+    assert row[1] == "Check the collateral" and row[3] == "2"
     assert row[9] == int(ts(15).timestamp() * 1000) and row[10] == int(ts(20).timestamp() * 1000)
     assert row[12] == "Ready" and row[13] is None
 
@@ -77,31 +77,31 @@ def test_inbox_row_as_raw_list_matches_the_printed_shape(tables):
 @pytest.fixture(scope="module")
 def feed_tables(spark):
     events = spark.createDataFrame([
-        (80, 26, ts(1, 10), "ACTIVATED", "opsAdmin"),
-        (83, 27, ts(1, 11), "ACTIVATED", "opsAdmin"),
-        (83, 27, ts(1, 11), "ACTIVATED", "opsAdmin"),  # delivered twice
-        (84, 27, ts(1, 12), "CLAIMED", "opsAdmin"),    # not a feed type
-        (85, 28, ts(1, 13), "STARTED", None),
-        (86, 29, ts(1, 14), "COMPLETED", "u2"),          # task without requestId
+        (310, 61, ts(1, 10), "STARTED", "mara"),
+        (320, 62, ts(1, 11), "ACTIVATED", "mara"),
+        (320, 62, ts(1, 11), "ACTIVATED", "mara"),      # delivered twice
+        (330, 62, ts(1, 12), "CLAIMED", "mara"),        # not a feed type
+        (340, 63, ts(1, 13), "STARTED", None),
+        (350, 64, ts(1, 14), "COMPLETED", "u2"),        # task without requestId
     ], "id long, task_id long, log_time timestamp, type string, user_id string")
     tv = spark.createDataFrame([
-        (1, 26, "requestId", "1"), (2, 27, "requestId", "1"), (3, 27, "requestId", "2"),
-        (4, 28, "requestId", None), (5, 29, "requestid", "9"),
+        (1, 61, "requestId", "loan"), (2, 62, "requestId", "card"), (3, 62, "requestId", "card-b"),
+        (4, 63, "requestId", None), (5, 64, "requestid", "other"),
     ], "id long, task_id long, name string, value string")
     return events, tv
 
 
 def test_feed_pairs_every_version_and_latest_only_one(feed_tables):
     rows = sorted((r.id, r.value) for r in ev.event_feed(*feed_tables).collect())
-    assert rows == [(80, "1"), (83, "1"), (83, "2"), (85, None)]
+    assert rows == [(310, "loan"), (320, "card"), (320, "card-b"), (340, None)]
     latest = sorted((r.id, r.value) for r in ev.event_feed(*feed_tables, latest_only=True).collect())
-    assert latest == [(80, "1"), (83, "2"), (85, None)]
+    assert latest == [(310, "loan"), (320, "card-b"), (340, None)]
 
 
 def test_latest_events_rank_newest_first_per_user(feed_tables):
     top = ev.latest_events(ev.event_feed(*feed_tables), k=2).collect()
     got = sorted((r.user_id, r.rank, r.id, r.value) for r in top)
-    assert got == [("opsAdmin", 1, 83, "1"), ("opsAdmin", 2, 83, "2")]
+    assert got == [("mara", 1, 320, "card"), ("mara", 2, 320, "card-b")]
     assert ev.latest_events(ev.event_feed(*feed_tables), k=2, users=["u2"]).count() == 0
 
 
@@ -160,30 +160,23 @@ def test_distinct_users_within_five_percent(spark, sf001):
         assert abs(r.users - users) <= 0.05 * users
 
 
-def test_printed_inbox_row_is_reproduced(spark):
-    """Tables built so the inbox yields the sample row printed for the inbox query."""
-    def ms(v):
-        return dt.datetime.fromtimestamp(v / 1000, UTC)
-
-    task = spark.createDataFrame([(27, 7, 270, "Another human description", "Ready", None)],
+def test_every_inbox_column_stands_in_its_place(spark):
+    """One task with another value in each column, written as a raw list with ids as doubles."""
+    due, changed, sla = ts(21), ts(19), ts(20)
+    task = spark.createDataFrame([(640, 31, 77, "Ask for papers", "Reserved", "jonas")],
                                  "id long, process_instance_id long, work_item_id long, "
                                  "description string, status string, actual_owner string")
-    audit = spark.createDataFrame([(27, ms(1632837600000), ms(1632147003000))],
-                                  "task_id long, due_date timestamp, last_modification_date timestamp")
-    node_log = spark.createDataFrame([(1, 270, None)],
-                                     "id long, work_item_id long, sla_due_date timestamp")
-    tv = spark.createDataFrame([(i, 27, n, "2") for i, n in enumerate(
-        ["requestId", "facilityId", "partyId", "overview"], start=1)],
-        "id long, task_id long, name string, value string")
-    vl = spark.createDataFrame([(1, 7, "stage", "2")],
+    audit = spark.createDataFrame([(640, due, changed)], "task_id long, due_date timestamp, last_modification_date timestamp")
+    node_log = spark.createDataFrame([(5, 77, sla)], "id long, work_item_id long, sla_due_date timestamp")
+    task_values = {"taskType": "review", "requestId": "loan-9", "facilityId": "north", "partyId": "Weber", "overview": "two pages"}
+    tv = spark.createDataFrame([(i, 640, *pair) for i, pair in enumerate(task_values.items())],
+                               "id long, task_id long, name string, value string")
+    vl = spark.createDataFrame([(8, 31, "count", "12"), (9, 31, "stage", "papers")],
                                "id long, process_instance_id long, variable_id string, value string")
-    po = spark.createDataFrame([(27, "opsAdmin"), (27, "group1_3"), (27, "group1_2")],
-                               "task_id long, entity_id string")
-    raw = json.loads(sinks.raw_list(ib.task_inbox(task, audit, node_log, tv, vl, po),
-                                    ids_as_double=True).first().raw)
-    assert raw == [27.0, "Another human description", None, "2", "2", "2", "2", "2", None,
-                   None, 1632837600000, 1632147003000, "Ready", None,
-                   "group1_2, group1_3, opsAdmin"]
+    po = spark.createDataFrame([(640, "jonas"), (640, "Back Office")], "task_id long, entity_id string")
+    raw = json.loads(sinks.raw_list(ib.task_inbox(task, audit, node_log, tv, vl, po), ids_as_double=True).first().raw)
+    assert raw == [640.0, "Ask for papers", "review", "loan-9", "north", "Weber", "papers", "two pages", "12",
+                   *[int(d.timestamp() * 1000) for d in (sla, due, changed)], "Reserved", "jonas", "Back Office, jonas"]
 
 
 def test_with_sla_latest_only_keeps_the_newest_node_row(tables):

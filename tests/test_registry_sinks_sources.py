@@ -1,4 +1,4 @@
-"""Named queries with mappers, the printed sample results, snapshots and JDBC reads."""
+"""Named queries with mappers, snapshots and JDBC reads."""
 
 import datetime as dt
 import json
@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from taskscope.jobs import events, inbox_views, outputs
 from taskscope.plans.registry import QueryRegistry, UnknownName
 from taskscope.sources import jdbc, snapshot
 from taskscope.sources.sinks import raw_list, typed_records
@@ -14,51 +15,59 @@ from taskscope.sources.tables import TABLES
 UTC = dt.timezone.utc
 
 
+def at(hour):
+    return dt.datetime(2026, 2, 3, hour, tzinfo=UTC)
+
+
 @pytest.fixture(scope="module")
 def feed_rows(spark):
-    # The two feed rows of the sample feed request (one user, newest first, page of two).
-    rows = [(27, 83, dt.datetime.fromtimestamp(1632145611, UTC), "ACTIVATED", "2", "opsAdmin"),
-            (26, 80, dt.datetime.fromtimestamp(1632144420, UTC), "ACTIVATED", "1", "opsAdmin"),
-            (25, 70, dt.datetime.fromtimestamp(1632140000, UTC), "STARTED", "1", "someoneElse")]
+    # Made up for the tests: three events by Mara, of which the newest has no value, and one by Jonas.
+    rows = [(501, 9001, at(8), "STARTED", "loan-7", "mara"), (502, 9002, at(9), "COMPLETED", "loan-8", "mara"),
+            (501, 9003, at(10), "COMPLETED", "loan-7", "jonas"), (503, 9004, at(11), "ACTIVATED", None, "mara")]
     return spark.createDataFrame(
         rows, "task_id long, id long, log_time timestamp, type string, value string, user_id string")
 
 
 def test_registry_registers_lists_runs_and_maps(spark, feed_rows):
-    feed_rows.createOrReplaceTempView("sample_feed")
+    feed_rows.createOrReplaceTempView("feed_of_mara_and_jonas")
     registry = QueryRegistry(spark)
-    registry.register({"query-name": "filteredTaskEvents", "query-source": "audit",
-                       "query-expression": "SELECT * FROM sample_feed",
+    registry.register({"query-name": "feed", "query-source": "audit",
+                       "query-expression": "SELECT * FROM feed_of_mara_and_jonas WHERE type <> 'ACTIVATED'",
                        "query-target": "CUSTOM",
                        "query-columns": {"TASKID": "NUMBER", "LOGTIME": "DATE", "VALUE": "LABEL"}})
-    assert registry.names() == ["filteredTaskEvents"]
+    assert registry.names() == ["feed"]
     spec = {"order-by": "logTime", "order-asc": False,
-            "query-params": [{"cond-column": "userId", "cond-operator": "IN",
-                              "cond-values": ["opsAdmin"]}]}
-    raw = [json.loads(r.raw) for r in
-           registry.run("filteredTaskEvents", spec, page=0, page_size=2, mapper="RawList").collect()]
-    assert raw == [[27, 83, 1632145611000, "ACTIVATED", "2", "opsAdmin"],
-                   [26, 80, 1632144420000, "ACTIVATED", "1", "opsAdmin"]]
-    records = [json.loads(r.record) for r in
-               registry.run("filteredTaskEvents", spec, page=0, page_size=2,
-                            mapper="TaskEvents").collect()]
-    assert records[0] == {"taskId": 27, "id": 83, "logTime": 1632145611000, "type": "ACTIVATED",
-                          "value": "2", "userId": "opsAdmin"}
+            "query-params": [{"cond-column": "userId", "cond-operator": "IN", "cond-values": ["mara"]}]}
+    millis = [int(at(hour).timestamp() * 1000) for hour in (9, 8)]
+    raw = [json.loads(r.raw) for r in registry.run("feed", spec, page=0, page_size=5, mapper="RawList").collect()]
+    assert raw == [[502, 9002, millis[0], "COMPLETED", "loan-8", "mara"], [501, 9001, millis[1], "STARTED", "loan-7", "mara"]]
+    second, = registry.run("feed", spec, page=1, page_size=1, mapper="TaskEvents").collect()
+    assert json.loads(second.record) == {"taskId": 501, "id": 9001, "logTime": millis[1], "type": "STARTED",
+                                         "value": "loan-7", "userId": "mara"}
     registry.register_mapper("Count", lambda df: df.groupBy().count())
     assert registry.mapper_names() == ["Count", "RawList", "TaskEvents"]
-    assert registry.run("filteredTaskEvents", mapper="Count").first()[0] == 3
+    assert registry.run("feed", mapper="Count").first()[0] == 3
     with pytest.raises(UnknownName):
-        registry.run("filteredTaskEvents", mapper="Nope")
+        registry.run("feed", mapper="Nope")
     registry.register_mapper("NotATable", lambda df: df.collect())
     with pytest.raises(TypeError):
-        registry.run("filteredTaskEvents", mapper="NotATable")
+        registry.run("feed", mapper="NotATable")
     with pytest.raises(UnknownName):
         registry.run("unknownQuery")
 
 
+def test_ready_jobs_run_registered_queries(spark, sf001):
+    rows = outputs.named_query_registry(spark, sf001)
+    assert rows.first().registered_queries == ["customView", "filteredTaskEvents", "latestProcessVariables"]
+    assert rows.count() == inbox_views.filter_nested_groups(spark, sf001).count() > 0
+    records = outputs.custom_mapper(spark, sf001).collect()
+    assert len(records) == events.task_event_feed(spark, sf001).count()
+    assert all(json.loads(r.record)["userId"] == r.user_id for r in records[:50])
+
+
 def test_raw_list_prints_ids_as_doubles_when_asked(feed_rows):
     raw = json.loads(raw_list(feed_rows.limit(1), ids_as_double=True).first().raw)
-    assert raw[0] == 27.0 and isinstance(raw[0], float)
+    assert raw[0] in (501.0, 502.0, 503.0) and isinstance(raw[0], float)
 
 
 def test_typed_records_write_nulls(spark):
