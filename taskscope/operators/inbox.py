@@ -152,6 +152,15 @@ def task_inbox(task: DataFrame, audit_task: DataFrame, node_log: DataFrame,
 ROW_COLUMNS = ("task_id", "sla_due_date", "due_date", "last_modification_date")
 
 
+def page_rows(tables: Mapping[str, DataFrame], spec: Mapping[str, Any], keys: Sequence[Column],
+              page_number: int = 0, page_size: int = 10, key_columns: Collection[str] = ROW_COLUMNS) -> DataFrame:
+    """The ``ROW_COLUMNS`` of one page, built from what the filter and the order use."""
+    inputs = ("task", "audit_task", "node_log", "task_variable", "variable_log", "potential_owner")
+    used = {c for c in INBOX_COLUMNS if normalise_name(c) in spec_columns(spec)} | {*ROW_COLUMNS, *key_columns}
+    narrow = where(task_inbox(*[tables[n] for n in inputs], columns=used), spec)
+    return page(narrow, keys, page_number, page_size).select(*ROW_COLUMNS)
+
+
 def inbox_page(tables: Mapping[str, DataFrame], spec: Mapping[str, Any], keys: Sequence[Column],
                page_number: int = 0, page_size: int = 10, key_columns: Collection[str] = ROW_COLUMNS) -> DataFrame:
     """One page of the filtered inbox, in two steps.
@@ -160,10 +169,7 @@ def inbox_page(tables: Mapping[str, DataFrame], spec: Mapping[str, Any], keys: S
     (``key_columns``) use. The second builds descriptions, overviews, owner texts and the like
     for the tasks on the page only: their ids, at most ``page_size``, go into the scans.
     """
-    inputs = ("task", "audit_task", "node_log", "task_variable", "variable_log", "potential_owner")
-    used = {c for c in INBOX_COLUMNS if normalise_name(c) in spec_columns(spec)} | {*ROW_COLUMNS, *key_columns}
-    narrow = where(task_inbox(*[tables[n] for n in inputs], columns=used), spec)
-    rows = page(narrow, keys, page_number, page_size).select(*ROW_COLUMNS)
+    rows = page_rows(tables, spec, keys, page_number, page_size, key_columns)
     found = rows.collect()
     ids = sorted({r.task_id for r in found})
     tasks = tables["task"].where(F.col("id").isin(ids))

@@ -4,6 +4,8 @@ top-k for shallow pages and partial limits before the shuffle."""
 import pytest
 
 from taskscope.jobs import events, inbox, inbox_views, inventory
+from taskscope.operators.inbox import page_rows
+from taskscope.sources.tables import read_table
 
 
 def plan_of(df):
@@ -22,7 +24,8 @@ def test_variable_name_filters_reach_the_scan(spark, sf001):
 
 
 def test_shallow_page_is_a_top_k(spark, sf001):
-    df = inbox.task_inbox_page(spark, sf001)
+    tables = {n: read_table(spark, sf001, n) for n in inbox.INBOX_TABLES}
+    df = page_rows(tables, inbox.SAMPLE_INBOX_SPEC, inbox.inbox_page_order())
     df.explain()  # plans build lazily; the adaptive plan shows the final top-k
     assert "TakeOrderedAndProject" in plan_of(df)
 
