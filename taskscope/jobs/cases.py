@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from taskscope.operators import cases
 from taskscope.operators.reconciliation import audit_problems
 from taskscope.session import work_dir
+from taskscope.sources.masking import mask_tables
 from taskscope.sources.snapshot import AUDIT_TABLES
 from taskscope.sources.tables import read_table, read_tables
 
@@ -70,3 +71,9 @@ WHERE t.status IN ('Created', 'Ready', 'Reserved', 'InProgress', 'Suspended')
 UNION ALL
 SELECT task_id, 'NO_TASK', process_instance_id FROM audit_task WHERE task_id NOT IN (SELECT id FROM task)
 """
+
+
+def mask_audit_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write a copy of the audit tables that testers may use; returns the directory of aliases."""
+    tables = {name: read_table(spark, data_dir, name) for name in AUDIT_TABLES}
+    return mask_tables(tables, out_dir or work_dir(spark, "mask_audit_tables"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from taskscope.jobs.inbox import TASK_INBOX_SQL
 from taskscope.operators.inbox import task_inbox
 from taskscope.session import work_dir
-from taskscope.sources.server_export import import_export
+from taskscope.sources.server_export import change_log, import_export
 from taskscope.sources.tables import read_table
 
 
@@ -62,3 +62,27 @@ potential_owner AS ({_imported("PeopleAssignments_PotOwners", {
     "task_id": _long("task_id"), "entity_id": _string("entity_id")}, versions=False)})
 SELECT * FROM ({TASK_INBOX_SQL}) inbox
 """
+
+
+def export_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changed in the exported database: which column of which row, from what to what."""
+    return change_log(read_table(spark, data_dir, "exported_record"))
+
+
+EXPORT_CHANGE_LOG_SQL = f"""
+WITH versions AS (
+  SELECT export_id, lower(source_table) AS table_name, {_text("id")} AS row_id, r
+  FROM (SELECT export_id, source_table, CAST(record AS JSON) AS r FROM exported_record WHERE json_valid(record)) e
+  WHERE json_type(r) = 'OBJECT' AND {_text("id")} IS NOT NULL AND lower(source_table) IN (
+    'task', 'audittaskimpl', 'nodeinstancelog', 'taskvariableimpl', 'variableinstancelog', 'taskevent')),
+pairs AS (
+  SELECT *, lag(r) OVER (PARTITION BY table_name, row_id ORDER BY export_id) AS before FROM versions),
+cells AS (
+  SELECT export_id, table_name, row_id, lower(name) AS column_name, before ->> ('$."' || name || '"') AS old_value, NULL AS new_value
+  FROM (SELECT *, unnest(json_keys(before)) AS name FROM pairs WHERE before IS NOT NULL)
+  UNION ALL
+  SELECT export_id, table_name, row_id, lower(name), NULL, r ->> ('$."' || name || '"')
+  FROM (SELECT *, unnest(json_keys(r)) AS name FROM pairs WHERE before IS NOT NULL))
+SELECT export_id, table_name, CAST(row_id AS BIGINT) AS row_id, column_name, max(old_value) AS old_value, max(new_value) AS new_value
+FROM cells GROUP BY export_id, table_name, row_id, column_name HAVING max(old_value) IS DISTINCT FROM max(new_value)
+"""

@@ -63,3 +63,22 @@ SELECT e.id AS event_id, e.task_id, e.user_id, e.log_time AS completed_at,
   coalesce({_known_sql('variable_log', 'process_instance_id', 'variable_id', 'log_date')}, MAP {{}}) AS process_variables
 FROM (SELECT DISTINCT * FROM task_event WHERE type = 'COMPLETED') e
 """
+
+
+def container_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most process instances each container ever had running at once, for sizing the fleet."""
+    return hist.peak_load(read_table(spark, data_dir, "process_instance"))
+
+
+CONTAINER_PEAK_LOAD_SQL = """
+WITH steps AS (
+  SELECT container_id, start_date AS moment, 1 AS step FROM process_instance WHERE end_date IS NULL OR end_date > start_date
+  UNION ALL SELECT container_id, end_date, -1 FROM process_instance WHERE end_date > start_date),
+levels AS (
+  SELECT container_id, moment, sum(sum(step)) OVER (PARTITION BY container_id ORDER BY moment) AS level
+  FROM steps GROUP BY container_id, moment),
+peaks AS (SELECT * FROM levels QUALIFY row_number() OVER (PARTITION BY container_id ORDER BY level DESC, moment) = 1)
+SELECT p.container_id, coalesce(any_value(level), 0) AS peak_instances, any_value(moment) AS peak_from,
+       count(*) FILTER (p.end_date IS NULL) AS still_running
+FROM process_instance p LEFT JOIN peaks k ON k.container_id = p.container_id GROUP BY p.container_id
+"""

@@ -129,6 +129,31 @@ FROM acts
 """
 
 
+def release_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running work per container, and whether the planned release leaves it a server."""
+    return inv.release_impact(*read_tables(spark, data_dir, "host", "server_reply", "process_instance", "task"))
+
+
+RELEASE_IMPACT_SQL = f"""
+WITH listed AS (SELECT DISTINCT server_id, container_id FROM ({_CURRENT_ROWS_SQL}) r WHERE container_id IS NOT NULL),
+plan AS (SELECT * FROM ({RELEASE_PLAN_SQL}) p WHERE container_id IS NOT NULL),
+afterwards AS (
+  (SELECT server_id, container_id FROM listed UNION SELECT server_id, container_id FROM plan WHERE action <> 'UNDEPLOY')
+  EXCEPT SELECT server_id, container_id FROM plan WHERE action = 'UNDEPLOY'),
+unfinished AS (SELECT id, container_id FROM process_instance WHERE status NOT IN (2, 3)),
+counts AS (
+  SELECT container_id,
+    (SELECT count(*) FROM listed l WHERE l.container_id = c.container_id) AS servers_before,
+    (SELECT count(*) FROM afterwards a WHERE a.container_id = c.container_id) AS servers_after,
+    (SELECT count(*) FROM unfinished u WHERE u.container_id = c.container_id) AS unfinished_instances,
+    (SELECT count(*) FROM task t JOIN unfinished u ON u.id = t.process_instance_id WHERE u.container_id = c.container_id
+       AND t.status IN ('Created', 'Ready', 'Reserved', 'InProgress', 'Suspended')) AS open_tasks
+  FROM (SELECT container_id FROM listed UNION SELECT container_id FROM afterwards UNION SELECT container_id FROM unfinished) c
+  WHERE container_id IS NOT NULL)
+SELECT *, unfinished_instances > 0 AND servers_after = 0 AS stranded FROM counts
+"""
+
+
 def container_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Containers that a fleet server lacks while another server runs them."""
     return inv.container_drift(read_table(spark, data_dir, "server_reply"))

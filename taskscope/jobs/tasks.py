@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from taskscope.operators import tasks as tk
+from taskscope.operators.requests import request_overview as overview
 from taskscope.session import work_dir
 from taskscope.sources.tables import read_table, read_tables
 
@@ -225,3 +226,25 @@ WHERE t.status IN ('Ready', 'Reserved', 'InProgress')
   AND n.sla_due_date >= TIMESTAMPTZ '2026-05-01 00:00:00+00'
   AND n.sla_due_date < TIMESTAMPTZ '2026-05-15 00:00:00+00'
 """
+
+
+def request_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each business request stands: open tasks, who holds them, what is due next."""
+    return overview(*read_tables(spark, data_dir, "task", "task_variable", "audit_task", "task_event"))
+
+
+REQUEST_OVERVIEW_SQL = """
+WITH named AS (
+  SELECT task_id, value AS request_id FROM task_variable WHERE name = 'requestId'
+  QUALIFY row_number() OVER (PARTITION BY task_id ORDER BY id DESC) = 1),
+rows AS (
+  SELECT n.request_id, t.*, t.status IN ('Created', 'Ready', 'Reserved', 'InProgress', 'Suspended') AS is_open,
+         (SELECT min(due_date) FROM audit_task a WHERE a.task_id = t.id) AS due,
+         (SELECT max(log_time) FROM task_event e WHERE e.task_id = t.id) AS seen
+  FROM task t JOIN named n ON n.task_id = t.id WHERE n.request_id IS NOT NULL)
+SELECT request_id, count(*) AS tasks, count(*) FILTER (is_open) AS open_tasks,
+       count(DISTINCT process_instance_id) AS process_instances,
+       coalesce(list_sort(list(DISTINCT actual_owner) FILTER (is_open AND actual_owner IS NOT NULL)), []) AS holders,
+       min(due) FILTER (is_open) AS next_due_date, max(seen) AS last_event_at
+FROM rows GROUP BY request_id
+"""

@@ -97,3 +97,26 @@ def completion_context(task_event: DataFrame, task_variable: DataFrame, variable
     nothing = F.create_map().cast("map<string,string>")
     return result.select("event_id", "task_id", "user_id", "completed_at",
                          *[F.coalesce(c, nothing).alias(c) for c in ("task_variables", "process_variables")])
+
+
+def peak_load(process_instance: DataFrame) -> DataFrame:
+    """Per container, the most instances that ran at the same time, and since when.
+
+    An instance runs from its start up to, but not including, its end; without an end it
+    still runs, and with one that is not after its start it never does. Starts and ends
+    become steps up and down, summed per moment before the running total, so a busy
+    container is spread over partitions. A container where nothing ever ran has peak 0
+    and no moment.
+    """
+    runs = F.col("start_date").isNotNull() & (F.col("end_date").isNull() | (F.col("end_date") > F.col("start_date")))
+    steps = process_instance.select(
+        "container_id", F.col("end_date").isNull().cast("long").alias("open"), F.explode(F.array(
+            F.struct(F.col("start_date").alias("at"), runs.cast("long").alias("step"), F.lit(1).alias("counted")),
+            F.struct(F.col("end_date").alias("at"), (-runs.cast("long")).alias("step"), F.lit(0).alias("counted")))).alias("_s"))
+    moments = steps.where("_s.counted = 1 or _s.at is not null").groupBy("container_id", "_s.at").agg(
+        F.sum("_s.step").alias("step"), F.sum(F.col("open") * F.col("_s.counted")).alias("open"))
+    level = running(moments, ["container_id"], ["at"], F.col("step"), "level", F.sum, lambda earlier, inside: earlier + inside)
+    peaks = level.groupBy("container_id").agg(
+        F.max("level").alias("peak_instances"), F.min_by("at", F.struct(-F.col("level"), "at")).alias("at"),
+        F.sum("open").alias("still_running"))
+    return peaks.select("container_id", "peak_instances", F.when(F.col("peak_instances") > 0, F.col("at")).alias("peak_from"), "still_running")

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from taskscope.functions import release as rel
 from taskscope.functions.payloads import parsed
+from taskscope.operators.cases import ENDED
 from taskscope.operators.ordering import previous_value, with_position
+from taskscope.operators.tasks import OPEN_STATUSES
 
 # Where each reply shape keeps its container list.
 SERVER_LIST_PATH = "$.result.containers.container"
@@ -145,6 +147,32 @@ def release_plan(hosts: DataFrame, replies: DataFrame) -> DataFrame:
                        .alias("container_id")).distinct()
 
 
+def release_impact(hosts: DataFrame, replies: DataFrame, process_instance: DataFrame, task: DataFrame) -> DataFrame:
+    """Per container, the servers that run it before and after the release plan, and its running work.
+
+    ``stranded`` marks containers with unfinished instances that no server would run
+    afterwards. Where the plan both deploys and removes a container on a server, the removal
+    comes last. Containers without servers and without unfinished instances are left out.
+    """
+    listed = current_inventory(replies).select("server_id", "container_id", F.lit("LISTED").alias("action"))
+    planned = release_plan(hosts, replies).select("server_id", "container_id", "action")
+    action = F.col("action")
+    states = listed.unionByName(planned).where("container_id is not null").groupBy("server_id", "container_id").agg(
+        F.bool_or(action == "LISTED").alias("before"),
+        (F.bool_or(action != "UNDEPLOY") & ~F.bool_or(action == "UNDEPLOY")).alias("after"))
+    servers = states.groupBy("container_id").agg(F.count_if("before").alias("servers_before"), F.count_if("after").alias("servers_after"))
+
+    unfinished = process_instance.where(~F.col("status").isin(*ENDED)).select(F.col("id").alias("process_instance_id"), "container_id")
+    open_tasks = task.where(F.col("status").isin(*OPEN_STATUSES)).groupBy("process_instance_id").agg(F.count("*").alias("open_tasks"))
+    work = unfinished.join(open_tasks, "process_instance_id", "left").where("container_id is not null").groupBy("container_id").agg(
+        F.count("*").alias("unfinished_instances"), F.sum("open_tasks").alias("open_tasks"))
+
+    counts = ["servers_before", "servers_after", "unfinished_instances", "open_tasks"]
+    rows = servers.join(work, "container_id", "full").na.fill(0, counts)
+    return rows.where("servers_before > 0 or servers_after > 0 or unfinished_instances > 0").select(
+        "container_id", *counts, F.expr("unfinished_instances > 0 and servers_after = 0").alias("stranded"))
+
+
 def bootstrap_plan(hosts: DataFrame, replies: DataFrame) -> DataFrame:
     """For hosts whose server never registered with the controller: one row per
     distinct artifact of the host's manifest."""

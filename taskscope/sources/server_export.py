@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from taskscope.functions.payloads import read_json
+from taskscope.operators.ordering import previous_value
 from taskscope.sources.tables import TABLES
 
 # The server's tables, the audit tables they become, and the server's name of each column.
@@ -99,3 +100,23 @@ def _write_table(spark: SparkSession, rows: DataFrame, name: str, columns: dict[
     path = f"{out_dir}/{name}.parquet"
     typed.write.parquet(path)
     return spark.read.schema(schema).parquet(path)
+
+
+def change_log(exported: DataFrame) -> DataFrame:
+    """Every change between successive versions of an exported row, one row per column.
+
+    Values are compared as text, exactly; a missing column counts as null. Tables without an
+    id have no versions and are left out. A row exported very often is spread over
+    partitions, as only its previous version is looked at.
+    """
+    usable = usable_records(exported)[0].where(~F.col("table_name").isin([t.lower() for t in WITHOUT_ID]))
+    versions = previous_value(usable, ["table_name", "row_id"], "export_id", "entries", "before", "follows").where("follows")
+
+    def names(entries: str) -> Column:
+        return F.transform(entries, lambda e: e["key"])
+
+    cells = versions.select("export_id", "table_name", F.col("row_id").try_cast("long").alias("row_id"), "before", "entries",
+                            F.explode(F.array_union(names("before"), names("entries"))).alias("column_name"))
+    values = cells.select("export_id", "table_name", "row_id", "column_name", _value(F.col("before"), F.col("column_name")).alias("old_value"),
+                          _value(F.col("entries"), F.col("column_name")).alias("new_value"))
+    return values.where(~F.col("old_value").eqNullSafe(F.col("new_value")))

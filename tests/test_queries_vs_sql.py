@@ -70,6 +70,10 @@ CASES = [
     (inventory.replica_version_skew, inventory.REPLICA_VERSION_SKEW_SQL),
     (inventory.release_keys, inventory.RELEASE_KEYS_SQL),
     (inventory.container_coverage, inventory.CONTAINER_COVERAGE_SQL),
+    (inventory.release_impact, inventory.RELEASE_IMPACT_SQL),
+    (history.container_peak_load, history.CONTAINER_PEAK_LOAD_SQL),
+    (tasks.request_overview, tasks.REQUEST_OVERVIEW_SQL),
+    (exports.export_change_log, exports.EXPORT_CHANGE_LOG_SQL),
     (history.case_timeline, history.CASE_TIMELINE_SQL),
     (history.process_flow_graph, history.PROCESS_FLOW_GRAPH_SQL),
     (history.completion_context, history.COMPLETION_CONTEXT_SQL),
