@@ -136,7 +136,7 @@ def word_vectors() -> np.ndarray:
     for kind, lines in enumerate((*AROUND_WORDS, PROSE_WORDS)):
         for line in lines:
             np.add.at(counts[:, kind], _hashes(line), 1)
-    shares = np.log((counts + 0.3) / (counts.sum(0) + 100))
+    shares = np.log((counts + 0.6) / (counts.sum(0) + 100))
     return np.where(counts.any(1, keepdims=True), np.clip(shares[:, :-1] - shares[:, -1:], -0.5, 3), 0).astype(np.float32)
 
 
@@ -172,7 +172,7 @@ class Vectors:
         return total
 
     def page(self, page: Sequence[Block]) -> np.ndarray:
-        """One row per block: its place, the mean of its words, its length and its share of links."""
+        """One row per block: its place, the mean of its words (as if two more said nothing), its length and its share of links."""
         out = np.empty((len(page), PATH + WORDS + 2))
         hashes: list[int] = []
         starts = []
@@ -182,7 +182,7 @@ class Vectors:
             hashes += _hashes(text) or [0]
             out[k, -2:] = min(len(text), 1000) / 500, linked / max(len(text), 1)
         sums = np.add.reduceat(self.words[hashes], starts, 0)
-        out[:, PATH:-2] = sums / np.diff([*starts, len(hashes)])[:, None]
+        out[:, PATH:-2] = sums / (np.diff([*starts, len(hashes)])[:, None] + 2)
         return out
 
 

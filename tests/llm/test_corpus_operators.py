@@ -127,7 +127,7 @@ def test_personal_data(spark):
 def test_page_text():
     page = ("<html><head><title>T</title><script>x</script></head><body><nav><ul><li><a href=/>Home</a></li></ul></nav><article><h1>A &amp; B</h1>"
             "<p>First <b>part</b> of the story<p>and its\n second part</article><footer>Imprint and contact</footer>")
-    model = article.train(article.examples(150))
+    model = article.train(article.examples())
     assert model.main_text([article.blocks(page), []], article.Vectors()) == ["A & B\nFirst part of the story\nand its second part", ""]
 
 
