@@ -14,29 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taskscope.operators.events import FEED_VARIABLE
-from taskscope.session import list_folder, path_size, work_dir
+from taskscope.session import list_folder, work_dir
 from taskscope.sources.tables import read_table, table_path
 from taskscope.streaming import jobs as sj
-from taskscope.streaming.inbox import InboxState, change_stream, keep_inbox_current
+from taskscope.streaming.inbox import current_inbox, keep_inputs_current
 from taskscope.streaming.sources import table_stream, use_rocksdb_state
 
-# Bytes of input per hash bucket of the streamed inbox's stores, and the bounds on
-# the bucket count: each micro-batch reads only the buckets of the keys it touches,
-# so buckets grow with the data (thousands at terabyte scale) and stay a few
-# hundred megabytes each.
-BYTES_PER_BUCKET = 256 * 1024 * 1024
-MIN_BUCKETS, MAX_BUCKETS = 4, 8192
-
 INBOX_TABLES = ("task", "audit_task", "node_log", "task_variable", "variable_log",
                 "potential_owner")
 
 
-def inbox_buckets(spark: SparkSession, data_dir: str) -> int:
-    """Bucket count for the streamed inbox's stores, from the size of its inputs."""
-    size = sum(path_size(spark, table_path(data_dir, n)) for n in INBOX_TABLES)
-    return max(MIN_BUCKETS, min(MAX_BUCKETS, -(-size // BYTES_PER_BUCKET)))
-
-
 # New files per micro-batch and table: a first run over a large landing zone then
 # proceeds in bounded batches instead of one batch holding the whole history.
 MAX_FILES_PER_TRIGGER = 1000
@@ -96,13 +83,18 @@ def stream_user_event_counts(spark: SparkSession, data_dir: str,
     return sj.read_newest(spark, root, ["user_id", "type"])
 
 
-def stream_inbox_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream changes of the six inbox tables into a stored inbox; return it."""
-    root = work_dir(spark, "stream_inbox_upsert")
-    changes = change_stream({n: _stream(spark, data_dir, n) for n in INBOX_TABLES})
-    state = InboxState.at(f"{root}/state", inbox_buckets(spark, data_dir))
-    keep_inbox_current(changes, state, f"{root}/checkpoint").awaitTermination()
-    return state.inbox.read(spark)
+def stream_inbox_upsert(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Stream changes of the six inbox tables, store the inbox as it stands then and return it.
+
+    Every call stores its inbox in a folder of its own, so readers of an earlier one are not disturbed.
+    """
+    use_rocksdb_state(spark)
+    root = state_dir or work_dir(spark, "stream_inbox_upsert")
+    for query in keep_inputs_current({n: _stream(spark, data_dir, n) for n in INBOX_TABLES}, root):
+        query.awaitTermination()
+    stored = f"{root}/inbox/{len(list_folder(spark, f'{root}/inbox')):06d}"
+    current_inbox(spark, root).write.parquet(stored)
+    return spark.read.parquet(stored)
 
 
 STREAM_USER_EVENT_COUNTS_SQL = """

@@ -1,210 +1,57 @@
-"""Keep a stored task inbox current as task, variable, owner and log rows arrive.
+"""Keep the task inbox current as task, variable, owner and log rows arrive.
 
-Every arriving row names the tasks it can change: its own task, or for a
-process variable all tasks of that process instance, or for a node-log row the
-task of that work item. The stream keeps its own state of everything the inbox
-needs, in stores bucketed by the key each is read by (task rows, audit rows,
-owner rows, node rows, latest task and process variables, and two narrow maps
-from process instance and work item to task). Each micro-batch upserts its rows
-into those stores, finds the touched tasks, recomputes their inbox rows from
-the stores - reading only the buckets of the touched keys, never the landing
-tables - and replaces their rows in the stored inbox. A task that no longer
-qualifies for the inbox leaves a marker so its old rows stop counting.
+Each of the six tables behind the inbox is a streaming query of its own. What it must
+remember lives in Structured Streaming's state: the newest row of every key. The keys that a
+micro-batch changes are written as plain Parquet, and the inbox is joined from the newest
+rows. Landed files are read once, and a query started again on its folder goes on where
+it stopped.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from taskscope.operators.inbox import task_inbox
-from taskscope.operators.variables import latest_value
-from taskscope.streaming.store import BATCH_COLUMN as BATCH
-from taskscope.streaming.store import AppendStore, LatestStore, buckets_hit
-
-PRESENT = "_present"
-
-
-class InboxStore(LatestStore):
-    """Inbox rows by task; an upsert replaces every row of the tasks it names.
-
-    Stored like a ``LatestStore`` (per-batch folders, idempotent per batch id,
-    compaction into bases), but the merge keeps all rows of each task's newest
-    batch: a task can have several inbox rows, or none (a marker row records
-    that its old rows no longer count).
-    """
-
-    def __init__(self, path: str):
-        super().__init__(path, ["task_id"], order=None)
-
-    def upsert(self, touched: DataFrame, rows: DataFrame, batch_id: int) -> None:
-        markers = touched.select("task_id").distinct().withColumn(PRESENT, F.lit(False))
-        data = rows.withColumn(PRESENT, F.lit(True)).unionByName(markers, allowMissingColumns=True)
-        super().upsert(data, batch_id)
-
-    def _merge(self, stored: DataFrame) -> DataFrame:
-        newest = stored.groupBy("task_id").agg(F.max(BATCH).alias(BATCH))
-        current = stored.join(newest, ["task_id", BATCH], "left_semi")
-        # The marker column stays (all true) so compacted bases line up with batches.
-        return current.where(F.col(PRESENT)).drop(BATCH)
-
-    def read(self, spark: SparkSession, only: DataFrame | None = None,
-             hit: list[int] | None = None) -> DataFrame:
-        return super().read(spark, only, hit).drop(PRESENT)
-
-
-# Columns of each table that the inbox needs; the change stream carries them.
-INBOX_INPUT_COLUMNS = {
-    "task": ["id", "process_instance_id", "work_item_id", "description", "status", "actual_owner"],
-    "audit_task": ["task_id", "due_date", "last_modification_date"],
-    "node_log": ["id", "work_item_id", "sla_due_date"],
-    "task_variable": ["id", "task_id", "name", "value"],
-    "variable_log": ["id", "process_instance_id", "variable_id", "value"],
-    "potential_owner": ["task_id", "entity_id"],
+from taskscope.streaming.jobs import append_rows, latest_rows, read_newest
+
+# Of each table: the columns that name a row, and the one that tells its newest version.
+# Without such a column the version that arrived last holds.
+VERSIONED = {
+    "task": (["id"], None),
+    "audit_task": (["task_id"], None),
+    "node_log": (["id"], None),
+    "task_variable": (["task_id", "name"], "id"),
+    "variable_log": (["process_instance_id", "variable_id"], "id"),
+}
+OWNERS = "potential_owner"  # rows without a key: each counts
+COLUMNS = {
+    "task": ["process_instance_id", "work_item_id", "description", "status", "actual_owner"],
+    "audit_task": ["due_date", "last_modification_date"],
+    "node_log": ["work_item_id", "sla_due_date"],
+    "task_variable": ["id", "value"],
+    "variable_log": ["id", "value"],
 }
 
 
-def change_stream(streams: Mapping[str, DataFrame]) -> DataFrame:
-    """One stream of the rows of the six inbox tables: ``kind`` names the table and
-    every column is prefixed with it (``task__status``, ``audit_task__due_date``)."""
-    parts = [streams[kind].select(F.lit(kind).alias("kind"),
-                                  *[F.col(c).alias(f"{kind}__{c}") for c in cols])
-             for kind, cols in INBOX_INPUT_COLUMNS.items()]
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-
-
-def rows_of(changes: DataFrame, kind: str) -> DataFrame:
-    """The rows of one table in a batch of changes, with their own column names."""
-    return changes.where(F.col("kind") == kind).select(
-        *[F.col(f"{kind}__{c}").alias(c) for c in INBOX_INPUT_COLUMNS[kind]])
-
-
-@dataclass
-class InboxState:
-    """Everything a streamed inbox keeps, each store bucketed by the key it is read by.
+def keep_inputs_current(streams: Mapping[str, DataFrame], folder: str, available_now: bool = True) -> list[StreamingQuery]:
+    """Start one query per table; ``streams`` are file streams of the six tables by name.
 
-    Tasks, audit rows, owner rows and task variables are read by task id; node
-    rows by work item; process variables by process instance. Two narrow key
-    maps (process instance to task, work item to task) find the tasks that a
-    process-variable or node-log change touches without scanning tasks.
+    Arrival is the time of a row's file, then its name, then the row's place in it.
     """
-
-    tasks: LatestStore
-    audits: LatestStore
-    nodes: LatestStore
-    owners: AppendStore
-    task_variables: LatestStore
-    process_variables: LatestStore
-    tasks_by_process: LatestStore
-    tasks_by_work_item: LatestStore
-    inbox: InboxStore
-
-    @classmethod
-    def at(cls, path: str, buckets: int | None) -> "InboxState":
-        root = path.rstrip("/")
-        return cls(
-            tasks=LatestStore(f"{root}/tasks", ["id"], order=None, buckets=buckets),
-            audits=LatestStore(f"{root}/audits", ["task_id"], order=None, buckets=buckets),
-            nodes=LatestStore(f"{root}/nodes", ["work_item_id", "id"], order=None, buckets=buckets),
-            owners=AppendStore(f"{root}/owners", "task_id", buckets=buckets),
-            task_variables=LatestStore(f"{root}/task_variables", ["task_id", "name"],
-                                       buckets=buckets),
-            process_variables=LatestStore(f"{root}/process_variables",
-                                          ["process_instance_id", "variable_id"], buckets=buckets),
-            tasks_by_process=LatestStore(f"{root}/tasks_by_process",
-                                         ["process_instance_id", "task_id"], order=None,
-                                         buckets=buckets),
-            tasks_by_work_item=LatestStore(f"{root}/tasks_by_work_item",
-                                           ["work_item_id", "task_id"], order=None, buckets=buckets),
-            inbox=InboxStore(f"{root}/inbox"),
-        )
-
-    def stores(self) -> list:
-        return [self.tasks, self.audits, self.nodes, self.owners, self.task_variables,
-                self.process_variables, self.tasks_by_process, self.tasks_by_work_item, self.inbox]
-
-
-def apply_changes(state: InboxState, changes: DataFrame, batch_id: int) -> None:
-    """Bring every store up to date with one batch, then replace the inbox rows of
-    the tasks the batch touches, reading only the buckets of those tasks."""
-    spark = changes.sparkSession
-    task_rows = rows_of(changes, "task").dropDuplicates(["id"])
-    node_rows = rows_of(changes, "node_log").where(F.col("work_item_id").isNotNull())
-    tv_rows = rows_of(changes, "task_variable")
-    pv_rows = rows_of(changes, "variable_log")
-    writes = [
-        (state.tasks, task_rows),
-        (state.audits, rows_of(changes, "audit_task").dropDuplicates(["task_id"])),
-        (state.nodes, node_rows.dropDuplicates(["id"])),
-        (state.owners, rows_of(changes, "potential_owner")),
-        (state.task_variables, latest_value(tv_rows, ["task_id", "name"])),
-        (state.process_variables, latest_value(pv_rows, ["process_instance_id", "variable_id"])),
-        (state.tasks_by_process, task_rows.select("process_instance_id",
-                                                  F.col("id").alias("task_id"))),
-        (state.tasks_by_work_item, task_rows.select("work_item_id", F.col("id").alias("task_id"))),
-    ]
-    # The stores are independent: their writes run as concurrent Spark jobs.
-    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
-        list(pool.map(lambda w: w[0].upsert(w[1], batch_id), writes))
-
-    direct = (task_rows.select(F.col("id").alias("task_id"))
-              .unionByName(rows_of(changes, "audit_task").select("task_id"))
-              .unionByName(rows_of(changes, "potential_owner").select("task_id"))
-              .unionByName(tv_rows.select("task_id")))
-    by_process = state.tasks_by_process.read(spark, only=pv_rows).select("task_id")
-    by_work_item = state.tasks_by_work_item.read(spark, only=node_rows).select("task_id")
-    touched = direct.unionByName(by_process).unionByName(by_work_item).distinct().persist()
-    try:
-        by_task = _hit(touched, "task_id", state.tasks.buckets)
-        tasks = state.tasks.read(spark, only=touched.select(F.col("task_id").alias("id")),
-                                 hit=by_task).persist()
-        processes = tasks.select("process_instance_id")
-        work_items = tasks.select("work_item_id")
-        rows = task_inbox(
-            tasks,
-            state.audits.read(spark, only=touched, hit=by_task),
-            state.nodes.read(spark, only=work_items,
-                             hit=_hit(work_items, "work_item_id", state.nodes.buckets)),
-            state.task_variables.read(spark, only=touched, hit=by_task)
-            .select("task_id", "name", "value", F.col("latest_id").alias("id")),
-            state.process_variables.read(
-                spark, only=processes,
-                hit=_hit(processes, "process_instance_id", state.process_variables.buckets))
-            .select("process_instance_id", "variable_id", "value", F.col("latest_id").alias("id")),
-            state.owners.read(spark, only=touched, hit=by_task),
-        )
-        state.inbox.upsert(touched, rows, batch_id)
-        tasks.unpersist()
-    finally:
-        touched.unpersist()
-
-
-def _hit(keys: DataFrame, key: str, buckets: int | None) -> list[int] | None:
-    return buckets_hit(keys, key, buckets) if buckets else None
-
-
-def keep_inbox_current(changes: DataFrame, state: InboxState, checkpoint: str,
-                       available_now: bool = True,
-                       compact_every: int | None = 100) -> StreamingQuery:
-    """Run the upserts over a change stream (``change_stream``): per micro-batch,
-    ``apply_changes``; every ``compact_every`` batches, compact all stores."""
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            apply_changes(state, batch, batch_id)
-            if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-                for store in state.stores():
-                    store.compact(batch.sparkSession, batch_id)
-        finally:
-            batch.unpersist()
-
-    writer = changes.writeStream.option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.foreachBatch(upsert).start()
+    arrived = F.struct("_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index")
+    started = [append_rows(streams[OWNERS].select("task_id", "entity_id"), f"{folder}/{OWNERS}", available_now)]
+    for name, (keys, order) in VERSIONED.items():
+        rows = streams[name].select(*keys, *COLUMNS[name], (F.col(order) if order else arrived).alias("version"))
+        started.append(latest_rows(rows, keys, "version", f"{folder}/{name}", available_now))
+    return started
+
+
+def current_inbox(spark: SparkSession, folder: str) -> DataFrame:
+    """The inbox over everything that the queries have taken in so far."""
+    newest = {name: read_newest(spark, f"{folder}/{name}", keys) for name, (keys, _) in VERSIONED.items()}
+    return task_inbox(newest["task"], newest["audit_task"], newest["node_log"], newest["task_variable"],
+                      newest["variable_log"], spark.read.parquet(f"{folder}/{OWNERS}/rows"))

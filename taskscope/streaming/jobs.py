@@ -52,6 +52,18 @@ def latest_values(stream: DataFrame, keys: Sequence[str], folder: str,
     return _keep_changes(latest_value(stream.select(*keys, value, order), keys, value, order), folder, available_now)
 
 
+def latest_rows(stream: DataFrame, keys: Sequence[str], order: str, folder: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the whole newest row per key, that of the greatest ``order``, for ``read_newest``."""
+    rest = [c for c in stream.columns if c not in (*keys, order)]
+    newest = stream.groupBy(*keys).agg(F.max_by(F.struct(*rest), order).alias("_row")).select(*keys, "_row.*")
+    return _keep_changes(newest, folder, available_now)
+
+
+def append_rows(stream: DataFrame, folder: str, available_now: bool = True) -> StreamingQuery:
+    """Keep every row, each once, in ``<folder>/rows``."""
+    return _writer(stream, f"{folder}/checkpoint", available_now).format("parquet").option("path", f"{folder}/rows").start()
+
+
 def event_feed(events: DataFrame, task_variable: DataFrame, path: str, checkpoint: str,
                name: str = FEED_VARIABLE, types: Sequence[str] = FEED_EVENT_TYPES,
                dedupe_delay: str | None = None, available_now: bool = True) -> StreamingQuery:

@@ -2,11 +2,15 @@
 
 import datetime as dt
 import os
+import time
 
+from pyspark.sql import functions as F
 
+from taskscope.jobs.streams import INBOX_TABLES, stream_inbox_upsert
 from taskscope.operators.events import event_feed
+from taskscope.operators.inbox import task_inbox
 from taskscope.operators.variables import latest_value
-from taskscope.sources.tables import TABLES
+from taskscope.sources.tables import TABLES, read_table
 from taskscope.streaming import jobs as sj
 from taskscope.streaming.sources import table_stream
 from tests.helpers import multiset
@@ -90,41 +94,41 @@ def test_stream_job_equals_batch_latest_values(spark, sf001):
     assert multiset(got) == multiset(want)
 
 
-
-def test_inbox_store_follows_changes_arriving_in_pieces(spark, scratch, sf001):
-    from pyspark.sql import functions as F
-
-    from taskscope.operators.inbox import task_inbox
-    from taskscope.sources.tables import read_table
-    from taskscope.streaming.inbox import InboxState, change_stream, keep_inbox_current
-
-    names = ["task", "audit_task", "node_log", "task_variable", "variable_log", "potential_owner"]
-    source = f"{scratch}/inbox_landing"
-    os.makedirs(source)
-    full = {n: read_table(spark, sf001, n) for n in names}
-    # Each table arrives in two halves: rows with even ids (or task ids) first, odd ones later,
-    # so tasks, their variables, owners and node rows land in different orders.
-    key = {"task": "id", "audit_task": "task_id", "node_log": "id", "task_variable": "id",
-           "variable_log": "id", "potential_owner": "task_id"}
-
-    def land_half(parity, index):
-        for n in names:
-            half = full[n].where(F.col(key[n]) % 2 == parity)
-            half.coalesce(1).write.parquet(f"{source}/{n}/part{index}")
-
-    def streams():
-        return change_stream({n: spark.readStream.schema(TABLES[n].schema)
-                              .option("recursiveFileLookup", "true").parquet(f"{source}/{n}")
-                              for n in names})
-
-    state = InboxState.at(f"{scratch}/inbox_state", 8)
-    land_half(0, 0)
-    keep_inbox_current(streams(), state, f"{scratch}/ickpt", compact_every=1).awaitTermination()
-    partial = state.inbox.read(spark).count()
-    land_half(1, 1)  # the rest lands, including older variable versions; the query restarts
-    keep_inbox_current(streams(), state, f"{scratch}/ickpt", compact_every=1).awaitTermination()
-    assert state.inbox.latest_base(spark) == 1 and state.tasks.latest_base(spark) == 1
-    want = [tuple(r) for r in task_inbox(*[full[n] for n in names]).collect()]
-    got = [tuple(r) for r in state.inbox.read(spark).collect()]
-    assert partial < len(want)
-    assert multiset(got) == multiset(want)
+def test_inbox_follows_changes_arriving_in_pieces(spark, scratch, sf001):
+    """Half of every table arrives first; the job goes on from its folder when the rest has landed."""
+    full = {n: read_table(spark, sf001, n) for n in INBOX_TABLES}
+    # Tasks, their variables, owners and node rows land in different orders.
+    key = {"task": "id", "audit_task": "task_id", "node_log": "id", "task_variable": "id", "variable_log": "id", "potential_owner": "task_id"}
+    counts = []
+    for parity in (0, 1):
+        for n in INBOX_TABLES:
+            full[n].where(F.col(key[n]) % 2 == parity).coalesce(1).write.mode("append").parquet(f"{scratch}/landing/{n}.parquet")
+        inbox = stream_inbox_upsert(spark, f"{scratch}/landing", f"{scratch}/state")
+        counts.append(inbox.count())
+    want = [tuple(r) for r in task_inbox(*[full[n] for n in INBOX_TABLES]).collect()]
+    assert counts[0] < counts[1] == len(want)
+    assert multiset(tuple(r) for r in inbox.collect()) == multiset(want)
+
+
+def test_of_three_versions_of_a_task_in_one_batch_the_newest_stays(spark, scratch):
+    """The rows are made up for the test."""
+    def land_row(table, **values):
+        schema = TABLES[table].schema
+        spark.createDataFrame([tuple(values.get(f.name) for f in schema)], schema).coalesce(1).write.mode("append").parquet(
+            f"{scratch}/landing/{table}.parquet")
+
+    for status in ("Ready", "Reserved", "Completed"):
+        land_row("task", id=1, process_instance_id=2, work_item_id=3, status=status)
+        time.sleep(0.05)  # files tell by their time which came last
+    land_row("audit_task", task_id=1)
+    land_row("node_log", id=4, work_item_id=3)
+    land_row("task_variable", id=9, task_id=1, name="overview", value="new")
+    land_row("task_variable", id=5, task_id=1, name="overview", value="late")
+    land_row("variable_log", id=6, process_instance_id=2, variable_id="stage", value="s")
+    for entity in ("b", "a", "a"):
+        land_row("potential_owner", task_id=1, entity_id=entity)
+    row, = stream_inbox_upsert(spark, f"{scratch}/landing", f"{scratch}/state").collect()
+    assert (row.status, row.overview, row.stage, row.potential_owners) == ("Completed", "new", "s", "a, a, b")
+    land_row("task", id=1, process_instance_id=2, work_item_id=3, status="Exited")
+    row, = stream_inbox_upsert(spark, f"{scratch}/landing", f"{scratch}/state").collect()
+    assert (row.status, row.overview) == ("Exited", "new")

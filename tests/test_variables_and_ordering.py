@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from taskscope.operators import ordering as od
 from taskscope.operators import variables as var
-from taskscope.streaming.store import LatestStore
 
 TV = "id long, task_id long, name string, value string"
 
@@ -94,39 +93,6 @@ def test_pages_concatenate_to_the_whole_order_on_both_paths(spark, monkeypatch):
         assert pages == whole  # page 5 is past the end and empty
 
 
-def test_store_upserts_are_idempotent_and_newest_id_wins(spark, scratch):
-    store = LatestStore(f"{scratch}/store", ["task_id", "name"])
-    first = spark.createDataFrame([(1, "a", "old", 5), (2, "a", "x", 1)],
-                                  "task_id long, name string, value string, latest_id long")
-    late = spark.createDataFrame([(1, "a", "late", 3), (2, "a", None, 9)],
-                                 "task_id long, name string, value string, latest_id long")
-    store.upsert(first, 0)
-    store.upsert(late, 1)
-    store.upsert(late, 1)  # a replayed batch
-    got = sorted(tuple(r) for r in store.read(spark).collect())
-    assert got == [(1, "a", "old", 5), (2, "a", None, 9)]
-    store.compact(spark, 1)
-    store.upsert(spark.createDataFrame([(1, "a", "new", 7)], late.schema), 2)
-    got = sorted(tuple(r) for r in store.read(spark).collect())
-    assert got == [(1, "a", "new", 7), (2, "a", None, 9)]
-
-
-def test_bucketed_store_reads_only_the_buckets_of_wanted_keys(spark, scratch):
-    store = LatestStore(f"{scratch}/bstore", ["task_id", "name"], buckets=16)
-    rows = [(t, "a", f"v{t}", t) for t in range(200)]
-    store.upsert(spark.createDataFrame(rows, "task_id long, name string, value string, "
-                                             "latest_id long"), 0)
-    store.compact(spark, 0)
-    store.upsert(spark.createDataFrame([(7, "a", "new", 500)], "task_id long, name string, "
-                                       "value string, latest_id long"), 1)
-    only = spark.createDataFrame([(7,), (8,)], "task_id long")
-    got = store.read(spark, only=only)
-    plan = got._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [" in plan and "bucket" in plan.split("PartitionFilters: [", 1)[1]
-    assert sorted((r.task_id, r.value) for r in got.collect()) == [(7, "new"), (8, "v8")]
-    assert store.read(spark).count() == 200
-
-
 def test_drop_copies_keeps_one_of_each(spark):
     t = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
     df = spark.createDataFrame([(1, t), (1, t), (2, t)], "id long, log_time timestamp")
