@@ -72,9 +72,13 @@ def known_at(moments: DataFrame, versions: DataFrame) -> DataFrame:
 
     Each moment is set among the versions of every name of its key, which is as
     many rows as the map may have entries, and takes the running maximum there.
+
+    Both joins hash the asked keys and their names, and the versions or moments stream
+    past. Sorting would hold all rows of a task at once: many millions, as rows this
+    short compress so well that adaptive execution merges them into few tasks.
     """
-    versions = versions.join(moments.select("key").distinct(), "key", "left_semi")
-    asked = moments.join(versions.select("key", "name").distinct(), "key")
+    versions = versions.join(moments.select("key").distinct().hint("shuffle_hash"), "key", "left_semi")
+    asked = moments.join(versions.select("key", "name").distinct().hint("shuffle_hash"), "key")
     rows = versions.select("key", "name", "at", F.struct("id", "value").alias("version"), F.lit(None).cast("long").alias("moment_id")).unionByName(
         asked.select("key", "name", "at", "moment_id"), allowMissingColumns=True)
     # Versions sort before moments of the same time: their moment_id is null.

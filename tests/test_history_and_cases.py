@@ -56,6 +56,28 @@ def test_known_at_ignores_late_rows_with_lower_ids_and_keeps_nulls(spark):
     assert got == {100: {"stage": "a", "gone": None}, 101: {"stage": "c", "gone": None}}
 
 
+def test_versions_and_moments_of_a_key_meet_without_sorting_them(spark, monkeypatch):
+    versions = spark.range(3000).selectExpr(
+        "id % 3 key", "concat('n', id % 2) name", "id", "cast(id as string) value", "timestamp_seconds(id) at").repartition(5)
+    moments = spark.range(500).selectExpr("1 + id div 500 key", "id moment_id", "timestamp_seconds(id * 6) at").repartition(5)
+    plans = []
+
+    def watched(rows, *args):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return running(rows, *args)
+
+    monkeypatch.setattr(history, "running", watched)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to broadcast
+    try:
+        got = {r.moment_id: r.known for r in history.known_at(moments, versions).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(plans) == 1 and "ShuffledHashJoin" in plans[0] and "Sort" not in plans[0]
+    newest = {m: [i for i in range(1, 6 * m + 1, 3)] for m in range(500)}
+    assert got == {m: {f"n{p}": str(max(i for i in ids if i % 2 == p)) for p in {i % 2 for i in ids}} for m, ids in newest.items() if ids}
+
+
 def test_flow_counts_add_up(spark):
     rows = [(i, 1 + i % 3, "p", f"n{i % 2}", 0, at(i % 50)) for i in range(200)] + [(900, 1, "p", "left", 1, at(0))]
     log = spark.createDataFrame(rows, "id long, process_instance_id long, process_id string, node_name string, type int, log_date timestamp")
